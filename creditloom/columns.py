@@ -14,6 +14,7 @@ DELIVERY_ID = "delivery_id"
 AMOUNT = "amount"
 START_TIME = "transaction_start_time"
 LABEL = "is_high_risk"
+CLASSES = (0, 1)
 
 ID_COLUMNS = (TRANSACTION_ID, CUSTOMER_ID)
 AMOUNT_COLUMNS = (AMOUNT, "txn_value")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from creditloom.columns import column
+from creditloom.columns import column, quoted
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -16,24 +16,33 @@ MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
 
-def parse_iso_time(text: Column) -> Column:
-    """ISO time text as an instant, or null if it is anything else. Text without a zone is in UTC.
+def parse_iso_time(name: str) -> Column:
+    """A column of ISO time text as instants, with null for anything else. Text without a zone is in UTC.
 
-    The pattern checks the shape, because Spark's cast also takes fragments such as a bare year. The cast then
-    refuses impossible dates, times and offsets.
+    Spark's cast refuses impossible dates, times and offsets, but also takes fragments such as a bare year, so the
+    shape is checked first. Nearly all times are whole seconds in UTC; for these, a look at the separators is enough
+    and costs far less than the general pattern.
     """
-    text = F.trim(text)
-    zone_suffix = (
-        F.when(F.octet_length(text) == len("yyyy-MM-dd"), "T00:00:00Z")
-        .when(text.endswith("Z") | F.substring(text, -len("+HH:mm"), 1).isin("+", "-"), "")
-        .otherwise("Z")
-    )
-    return F.when(text.rlike(ISO_TIME), F.concat(text, zone_suffix).try_cast("timestamp"))
-
-
-def parse_formatted_time(text: Column, pattern: str) -> Column:
-    """Text in a zoneless datetime ``pattern``, such as ``MM/dd/yyyy HH:mm:ss``, as a UTC instant, or null."""
-    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    text = f"CAST({quoted(name)} AS STRING)"
+    trimmed = f"trim({text})"
+
+    def byte_is(position: int, *allowed: str) -> str:
+        return f"substr(binary({text}), {position}, 1) IN ({', '.join(f'binary({each!r})' for each in allowed)})"
+
+    separators = (byte_is(5, "-"), byte_is(8, "-"), byte_is(11, "T", " "), byte_is(14, ":"), byte_is(17, ":"))
+    ending = (f"substr(binary({text}), 19, 1) BETWEEN binary('0') AND binary('9')", byte_is(20, "", "Z"), byte_is(21, ""))
+    zoned = f"""CASE WHEN {" AND ".join([*separators, *ending])} AND {text} >= '0001' THEN left({text}, 19) || 'Z'
+        WHEN {trimmed} NOT RLIKE r'{ISO_TIME}' THEN NULL
+        WHEN length({trimmed}) = 10 THEN {trimmed} || 'T00:00:00Z'
+        WHEN endswith({trimmed}, 'Z') OR substr({trimmed}, -6, 1) IN ('+', '-') THEN {trimmed}
+        ELSE {trimmed} || 'Z' END"""
+    return F.expr(f"try_cast({zoned} AS TIMESTAMP_LTZ)")
+
+
+def parse_formatted_time(name: str, pattern: str) -> Column:
+    """A column of text in a zoneless ``pattern``, such as ``MM/dd/yyyy HH:mm:ss``, as UTC instants or nulls."""
+    text = F.trim(column(name))
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.when(F.year(utc_date(instant)).between(1, 9999), instant)
 
 
@@ -41,10 +50,9 @@ def instant_of(df: DataFrame, name: str, second_format: str | None = None) -> Co
     """A column as instants: timestamps pass through, all else is read as ISO text or in ``second_format``."""
     if isinstance(df.schema[name].dataType, TimestampType):
         return column(name)
-    text = column(name).cast("string")
     if second_format is None:
-        return parse_iso_time(text)
-    return F.coalesce(parse_iso_time(text), parse_formatted_time(text, second_format))
+        return parse_iso_time(name)
+    return F.coalesce(parse_iso_time(name), parse_formatted_time(name, second_format))
 
 
 def utc_date(instant: Column) -> Column:

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.columns import LABEL, column
-from creditloom.models.learners import FAMILIES, Setting
+from creditloom.columns import CLASSES, LABEL, column
+from creditloom.models.learners import FAMILIES, Examples, Setting
 from creditloom.models.risk_model import LOGISTIC_REGRESSION, RiskModel
 from creditloom.models.scoring import add_scores
-from creditloom.models.training import to_examples
+from creditloom.models.training import to_vectors
 from creditloom.operators.scaling import Scaling
 from creditloom.operators.woe import MIN_INFORMATION_VALUE, WoeEncoder
 from creditloom.sources import files
@@ -37,14 +37,15 @@ class Scorecard:
         c: float = 1.0,
     ) -> Scorecard:
         """Fit on the rows labelled 0 or 1, with an L2 penalty of inverse strength ``c``."""
-        labelled = checkpoint(df.where(column(label).isin(0, 1)).select(*map(column, [*features, label])))
-        encoder = WoeEncoder(label, features).fit(labelled)
+        labelled = checkpoint(df.where(column(label).isin(*CLASSES)).select(*map(column, [*features, label])))
+        encoder = WoeEncoder(label, features).fit(labelled, CLASSES)
         events, non_events = encoder.class_sizes
         selected = [each.feature for each in encoder.strengths() if each.information_value >= min_information_value]
         if not selected:
             return cls(encoder, math.log(events / non_events), {})
-        encoded = checkpoint(encoder.transform(labelled, selected).select(*map(column, [*selected, label])))
-        examples = to_examples(encoded, events + non_events, _unscaled(selected), label)
+        scalings = _unscaled(selected)
+        vectors = to_vectors(encoder.transform(labelled, selected), scalings, label)
+        examples = Examples(vectors, events + non_events, scalings)
         [model] = FAMILIES[LOGISTIC_REGRESSION].fit(examples, [Setting(c=c)], 0)
         return cls(encoder, model.intercept, dict(zip(selected, model.weights)))
 

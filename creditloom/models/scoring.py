@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.columns import LABEL, column, require_columns
+from creditloom.columns import AMOUNT_COLUMNS, LABEL, column, require_columns
 from creditloom.functions.numbers import number_sql
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.metrics import DECISION_THRESHOLD
@@ -21,9 +21,17 @@ def add_scores(df: DataFrame, model: RiskModel, prefix: str = "risk") -> DataFra
     return df.withColumn(f"{prefix}_probability", model.probability()).withColumn(f"{prefix}_label", label)
 
 
+def without_amounts(df: DataFrame) -> DataFrame:
+    """Mark a payment's own amounts as missing in rows that describe a customer or a request rather than a payment.
+
+    A model that was trained with those amounts can then score the rows, and uses its fills for them.
+    """
+    return df.withColumns(dict.fromkeys(AMOUNT_COLUMNS, F.lit(None).cast("double")))
+
+
 def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     """Check and score requests in one pass. Rejected ones have no score, but keep their body and failed fields."""
-    return add_scores(with_status(check_requests(requests)), model).select(
+    return add_scores(without_amounts(with_status(check_requests(requests))), model).select(
         *(name for name in requests.columns if name != "body"),
         "customer_id",
         F.lit(model.version_id).cast("bigint").alias("version_id"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,27 +10,6 @@ from pyspark.sql import functions as F
 from creditloom.columns import is_numeric, quoted, require_columns
 from creditloom.operators.joins import lookup
 
-MAX_BROADCAST_CATEGORIES = 100_000
-MAX_BROADCAST_TEXT_BYTES = 16 * 1024 * 1024
-
-
-class VocabularySize(NamedTuple):
-    """The measured size of one column's category table, which decides how it is joined."""
-
-    categories: int = 0
-    text_bytes: int = 0
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether every executor can hold the whole table."""
-        return self.categories <= MAX_BROADCAST_CATEGORIES and self.text_bytes <= MAX_BROADCAST_TEXT_BYTES
-
-    @staticmethod
-    def measure(selected: Column) -> Column:
-        """An aggregate with the fields of this class, over the ``selected`` rows of a table with a ``category``."""
-        text_bytes = F.sum(F.when(selected, F.octet_length("category")))
-        return F.struct(F.count_if(selected), F.coalesce(text_bytes, F.lit(0)))
-
 
 def count_categories(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **counts: Column) -> DataFrame:
     """One row per (``by``, column_name, category) of the columns as text, null included, in one pass.
@@ -98,10 +76,8 @@ def category_diversity(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     return diversity.where("_has_group").drop("_has_group")
 
 
-def join_category_table(
-    rows: DataFrame, name: str, table: DataFrame, size: VocabularySize, source: DataFrame
-) -> DataFrame:
-    """Left-join a table with one row per ``category`` on the column ``name``; null matches null.
+def join_category_table(rows: DataFrame, name: str, table: DataFrame, table_bytes: int, source: DataFrame) -> DataFrame:
+    """Left-join a measured table with one row per ``category`` on the column ``name``; null matches null.
 
     ``source`` is the table that ``rows`` extend. A vocabulary too large to broadcast finds its hot categories there.
     """
@@ -111,10 +87,7 @@ def join_category_table(
 
     text = _text_sql(rows, name)
     table = keyed(table, "category").drop("category")
-    if size.fits_broadcast:
-        joined = keyed(rows, text).join(F.broadcast(table), "_category", "left")
-    else:
-        joined = lookup(keyed(rows, text), table, ["_category"], count_in=keyed(source, text))
+    joined = lookup(keyed(rows, text), table, ["_category"], count_in=keyed(source, text), table_bytes=table_bytes)
     return joined.drop("_category")
 
 

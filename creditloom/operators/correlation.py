@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.columns import require_columns
@@ -15,9 +15,7 @@ from creditloom.functions.numbers import number_sql
 from creditloom.operators.joins import lookup
 from creditloom.operators.ordering import OrderedRows, cut_into_ranges
 from creditloom.sources.tables import local_table
-from creditloom.workspace import checkpoint_counted, checkpoint_measured, tasks_for
-
-_Pairs = list[tuple[int, int]]
+from creditloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured, tasks_for
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "pearson") -> DataFrame:
@@ -31,8 +29,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "pea
         raise ValueError(f"Unknown correlation method {method!r}; choose one of {', '.join(methods)}.")
     require_columns(df, columns)
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    values = df.selectExpr(*(f"{number_sql(name)} AS v{i}" for i, name in enumerate(columns)))
-    per_pair = methods[method](values, pairs)
+    firsts, seconds = (f"array({', '.join(map(str, side))})" for side in zip(*pairs))
+    paired = (
+        df.selectExpr(f"array({', '.join(map(number_sql, columns))}) AS values")
+        .selectExpr("values", f"posexplode({firsts}) AS (pair, a)")
+        .selectExpr("pair", f"a = {seconds}[pair] AS diagonal", "values[a] AS x", f"values[{seconds}[pair]] AS y")
+    )
+    per_pair = methods[method](paired.dropna())
     entries = [
         (pair, columns[first], columns[second])
         for pair, (a, b) in enumerate(pairs)
@@ -51,42 +54,18 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "pea
     )
 
 
-def _pearson(values: DataFrame, pairs: _Pairs) -> DataFrame:
-    """Takes all moments once per pattern of gaps, then pools, for each pair, the patterns that have both columns."""
-    names = values.columns
-    patterns = values.groupBy(*(F.expr(f"{name} IS NULL") for name in names)).agg(
-        F.expr("count(*) AS n"),
-        *(F.expr(f"named_struct('mean', avg({v}), 'low', min({v}), 'high', max({v})) AS {v}") for v in names),
-        *(F.expr(f"covar_pop(v{a}, v{b}) AS c{a}_{b}") for a, b in pairs),
-    )
-    per_pair = ", ".join(
-        f"struct({pair} AS pair, v{a} AS x, v{b} AS y, c{a}_{a} AS xx, c{b}_{b} AS yy, c{a}_{b} AS xy)"
-        for pair, (a, b) in enumerate(pairs)
-    )
-    pooled = Window.partitionBy("pair")
-    offsets = {
-        f"d{side}": F.col(f"{side}.mean") - F.sum(F.expr(f"n * {side}.mean")).over(pooled) / F.sum("n").over(pooled)
-        for side in "xy"
-    }
-    return (
-        patterns.selectExpr("n", f"inline(array({per_pair}))")
-        .where("xy IS NOT NULL")
-        .withColumns(offsets)
-        .groupBy("pair")
-        .agg(
-            F.expr("sum(n) AS pair_count"),
-            F.expr(
-                """CASE WHEN min(x.low) < max(x.high) AND min(y.low) < max(y.high) THEN try_divide(
-                       sum(n * (xy + dx * dy)), sqrt(sum(n * (xx + dx * dx))) * sqrt(sum(n * (yy + dy * dy)))
-                   ) END AS coefficient"""
-            ),
-        )
+def _pearson(paired: DataFrame) -> DataFrame:
+    """Spelled out because Spark's ``corr`` fails on a constant column. Only partial moments are shuffled."""
+    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    return paired.groupBy("pair").agg(
+        F.expr("count(*) AS pair_count"),
+        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS coefficient"),
     )
 
 
-def _spearman(values: DataFrame, pairs: _Pairs) -> DataFrame:
+def _spearman(paired: DataFrame) -> DataFrame:
     """Ranks the distinct values of each side, and correlates the ranks over the distinct (x, y) cells."""
-    cells, _ = _count_cells(values, pairs)
+    cells = checkpoint(_count_cells(paired))
     crossed = cells.where("NOT diagonal")
     ordered = OrderedRows(_margins(crossed), ["pair", "side"], ["value"])
     ranks = ordered.with_running_totals(ordered.rows, "weight")
@@ -106,9 +85,10 @@ def _spearman(values: DataFrame, pairs: _Pairs) -> DataFrame:
     return off_diagonal.union(_diagonal(cells))
 
 
-def _kendall(values: DataFrame, pairs: _Pairs) -> DataFrame:
+def _kendall(paired: DataFrame) -> DataFrame:
     """Counts discordant pairs of rows; the concordant ones follow from the numbers of ties."""
-    cells, crossed_count = _count_cells(values, pairs)
+    sizes = {"count": F.expr("count_if(NOT diagonal)"), "column_pairs": F.expr("coalesce(max(pair) + 1, 0)")}
+    cells, measured = checkpoint_measured(_count_cells(paired), **sizes)
     crossed = cells.where("NOT diagonal").drop("diagonal")
     # Squared counts outgrow 64 bits, and doubles would lose their differences.
     square = "CAST(weight AS DECIMAL(18, 0)) * CAST(weight AS DECIMAL(18, 0)) AS square"
@@ -118,7 +98,7 @@ def _kendall(values: DataFrame, pairs: _Pairs) -> DataFrame:
         F.expr("sum(weight) FILTER (WHERE side = 'xy') AS pair_count"),
         *(F.expr(f"sum(square) FILTER (WHERE side = '{side}') AS tied_{side}") for side in ("x", "y", "xy")),
     )
-    discordant = _discordant_pairs(crossed, crossed_count, len(pairs))
+    discordant = _discordant_pairs(crossed, **measured)
     return (
         ties.join(F.broadcast(discordant.groupBy("pair").agg(F.sum("discordant").alias("discordant"))), "pair")
         .selectExpr("*", "CAST(pair_count AS DECIMAL(18, 0)) * CAST(pair_count AS DECIMAL(18, 0)) AS every")
@@ -153,19 +133,8 @@ def _discordant_pairs(cells: DataFrame, count: int, column_pairs: int) -> DataFr
     return within.applyInArrow(count_discordant, schema).union(between)
 
 
-def _count_cells(values: DataFrame, pairs: _Pairs) -> tuple[DataFrame, int]:
-    """The distinct complete (pair, x, y) with their row counts, and how many of them are off the diagonal."""
-    per_pair = ", ".join(
-        f"struct({pair} AS pair, {a == b} AS diagonal, v{a} AS x, v{b} AS y)" for pair, (a, b) in enumerate(pairs)
-    )
-    cells = (
-        values.selectExpr(f"inline(array({per_pair}))")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair", "diagonal", "x", "y")
-        .agg(F.count("*").alias("weight"))
-    )
-    cells, measured = checkpoint_measured(cells, crossed=F.expr("count_if(NOT diagonal)"))
-    return cells, measured["crossed"]
+def _count_cells(paired: DataFrame) -> DataFrame:
+    return paired.groupBy("pair", "diagonal", "x", "y").agg(F.count("*").alias("weight"))
 
 
 def _margins(cells: DataFrame) -> DataFrame:

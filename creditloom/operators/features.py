@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from creditloom.columns import (
     AGGREGATE_FEATURES,
     AMOUNT,
+    CALENDAR_FEATURES,
+    CLASSES,
     CUSTOMER_ID,
     ID_COLUMNS,
     LABEL,
@@ -24,6 +26,15 @@ from creditloom.functions.numbers import number, number_sql
 from creditloom.functions.times import instant_of, utc_date, utc_hour
 from creditloom.operators.distribution import Distribution, count_values
 from creditloom.operators.joins import lookup
+from creditloom.sources.tables import PAYMENT_TYPES, spread
+
+FEATURE_TABLE_TYPES = {
+    **PAYMENT_TYPES,
+    START_TIME: "timestamp",
+    **dict.fromkeys(CALENDAR_FEATURES, "int"),
+    **dict.fromkeys(AGGREGATE_FEATURES, "double"),
+    "transaction_count": "bigint",
+}
 
 
 def add_calendar_features(df: DataFrame, time: str = START_TIME, second_format: str | None = None) -> DataFrame:
@@ -82,7 +93,7 @@ def build_feature_table(payments: DataFrame, labels: DataFrame | None = None) ->
     customers = aggregate_customers(payments)
     if labels is not None:
         customers = customers.join(labels.select(CUSTOMER_ID, LABEL), CUSTOMER_ID, "left")
-    return add_customer_features(payment_features(payments), customers)
+    return add_customer_features(payment_features(spread(payments)), customers)
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def labelled_rows(table: DataFrame) -> DataFrame:
     """The rows that a model can learn from: those labelled 0 or 1."""
-    return table.where(F.col(LABEL).isin(0, 1))
+    return table.where(F.col(LABEL).isin(*CLASSES))
 
 
 def numeric_features(table: DataFrame) -> list[str]:

@@ -20,6 +20,10 @@ class CustomerAggregateStore:
     def __init__(self, spark: SparkSession, path: str):
         self._store = KeyedStore(spark, path, {"customers": CUSTOMER_ID})
 
+    def load_history(self, payments: DataFrame) -> bool:
+        """Count the booked payments in. Returns False if that was done before."""
+        return self.merge(HISTORY_BATCH, payments)
+
     def merge(self, batch: str, payments: DataFrame) -> bool:
         """Count a batch of payments in, writing only its customers. Returns False if it was merged before."""
         merged = self._store.batches()

@@ -4,37 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import quoted
+from creditloom.workspace import checkpoint_measured
+
+# Spark's own threshold is cautious because it works from estimates. This one applies to measured sizes.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Any key outside this many busiest ones holds less than 1/4096 of the rows.
 HOT_KEYS = 4_096
 
+_SALTS = 32_768
 _ROWS = "_rows"
 
 
+def bytes_per_row(table: DataFrame) -> Column:
+    """About how much memory a row of a flat table takes in a broadcast."""
+    texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind in ("string", "binary"))
+    return F.expr(" + ".join([f"{8 * (len(table.columns) + 2)}L", *texts]))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     row_count: str | None = None,
     count_in: DataFrame | None = None,
-    hot_keys: int = HOT_KEYS,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join the other columns of ``table``, which has one row per key, onto ``rows``.
 
-    The ``hot_keys`` busiest keys are served by a broadcast of that many rows. The rest of ``table`` may be of any
-    size; if Spark shuffles to join it, rows that are already served or have a null key stay evenly spread.
+    The table is checkpointed and measured, unless ``table_bytes`` is known already. A small one is broadcast, and
+    ``rows`` are not shuffled at all. Of a large one only the busiest keys are, and the rest is joined by shuffle.
 
     ``row_count`` names the column of ``table`` that tells how busy a key is. Without one, the keys are counted in
     ``count_in``, a cheaper source of the same keys, or else in ``rows``.
     """
     values = [name for name in table.columns if name not in keys]
+    if table_bytes is None:
+        table, measured = checkpoint_measured(table, size=F.sum(bytes_per_row(table)))
+        table_bytes = measured["size"] or 0
+    if table_bytes <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), "left").select(*map(quoted, [*rows.columns, *values]))
     if row_count is None:
         counted = (rows if count_in is None else count_in).groupBy(*map(quoted, keys)).agg(F.count("*").alias(_ROWS))
         table, row_count = counted.join(table, list(keys), "left"), _ROWS
+    return _join_hot_keys_apart(rows, table, keys, values, row_count)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """A session that has turned broadcast joins off gets none of whole tables here either."""
+    return -1 if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else MAX_BROADCAST_BYTES
+
+
+def _join_hot_keys_apart(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], values: Sequence[str], row_count: str
+) -> DataFrame:
+    """Serve the busiest keys by broadcast. Their rows, and those with a null key, cross the shuffle under a salt."""
 
     def renamed(df: DataFrame, prefix: str) -> DataFrame:
         return df.selectExpr(
@@ -47,13 +75,14 @@ def lookup(
 
     has_key = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys)
     table = table.where(has_key)
-    hot = table.orderBy(F.desc(quoted(row_count)), *map(quoted, keys)).limit(hot_keys)
-    # A served row probes with the number of its input partition, which, unlike a random salt, survives a retry.
-    salt = f"CAST(spark_partition_id() AS {rows.schema[keys[-1]].dataType.simpleString()})"
+    hot = table.orderBy(F.desc(quoted(row_count)), *map(quoted, keys)).limit(HOT_KEYS)
+    # Unlike a random salt, this one is the same when a task is retried. The partition id separates copies of a row.
+    salt = f"pmod(hash(spark_partition_id(), {quoted(rows.columns[0])}), {_SALTS})"
+    key_type = rows.schema[keys[-1]].dataType.simpleString()
     return (
         rows.join(F.broadcast(renamed(hot, "_hot")), F.expr(matches(keys, "_hot")), "left")
         .withColumn("_waiting", F.expr(f"_hot_key0 IS NULL AND {has_key}"))
-        .withColumn("_probe", F.expr(f"IF(_waiting, {quoted(keys[-1])}, {salt})"))
+        .withColumn("_probe", F.expr(f"IF(_waiting, {quoted(keys[-1])}, try_cast({salt} AS {key_type}))"))
         .join(renamed(table, "_cold"), F.expr(f"_waiting AND {matches([*keys[:-1], '_probe'], '_cold')}"), "left")
         .selectExpr(
             *map(quoted, rows.columns),

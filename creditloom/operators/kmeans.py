@@ -50,7 +50,8 @@ class Clustering:
 
 def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """The number of the centre nearest to each row; ties go to the lowest."""
-    return F.expr(f"int(array_position(array({_distances_sql(coordinates, centres)}), {_least_sql(coordinates, centres)})) - 1")
+    distances = _distances_sql(coordinates, centres)
+    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
 def cluster_from_centres(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> Clustering:
@@ -107,22 +108,20 @@ def _refill_empty_cluster(points: DataFrame, coordinates: Sequence[str], run: Cl
     """Move one empty cluster onto the point farthest from all occupied ones. Returns whether it did."""
     if run.sizes.all() or run.iterations >= MAX_ITERATIONS or run.within_ss.sum() <= 1e-20:
         return False
-    distance = F.expr(_least_sql(coordinates, run.centres[run.sizes > 0]))
+    distance = F.array_min(F.expr(_distances_sql(coordinates, run.centres[run.sizes > 0])))
     names = [quoted(name) for name in coordinates]
     run.centres[np.argmin(run.sizes)] = points.orderBy(distance.desc(), *names).select(*names).first()
     return True
 
 
 def _distances_sql(coordinates: Sequence[str], centres: np.ndarray) -> str:
-    def squared_distance(centre: np.ndarray) -> str:
-        offsets = (f"({quoted(name)} - {sql_double(value)})" for name, value in zip(coordinates, centre, strict=True))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-    return ", ".join(map(squared_distance, centres))
+    """An array of the squared distances from a row to each centre."""
 
+    def squared_distance(centre: np.ndarray) -> str:
+        axes = zip(coordinates, centre, strict=True)
+        return " + ".join(f"power({quoted(name)} - {sql_double(value)}, 2)" for name, value in axes)
 
-def _least_sql(coordinates: Sequence[str], centres: np.ndarray) -> str:
-    return f"array_min(array({_distances_sql(coordinates, centres)}))"
+    return f"array({', '.join(map(squared_distance, centres))})"
 
 
 def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,11 +159,12 @@ def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
         nearest = _squared_distances(cells, centres).argmin(axis=1)
         if np.array_equal(nearest, previous):
             break
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(cells[nearest == cluster], axis=0, weights=weights[nearest == cluster])
+        membership = (nearest == np.arange(len(centres))[:, None]) * weights
+        occupied = membership.any(axis=1)
+        centres[occupied] = membership[occupied] @ cells / membership[occupied].sum(axis=1, keepdims=True)
         previous = nearest
     return centres
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return sum(np.subtract.outer(cells[:, axis], centres[:, axis]) ** 2 for axis in range(cells.shape[1]))

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructField, StructType
 
 from creditloom.columns import ENCODED_CATEGORIES, ENGINEERED_FEATURES, column, quoted, require_columns
 from creditloom.functions.numbers import is_present
-from creditloom.operators.categories import VocabularySize, count_categories, join_category_table, natural_order
+from creditloom.operators.categories import count_categories, join_category_table, natural_order
 from creditloom.operators.distribution import Distribution
+from creditloom.operators.joins import bytes_per_row
 from creditloom.operators.ordering import OrderedRows
 from creditloom.operators.scaling import Scaling, learn_filled_scalings, standardise
 from creditloom.sources import files
@@ -45,8 +46,7 @@ class Vocabulary:
     def __init__(self, table: DataFrame, columns: Sequence[str], summaries: Sequence[Row]):
         self.table = table
         self.columns = list(columns)
-        self._sizes = {name: VocabularySize(*found.size) for name, found in zip(columns, summaries, strict=True)}
-        self._mode_slots = {name: found.mode_slot for name, found in zip(columns, summaries, strict=True)}
+        self._summaries = dict(zip(columns, summaries, strict=True))
 
     @classmethod
     def learn(cls, df: DataFrame, columns: Sequence[str], first_position: int = 0) -> Vocabulary:
@@ -58,7 +58,7 @@ class Vocabulary:
         numbered = ordered.with_running_totals(ordered.rows, "slot").selectExpr(
             f"int({first_position} + slot_before) AS position", "column_name AS source_column", "category", "row_count"
         )
-        numbered, measured = checkpoint_measured(numbered, summaries=_summaries(columns, "row_count"))
+        numbered, measured = checkpoint_measured(numbered, summaries=_summaries(numbered, columns, "row_count"))
         modes = [found.mode_slot for found in measured["summaries"] if found.mode_slot is not None]
         table = numbered.drop("row_count").withColumn("is_mode", F.col("position").isin(modes))
         return cls(table, columns, measured["summaries"])
@@ -66,12 +66,12 @@ class Vocabulary:
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """The vocabulary that a stored ``table`` describes."""
-        return cls(table, columns, table.select(_summaries(columns, "int(is_mode)")).first()[0])
+        return cls(table, columns, table.agg(_summaries(table, columns, "int(is_mode)")).first()[0])
 
     @property
     def size(self) -> int:
         """The number of indicators."""
-        return sum(size.categories for size in self._sizes.values())
+        return sum(summary.categories for summary in self._summaries.values())
 
     def add_slots(self, df: DataFrame, fill_with_mode: bool = False) -> DataFrame:
         """Add ``<column>_slot``, the position of each row's category.
@@ -81,17 +81,17 @@ class Vocabulary:
         require_columns(df, self.columns)
         types, slotted, fills = dict(df.dtypes), df, {}
         for name in self.columns:
-            slot = slot_column(name)
+            slot, summary = slot_column(name), self._summaries[name]
             slots = self.table.where(F.col("source_column") == name).select("category", F.col("position").alias(slot))
-            slotted = join_category_table(slotted, name, slots, self._sizes[name], source=df)
+            slotted = join_category_table(slotted, name, slots, summary.bytes or 0, source=df)
             if fill_with_mode:
-                fills[slot] = F.when(is_present(name, types[name]), column(slot)).otherwise(self._mode_slots[name])
+                fills[slot] = F.when(is_present(name, types[name]), column(slot)).otherwise(summary.mode_slot)
         return slotted.withColumns(fills) if fills else slotted
 
     def hot_positions(self) -> Column:
         """The ascending positions whose indicator is 1, in a table with slots."""
-        slots = ", ".join(quoted(slot_column(name)) for name in self.columns)
-        return F.expr(f"array_compact(CAST(array({slots}) AS array<int>))")
+        slots = ", ".join(f"coalesce({quoted(slot_column(name))}, -1)" for name in self.columns)
+        return F.expr(f"array_remove(CAST(array({slots}) AS array<int>), -1)")
 
 
 class Preprocessor:
@@ -160,8 +160,8 @@ class Preprocessor:
         """Standardise the numeric features in place and add a slot column for each category column."""
         return self.vocabulary.add_slots(standardise(df, self.scalings), fill_with_mode=True)
 
-    def write_matrix(self, df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-        """Write and return the ``keys``, the transformed columns, and each whole row as the MLlib vector ``features``."""
+    def write_matrix(self, transformed: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+        """Write and return the ``keys`` and the MLlib vector ``features`` of each row that :meth:`transform` gave."""
         numbers = ", ".join(f"coalesce({quoted(name)}, 0)" for name in self.numeric)
         positions = F.lit(list(range(len(self.numeric)))).cast("array<int>")
         # A struct in the stored layout of a sparse vector needs no UDF to build, and reads back as a vector.
@@ -171,11 +171,11 @@ class Preprocessor:
             F.concat(positions, "_hot").alias("indices"),
             F.expr(f"concat(CAST(array({numbers}) AS array<double>), array_repeat(1D, size(_hot))) AS values"),
         )
-        matrix = self.transform(df).withColumn("_hot", self.vocabulary.hot_positions())
-        matrix = matrix.select(*map(quoted, [*keys, *self.numeric, *self.slots]), vector.alias("features"))
+        matrix = transformed.withColumn("_hot", self.vocabulary.hot_positions())
+        matrix = matrix.select(*map(quoted, keys), vector.alias("features"))
         matrix.write.mode("overwrite").parquet(path)
         schema = StructType([*matrix.schema.fields[:-1], StructField("features", VectorUDT())])
-        return df.sparkSession.read.schema(schema).parquet(path)
+        return matrix.sparkSession.read.schema(schema).parquet(path)
 
     def to_frame(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The matrix as a wide table: ``keys``, the standardised features and one 0/1 column per category.
@@ -194,13 +194,14 @@ class Preprocessor:
         )
 
 
-def _summaries(columns: Sequence[str], popularity: str) -> Column:
+def _summaries(table: DataFrame, columns: Sequence[str], popularity: str) -> Column:
     """One aggregate over a vocabulary table that gives each column's size and the slot of its most popular value."""
     summaries = []
     for name in columns:
         own = F.col("source_column") == name
         leader = F.min(F.when(own, F.expr(f"struct(-{popularity}, position)")))["position"]
-        summaries.append(F.struct(VocabularySize.measure(own).alias("size"), leader.alias("mode_slot")))
+        size = F.sum(F.when(own, bytes_per_row(table)))
+        summaries.append(F.struct(F.count_if(own).alias("categories"), size.alias("bytes"), leader.alias("mode_slot")))
     return F.array(*summaries)
 
 

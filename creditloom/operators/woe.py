@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from creditloom.columns import LABEL, column, is_numeric, numeric_columns, require_columns
 from creditloom.functions.numbers import number_sql, sql_double
 from creditloom.operators.binning import MISSING_BIN, Bin, monotonic_bins
-from creditloom.operators.categories import VocabularySize, count_categories, join_category_table
+from creditloom.operators.categories import count_categories, join_category_table
+from creditloom.operators.joins import bytes_per_row
 from creditloom.operators.metrics import binary_class_sizes
 from creditloom.sources import files
 from creditloom.sources.tables import local_table
@@ -41,6 +42,12 @@ class FeatureStrength(NamedTuple):
     information_value: float
 
 
+class _CategorySummary(NamedTuple):
+    categories: int
+    table_bytes: int
+    information_value: float
+
+
 @dataclass(frozen=True)
 class _Evidence:
     """What fitting learns. Bins are few; categories may be many, so they stay a distributed table."""
@@ -49,7 +56,7 @@ class _Evidence:
     non_events: int
     bins: dict[str, list[Bin]]
     categories: DataFrame
-    category_summaries: dict[str, tuple[VocabularySize, float]]
+    category_summaries: dict[str, _CategorySummary]
 
     def shares(self, counted: Bin) -> tuple[float, float]:
         return counted.events / self.events, counted.non_events / self.non_events
@@ -75,22 +82,26 @@ class WoeEncoder:
         self._chosen = None if features is None else list(features)
         self._learned: _Evidence | None = None
 
-    def fit(self, df: DataFrame) -> WoeEncoder:
-        """Learn from the rows that have a label. Raises ValueError unless exactly two labels occur."""
+    def fit(self, df: DataFrame, classes: tuple | None = None) -> WoeEncoder:
+        """Learn from the rows that have a label. Raises ValueError unless exactly two labels occur.
+
+        Naming the (non-event, event) ``classes`` saves the pass that finds them; rows with other labels are ignored.
+        """
         features = numeric_columns(df, exclude=[self.label]) if self._chosen is None else self._chosen
-        require_columns(df, features)
-        (non_event, non_events), (event, events) = binary_class_sizes(df, self.label).items()
+        require_columns(df, [*features, self.label])
+        non_event, event = classes or binary_class_sizes(df, self.label)
+        if not features:
+            raise ValueError("There is no feature to encode.")
         labelled, is_event = df.where(column(self.label).isin(non_event, event)), column(self.label) == event
         numeric = [name for name in features if is_numeric(df, name)]
         others = [name for name in features if name not in numeric]
-        bins, categories = concurrently(
-            df.sparkSession,
-            [
-                lambda: monotonic_bins(labelled, numeric, is_event),
-                lambda: _weigh_categories(labelled, others, is_event, events, non_events),
-            ],
-        )
-        self._learned = _Evidence(events, non_events, bins, *categories)
+        steps = (lambda: monotonic_bins(labelled, numeric, is_event), lambda: _count_classes(labelled, others, is_event))
+        bins, (counts, class_sizes) = concurrently(df.sparkSession, steps)
+        if numeric:
+            class_sizes = sum(each.events for each in bins[numeric[0]]), sum(each.non_events for each in bins[numeric[0]])
+        if not all(class_sizes):
+            raise ValueError(f"The target {self.label} must be binary: both {non_event} and {event} have to occur.")
+        self._learned = _Evidence(*class_sizes, bins, *_weigh_categories(counts, others, *class_sizes))
         return self
 
     def transform(self, df: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
@@ -103,15 +114,15 @@ class WoeEncoder:
             if name in evidence.bins:
                 replacements[name] = self._binned_woe(name)
                 continue
-            size, _ = evidence.category_summaries[name]
+            size = evidence.category_summaries[name].table_bytes
             weights = evidence.categories.where(F.col("feature") == name).selectExpr("category", f"woe AS _woe{number}")
             encoded = join_category_table(encoded, name, weights, size, source=df)
             replacements[name] = F.expr(f"coalesce(_woe{number}, 0)")
         return encoded.withColumns(replacements).select(*map(column, df.columns)) if features else df
 
-    def fit_transform(self, df: DataFrame) -> DataFrame:
+    def fit_transform(self, df: DataFrame, classes: tuple | None = None) -> DataFrame:
         """Fit on ``df`` and encode it."""
-        return self.fit(df).transform(df)
+        return self.fit(df, classes).transform(df)
 
     @property
     def features(self) -> list[str]:
@@ -145,8 +156,8 @@ class WoeEncoder:
             for name, bins in evidence.bins.items()
         ]
         strengths += [
-            FeatureStrength(name, "category", size.categories, value)
-            for name, (size, value) in evidence.category_summaries.items()
+            FeatureStrength(name, "category", summary.categories, summary.information_value)
+            for name, summary in evidence.category_summaries.items()
         ]
         return sorted(strengths, key=lambda each: (-round(each.information_value, 9), each.feature))
 
@@ -160,7 +171,7 @@ class WoeEncoder:
             "events": evidence.events,
             "non_events": evidence.non_events,
             "bins": {name: [each._asdict() for each in bins] for name, bins in evidence.bins.items()},
-            "categories": evidence.category_summaries,
+            "categories": {name: summary._asdict() for name, summary in evidence.category_summaries.items()},
         }
         files.write_json(evidence.categories.sparkSession, f"{path}/manifest.json", manifest)
 
@@ -169,7 +180,7 @@ class WoeEncoder:
         """The fitted encoder saved at ``path``."""
         manifest = files.read_json(spark, f"{path}/manifest.json")
         bins = {name: [Bin(**each) for each in bins] for name, bins in manifest["bins"].items()}
-        summaries = {name: (VocabularySize(*size), value) for name, (size, value) in manifest["categories"].items()}
+        summaries = {name: _CategorySummary(**summary) for name, summary in manifest["categories"].items()}
         if summaries:
             categories = spark.read.schema(_CATEGORY_SCHEMA).parquet(f"{path}/categories")
         else:
@@ -196,28 +207,28 @@ class WoeEncoder:
         return F.expr(f"CASE WHEN {value} IS NULL THEN {sql_double(when_missing)} {' '.join(cases)} ELSE 0 END")
 
 
+def _count_classes(df: DataFrame, features: Sequence[str], is_event: Column) -> tuple[DataFrame, tuple[int, int]]:
+    """The events and non-events of every category, and of the whole table."""
+    if not features:
+        return local_table(df.sparkSession, [], _CATEGORY_SCHEMA), (0, 0)
+    counts = count_categories(df, features, events=F.count_if(is_event), non_events=F.count_if(~is_event))
+    totals = {name: F.expr(f"coalesce(sum({name}), 0) DIV {len(features)}") for name in ("events", "non_events")}
+    counts, measured = checkpoint_measured(counts.withColumnRenamed("column_name", "feature"), **totals)
+    return counts, (measured["events"], measured["non_events"])
+
+
 def _weigh_categories(
-    df: DataFrame, features: Sequence[str], is_event: Column, events: int, non_events: int
-) -> tuple[DataFrame, dict[str, tuple[VocabularySize, float]]]:
+    counts: DataFrame, features: Sequence[str], events: int, non_events: int
+) -> tuple[DataFrame, dict[str, _CategorySummary]]:
     """The WoE table of the category features, and each feature's size and Information Value."""
     if not features:
-        return local_table(df.sparkSession, [], _CATEGORY_SCHEMA), {}
+        return counts, {}
     event_share, non_event_share = f"(events / {events})", f"(non_events / {non_events})"
-    table = (
-        count_categories(df, features, events=F.count_if(is_event), non_events=F.count_if(~is_event))
-        .selectExpr(
-            "column_name AS feature",
-            "category",
-            "events",
-            "non_events",
-            "events / (events + non_events) AS event_rate",
-            f"IF(events > 0 AND non_events > 0, ln({event_share} / {non_event_share}), 0) AS woe",
-        )
-        .withColumn("iv_term", F.expr(f"abs(({event_share} - {non_event_share}) * woe)"))
-    )
-    summaries = (
-        F.struct(VocabularySize.measure(own), F.sum(F.when(own, F.col("iv_term"))))
-        for own in (F.col("feature") == name for name in features)
-    )
-    table, measured = checkpoint_measured(table, summaries=F.array(*summaries))
-    return table, {name: (VocabularySize(*size), value) for name, (size, value) in zip(features, measured["summaries"])}
+    table = counts.selectExpr(
+        "*",
+        "events / (events + non_events) AS event_rate",
+        f"IF(events > 0 AND non_events > 0, ln({event_share} / {non_event_share}), 0) AS woe",
+    ).withColumn("iv_term", F.expr(f"abs(({event_share} - {non_event_share}) * woe)"))
+    rows = table.groupBy("feature").agg(F.count("*"), F.sum(bytes_per_row(counts)), F.sum("iv_term")).collect()
+    summaries = {name: _CategorySummary(*summary) for name, *summary in rows}
+    return table, {name: summaries[name] for name in features}

@@ -79,12 +79,14 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, "encoded_feature_matrix", output_dir)
     payments = read_table(spark, data_dir, "payments")
     preprocessor = Preprocessor.fit(payments, distribution_of=feature_distribution)
+    encoded = preprocessor.transform(build_feature_table(payments))
     writes = (
-        lambda: preprocessor.write_matrix(build_feature_table(payments), [TRANSACTION_ID], f"{folder}/matrix"),
+        lambda: preprocessor.write_matrix(encoded, [TRANSACTION_ID], f"{folder}/matrix"),
         lambda: preprocessor.save(f"{folder}/preprocessor"),
     )
-    matrix, _ = concurrently(spark, writes)
-    return matrix.drop("features").withColumn("width", F.lit(preprocessor.width))
+    concurrently(spark, writes)
+    width = F.lit(preprocessor.width).alias("width")
+    return encoded.select(TRANSACTION_ID, *preprocessor.numeric, *preprocessor.slots, width)
 
 
 def encoded_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:

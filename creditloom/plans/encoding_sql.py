@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the encoding jobs return."""
 
 from creditloom.columns import AMOUNT_COLUMNS, ENCODED_CATEGORIES, ENGINEERED_FEATURES
-from creditloom.plans.exploration_sql import CATEGORY_COUNTS, stacked
+from creditloom.plans.exploration_sql import CATEGORY_COUNTS, never_empty, stacked
 from creditloom.plans.features_sql import CUSTOMER_AGGREGATES, FEATURE_TABLE, dated
 
 _TABLES = f"WITH history AS {dated('payments')}, feed AS {dated('payment_feed')}"
@@ -41,7 +41,7 @@ FROM (SELECT delivery_id, [{_each(_POSITION, ENCODED_CATEGORIES)}] AS slots FROM
 
 PREPROCESSOR_STATE = f"""
 WITH filled AS (SELECT column_name, median(x) OVER (PARTITION BY column_name) AS fill_value, coalesce(x, fill_value) AS y
-                FROM {stacked(f"({FEATURE_TABLE})", ENGINEERED_FEATURES)})
+                FROM {stacked(never_empty(f"({FEATURE_TABLE})"), ENGINEERED_FEATURES)})
 SELECT (list_position({list(ENGINEERED_FEATURES)}, column_name) - 1)::INT AS position, column_name AS feature_name,
        column_name AS source_column, NULL::VARCHAR AS category, NULL::BOOLEAN AS is_mode, fill_value, avg(y) AS mean,
        CASE WHEN min(y) = max(y) THEN 1 ELSE stddev_pop(y) END AS scale

@@ -6,19 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.columns import AMOUNT_COLUMNS, CATEGORY_COLUMNS, DELIVERY_ID, LABEL, TRANSACTION_ID
+from creditloom.columns import AMOUNT_COLUMNS, CATEGORY_COLUMNS, CLASSES, DELIVERY_ID, LABEL, TRANSACTION_ID
 from creditloom.models.scorecard import Scorecard
-from creditloom.operators.features import attach_labels, build_feature_table, labelled_rows, numeric_features
+from creditloom.operators.features import attach_labels, build_feature_table, numeric_features
 from creditloom.operators.woe import MIN_INFORMATION_VALUE, WoeEncoder
 from creditloom.plans.features import training_matrix
 from creditloom.sources.tables import local_table, read_table
-from creditloom.workspace import checkpoint, output_folder
+from creditloom.workspace import output_folder
 
 
 def woe_monotonic_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monotonic bins of each numeric feature with their WoE. Saves the fitted encoder in ``evidence``."""
     matrix = training_matrix(spark, data_dir)
-    encoder = WoeEncoder(LABEL, numeric_features(matrix)).fit(matrix)
+    encoder = WoeEncoder(LABEL, numeric_features(matrix)).fit(matrix, CLASSES)
     encoder.save(f"{output_folder(spark, 'woe_bins', output_dir)}/evidence")
     return encoder.bin_table()
 
@@ -30,10 +30,9 @@ def woe_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix with each feature replaced by the WoE of its bin."""
-    # Edges are values of the data. Summed a second time, a customer's total could differ in its last bit and cross one.
-    matrix = checkpoint(training_matrix(spark, data_dir))
+    matrix = training_matrix(spark, data_dir)
     features = numeric_features(matrix)
-    return WoeEncoder(LABEL, features).fit_transform(matrix).select(TRANSACTION_ID, *features)
+    return WoeEncoder(LABEL, features).fit_transform(matrix, CLASSES).select(TRANSACTION_ID, *features)
 
 
 def woe_encode_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def woe_encode_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def information_value(spark: SparkSession, data_dir: str, threshold: float = MIN_INFORMATION_VALUE) -> DataFrame:
     """All numeric and category features ranked by Information Value; those at or above the threshold are selected."""
     table, features = _candidates(spark, data_dir)
-    strengths = WoeEncoder(LABEL, features).fit(table).strengths()
+    strengths = WoeEncoder(LABEL, features).fit(table, CLASSES).strengths()
     ranking = [(*each, place, each.information_value >= threshold) for place, each in enumerate(strengths, start=1)]
     schema = "feature string, kind string, bins bigint, information_value double, place int, selected boolean"
     return local_table(spark, ranking, schema)
@@ -67,10 +66,10 @@ def train_woe_logistic(
 
 def _fit_on_payment_columns(spark: SparkSession, data_dir: str, features: Sequence[str]) -> WoeEncoder:
     payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    return WoeEncoder(LABEL, features).fit(labelled_rows(attach_labels(payments, labels)))
+    return WoeEncoder(LABEL, features).fit(attach_labels(payments, labels), CLASSES)
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    table = labelled_rows(build_feature_table(payments, labels))
+    table = build_feature_table(payments, labels)
     return table, [*numeric_features(table), *CATEGORY_COLUMNS]

@@ -24,23 +24,30 @@ def stacked(table: str, columns: Sequence[str], data_type: str = "DOUBLE") -> st
     return f"(SELECT *, unnest({list(columns)}) AS column_name, unnest([{values}]) AS x FROM {table})"
 
 
+def never_empty(table: str) -> str:
+    """The table, or one row of nulls if it has none, so that a report on it still has its rows."""
+    return f"(SELECT t.* FROM {table} t RIGHT JOIN (VALUES (1)) ON true)"
+
+
 def _summary(table: str, columns: Sequence[str]) -> str:
     return f"""
 SELECT column_name, {DESCRIPTION}, {_SHAPE}
-FROM (SELECT *, avg(x) OVER (PARTITION BY column_name) AS centre FROM {stacked(table, columns)}) GROUP BY column_name"""
+FROM (SELECT *, avg(x) OVER (PARTITION BY column_name) AS centre FROM {stacked(never_empty(table), columns)})
+GROUP BY column_name"""
 
 
 def _fenced_amounts(by: str) -> str:
     return f"""(
 SELECT *, quantile_cont(x, 0.25) OVER w AS q1, quantile_cont(x, 0.5) OVER w AS median, quantile_cont(x, 0.75) OVER w AS q3,
        q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
-FROM {stacked(_PAYMENTS, AMOUNT_COLUMNS)} WINDOW w AS (PARTITION BY {by}))"""
+FROM {stacked(never_empty(_PAYMENTS), AMOUNT_COLUMNS)} WINDOW w AS (PARTITION BY {by}))"""
 
 
 def _outliers(by: str) -> str:
     return f"""
-SELECT {by}, count(*) AS row_count, lower_bound, upper_bound,
-       count(*) FILTER (x < lower_bound OR x > upper_bound) AS outlier_count, outlier_count / count(*) AS outlier_pct
+SELECT {by}, count(transaction_id) AS row_count, lower_bound, upper_bound,
+       count(*) FILTER (x < lower_bound OR x > upper_bound) AS outlier_count,
+       outlier_count / nullif(row_count, 0) AS outlier_pct
 FROM {_fenced_amounts(by)} GROUP BY {by}, lower_bound, upper_bound"""
 
 
@@ -89,7 +96,7 @@ SELECT column_name, least(q1, min(x) FILTER (x >= lower_bound)) AS whisker_low,
        count(*) FILTER (x < lower_bound) AS fliers_low, count(*) FILTER (x > upper_bound) AS fliers_high
 FROM {_fenced_amounts("column_name")} GROUP BY column_name, q1, median, q3"""
 
-CATEGORY_DIVERSITY = _diversity("payments", "column_name")
+CATEGORY_DIVERSITY = _diversity(never_empty("payments"), "column_name")
 
 MONTHLY_CATEGORY_DIVERSITY = _diversity(
     f"""(SELECT *, date_trunc('month', transaction_start_time)::DATE AS month_start FROM {dated("payments")}

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import CALENDAR_FEATURES, CUSTOMER_ID, ID_COLUMNS, LABEL, START_TIME, TRANSACTION_ID
 from creditloom.operators import features, splitting
-from creditloom.operators.incremental import HISTORY_BATCH, CustomerAggregateStore, FeatureStore
+from creditloom.operators.incremental import CustomerAggregateStore, FeatureStore
 from creditloom.sources.csv import save_csv
 from creditloom.sources.replay import DEFAULT_BATCHES, replay_as_batches
-from creditloom.sources.tables import read_table, spread
-from creditloom.workspace import output_folder
+from creditloom.sources.tables import read_table
+from creditloom.workspace import concurrently, output_folder
 
 
 def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +27,14 @@ def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment with its calendar features and its customer's aggregates, saved as CSV in ``features``."""
-    table = features.build_feature_table(spread(read_table(spark, data_dir, "payments")))
+    table = features.build_feature_table(read_table(spark, data_dir, "payments"))
     return save_csv(table, f"{output_folder(spark, 'feature_table', output_dir)}/features")
 
 
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature table with each customer's reviewed label, saved as CSV in ``labelled``."""
     payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    table = features.build_feature_table(spread(payments), labels)
+    table = features.build_feature_table(payments, labels)
     return save_csv(table, f"{output_folder(spark, 'attach_labels', output_dir)}/labelled")
 
 
@@ -93,10 +93,7 @@ def customer_aggregates_upsert(
     """
     folder = output_folder(spark, "customer_aggregates", output_dir)
     store = CustomerAggregateStore(spark, f"{folder}/store")
-    store.merge(HISTORY_BATCH, read_table(spark, data_dir, "payments"))
-    for name, deliveries in replay_as_batches(spark, data_dir, "payment_feed", f"{folder}/landing", batches).items():
-        store.merge(name, deliveries)
-    return store.read()
+    return _merge_feed(spark, data_dir, store, f"{folder}/landing", batches)
 
 
 def feature_table_upsert(
@@ -108,8 +105,18 @@ def feature_table_upsert(
     """
     folder = output_folder(spark, "feature_store", output_dir)
     store = FeatureStore(spark, f"{folder}/store")
-    store.load_history(read_table(spark, data_dir, "payments"))
-    for name, deliveries in replay_as_batches(spark, data_dir, "payment_feed", f"{folder}/landing", batches).items():
+    return _merge_feed(spark, data_dir, store, f"{folder}/landing", batches)
+
+
+def _merge_feed(
+    spark: SparkSession, data_dir: str, store: CustomerAggregateStore | FeatureStore, landing: str, batches: int
+) -> DataFrame:
+    steps = (
+        lambda: store.load_history(read_table(spark, data_dir, "payments")),
+        lambda: replay_as_batches(spark, data_dir, "payment_feed", landing, batches),
+    )
+    _, feed = concurrently(spark, steps)
+    for name, deliveries in feed.items():
         store.merge(name, deliveries)
     return store.read()
 

@@ -37,17 +37,16 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_start_times(spark: SparkSession, data_dir: str, second_format: str = "MM/dd/yyyy HH:mm:ss") -> DataFrame:
     """Each payment's start as an instant, with a status: iso, second_format, missing or unreadable."""
-    text = F.col(START_TIME)
     status = (
         F.when(F.isnotnull("iso_time"), "iso")
         .when(F.isnotnull("start_time"), "second_format")
-        .when(text.isNull(), "missing")
+        .when(F.isnull(START_TIME), "missing")
         .otherwise("unreadable")
     )
     return (
         read_table(spark, data_dir, "payments")
-        .withColumn("iso_time", parse_iso_time(text))
-        .withColumn("start_time", F.coalesce("iso_time", parse_formatted_time(text, second_format)))
+        .withColumn("iso_time", parse_iso_time(START_TIME))
+        .withColumn("start_time", F.coalesce("iso_time", parse_formatted_time(START_TIME, second_format)))
         .select(TRANSACTION_ID, "start_time", status.alias("status"))
     )
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import CUSTOMER_ID, ID_COLUMNS, LABEL
 from creditloom.operators.distribution import Distribution
-from creditloom.operators.features import build_feature_table
+from creditloom.operators.features import FEATURE_TABLE_TYPES
 from creditloom.operators.joins import lookup
 from creditloom.operators.labelling import STANDARD_COLUMNS, CustomerSpace, flag_least_engaged, label_customers
 from creditloom.operators.rfm import RFM_COLUMNS, compute_rfm
 from creditloom.plans.features import feature_table
 from creditloom.sources.csv import load_saved_csv, write_csv
 from creditloom.sources.files import read_json, write_json
-from creditloom.sources.tables import local_table, read_table
+from creditloom.sources.tables import local_table, read_table, to_ddl
 from creditloom.workspace import concurrently, output_folder
 
 # Busy, regular and lapsed customers, as (days since the last payment, payments, money).
@@ -121,7 +121,7 @@ def proxy_target(
     def read_features() -> DataFrame:
         if saved_features is None:
             return feature_table(spark, data_dir, folder)
-        return load_saved_csv(spark, saved_features, build_feature_table(payments).schema)
+        return load_saved_csv(spark, saved_features, to_ddl(FEATURE_TABLE_TYPES))
 
     labels, features = concurrently(spark, [lambda: label_customers(payments, None, clusters, seed), read_features])
     write_json(spark, f"{folder}/report.json", labels.report())

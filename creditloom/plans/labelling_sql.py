@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the labelling jobs with a fixed result return."""
 
 from creditloom.operators.rfm import RFM_COLUMNS
-from creditloom.plans.exploration_sql import DESCRIPTION, stacked
+from creditloom.plans.exploration_sql import DESCRIPTION, never_empty, stacked
 from creditloom.plans.features_sql import dated
 
 
@@ -21,7 +21,9 @@ CUSTOMER_RFM = f"SELECT * EXCLUDE (last_time) FROM ({rfm_of('payments')})"
 RFM_AT_SNAPSHOT = f"""
 SELECT * EXCLUDE (last_time, snapshot) FROM ({rfm_of("payments", "TIMESTAMP '2025-06-01 12:00:00'")})"""
 
-RFM_SUMMARY = f"SELECT column_name AS metric, {DESCRIPTION} FROM {stacked(f'({CUSTOMER_RFM})', RFM_COLUMNS)} GROUP BY 1"
+RFM_SUMMARY = f"""
+SELECT column_name AS metric, {DESCRIPTION}
+FROM {stacked(never_empty(f"({CUSTOMER_RFM})"), RFM_COLUMNS)} GROUP BY column_name"""
 
 _SEGMENTS = "[[10, 50, 300000], [60, 12, 60000], [240, 4, 15000]]::DOUBLE[][]"
 

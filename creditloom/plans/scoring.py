@@ -13,7 +13,7 @@ from creditloom.columns import CUSTOMER_ID, START_TIME
 from creditloom.functions.times import instant_of
 from creditloom.models.registry import BEST_MODEL, PRODUCTION, STAGING, ModelRegistry
 from creditloom.models.risk_model import LOGISTIC_REGRESSION
-from creditloom.models.scoring import add_scores, explain_high_risk, score_requests
+from creditloom.models.scoring import add_scores, explain_high_risk, score_requests, without_amounts
 from creditloom.operators.features import add_calendar_features, aggregate_customers
 from creditloom.sources.requests import check_requests
 from creditloom.sources.tables import read_table, save_table, spread
@@ -50,7 +50,7 @@ def score_customers(
     model = ModelRegistry(spark, registry or data_dir).load(model_name, stage)
     payments = read_table(spark, data_dir, "payments")
     customers = aggregate_customers(payments, F.max(instant_of(payments, START_TIME)).alias("last_time"))
-    scores = add_scores(add_calendar_features(customers, "last_time"), model).select(
+    scores = add_scores(without_amounts(add_calendar_features(customers, "last_time")), model).select(
         CUSTOMER_ID, F.lit(model.version_id).cast("bigint").alias("version_id"), "risk_probability", "risk_label"
     )
     return save_table(scores, f"{output_folder(spark, 'score_customers', output_dir)}/scores")
@@ -84,4 +84,4 @@ def explain_logistic_scores(
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_requests(spread(read_table(spark, data_dir, "score_requests"))).where("is_valid")
+    return without_amounts(check_requests(spread(read_table(spark, data_dir, "score_requests"))).where("is_valid"))

@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression multiplies the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat many stages. One large shared cache lets them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -34,11 +37,13 @@ def build_session(app_name: str = "creditloom", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, settings: Mapping[str, str] | None = None, memory: str = "8g") -> SparkSession:
     """A single-machine session with one shuffle partition per core."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=256m",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -143,7 +143,7 @@ def _convert(name: str, data_type: str) -> Column:
     text = column(name)
     if data_type == "string":
         return text
-    value = parse_iso_time(text) if data_type == "timestamp" else text.try_cast(data_type)
+    value = parse_iso_time(name) if data_type == "timestamp" else text.try_cast(data_type)
     failure = F.raise_error(F.concat(F.lit(f"Column {name} holds a value that is no {data_type}: "), text))
     return F.coalesce(value, F.when(text.isNotNull(), failure)).alias(name)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,12 @@ def require_path(spark: SparkSession, path: str | None) -> str:
     return str(path)
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named by an escaped URI as in ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

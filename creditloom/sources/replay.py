@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources import files
-from creditloom.sources.tables import read_table, table_path, table_schema
+from creditloom.sources.tables import TABLE_TYPES, read_table, table_path, to_ddl
 
 DEFAULT_BATCHES = 3
 
@@ -17,8 +18,8 @@ def replay_as_stream(
 ) -> DataFrame:
     """A table as a file stream with its declared schema, arriving in about ``batches`` micro-batches."""
     folder, parts = _in_parts(spark, data_dir, name, landing, batches)
-    reader = spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch(parts, batches))
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(to_ddl(TABLE_TYPES[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch(parts, batches)).parquet(folder)
 
 
 def replay_as_batches(
@@ -26,9 +27,9 @@ def replay_as_batches(
 ) -> dict[str, DataFrame]:
     """A table cut into about ``batches`` batches, by names that mean the same rows after a restart."""
     _, parts = _in_parts(spark, data_dir, name, landing, batches)
-    size = files_per_batch(parts, batches)
+    size, schema = files_per_batch(parts, batches), to_ddl(TABLE_TYPES[name])
     return {
-        f"{name}-from-file-{start}": spark.read.schema(table_schema(name)).parquet(*parts[start : start + size])
+        f"{name}-from-file-{start}": spark.read.schema(schema).parquet(*parts[start : start + size])
         for start in range(0, len(parts), size)
     }
 
@@ -43,8 +44,8 @@ def _in_parts(spark: SparkSession, data_dir: str, name: str, landing: str, batch
     table = read_table(spark, data_dir, name)
     parts = table.inputFiles()
     if len(parts) >= max(batches, 2):
-        return table_path(data_dir, name), sorted(parts)
+        return table_path(data_dir, name), sorted(map(unquote, parts))
     if not files.is_complete(spark, landing):
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    return landing, sorted(spark.read.schema(table.schema).parquet(landing).inputFiles())
+    return landing, sorted(map(unquote, spark.read.schema(table.schema).parquet(landing).inputFiles()))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.sources import files
-from creditloom.workspace import checkpoint
+from creditloom.workspace import checkpoint, concurrently
 
 # Part of the stored layout: an existing store cannot be read with another interval.
 SNAPSHOT_INTERVAL = 16
@@ -52,16 +53,18 @@ class KeyedStore:
         if batch in committed:
             return False
         version = len(committed)
-        for table, rows in changes.items():
-            if version and version % SNAPSHOT_INTERVAL == 0:
-                rows = checkpoint(rows)
-                rows = self._without_keys_of(table, self.read(table), rows).unionByName(rows)
-            rows = rows.withColumn(_VERSION, F.lit(version))
-            rows.write.mode("overwrite").parquet(self._folder(table, version))
-            self._schemas[table] = rows.schema
+        concurrently(self._spark, [partial(self._write, table, version, rows) for table, rows in changes.items()])
         files.touch(self._spark, f"{self._path}/_commits/{version:09d}-{quote(batch, safe='')}")
         return True
 
+    def _write(self, table: str, version: int, rows: DataFrame) -> None:
+        if version and version % SNAPSHOT_INTERVAL == 0:
+            rows = checkpoint(rows)
+            rows = self._without_keys_of(table, self._read_as_of(table, version - 1), rows).unionByName(rows)
+        rows = rows.withColumn(_VERSION, F.lit(version))
+        rows.write.mode("overwrite").parquet(self._folder(table, version))
+        self._schemas[table] = rows.schema
+
     def _last_version(self) -> int:
         committed = self.batches()
         if not committed:

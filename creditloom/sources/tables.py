@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.columns import CATEGORY_COLUMNS, require_columns
-from creditloom.sources.files import is_complete, require_path
+from creditloom.columns import CATEGORY_COLUMNS, quoted, require_columns
+from creditloom.sources.files import is_complete, require_path, size_of
 
 PAYMENT_TYPES = {
     "transaction_id": "bigint",
@@ -37,6 +37,9 @@ TABLE_TYPES = {
     },
 }
 
+_MIN_BYTES_PER_SPREAD_TASK = 128 * 1024
+_SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or as a folder of them."""
@@ -45,9 +48,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def table_schema(name: str) -> str:
-    """The declared schema of a table, as DDL."""
-    return ", ".join(f"{field} {data_type}" for field, data_type in TABLE_TYPES[name].items())
+def to_ddl(types: Mapping[str, str]) -> str:
+    """Column types by name as a DDL schema."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,9 +64,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, ahead of costly per-row work. Large scans pass."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Share a table too small for Spark to split between the cores, ahead of costly per-row work.
+
+    Any larger table passes untouched, so this never adds a shuffle of more than a few megabytes per core.
+    """
+    spark, parts = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(parts) != 1:
+        return scan
+    size = size_of(spark, parts[0])
+    tasks = min(cores, size // _MIN_BYTES_PER_SPREAD_TASK)
+    worthwhile = tasks > 1 and size < cores * _SPLITTABLE_BYTES_PER_CORE
+    return scan.repartition(tasks, quoted(scan.columns[0])) if worthwhile else scan
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -20,7 +20,7 @@ MIN_ROWS_PER_TASK_SETTING = "spark.creditloom.minRowsPerTask"
 DEFAULT_MIN_ROWS_PER_TASK = 250_000
 MAX_ROWS_PER_TASK = 5_000_000
 
-_MAX_CONCURRENT_STEPS = 12
+_MAX_CONCURRENT_STEPS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +71,9 @@ def tasks_for(spark: SparkSession, rows: int, min_rows: int | None = None) -> in
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """The results of independent steps, run side by side so that one's Spark jobs fill the gaps between another's."""
+    steps = list(steps)
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

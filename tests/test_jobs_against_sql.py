@@ -100,3 +100,12 @@ def test_job_on_sample_tables(spark, sample_dir, job):
 @each_job
 def test_job_on_odd_tables_treated_as_large(spark, odd_dir, as_if_large, job):
     assert_matches_sql(job(spark, odd_dir), STATED_RESULTS[job], odd_dir)
+
+
+@each_job
+def test_job_on_empty_tables(spark, empty_dir, job):
+    if job.__module__ == evidence.__name__:
+        with pytest.raises(ValueError, match="must be binary"):
+            job(spark, empty_dir)
+    else:
+        assert_matches_sql(job(spark, empty_dir), STATED_RESULTS[job], empty_dir)
