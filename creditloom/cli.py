@@ -25,6 +25,7 @@ from creditloom.plans import (
     training,
 )
 from creditloom.session import build_session
+from creditloom.sources.tables import save_table
 
 _JOB_MODULES = (
     *(ingestion, exploration, features, labelling, encoding, evidence),
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("creditloom").setLevel(logging.INFO)
     result = job(build_session(f"creditloom {job.__name__}"), **options)
     if result_path:
-        result.write.mode("overwrite").parquet(result_path)
+        save_table(result, result_path)
     else:
         result.show(shown_rows)
 

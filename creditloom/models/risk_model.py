@@ -30,6 +30,7 @@ NODE_SCHEMA = pa.schema(
         ("leaf", pa.float64()),
     ]
 )
+NODE_ORDER = [("tree_no", "ascending"), ("node_no", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class RiskModel:
         return {scaling.feature: f"{sql_double(weight)} * {scaling.sql()}" for scaling, weight in terms}
 
     def _pack(self) -> PackedTrees:
-        nodes = self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        nodes = self.nodes.sort_by(NODE_ORDER)
         roots, children = link_nodes(nodes)
         feature = pc.index_in(nodes["feature"], pa.array(self.features, pa.string()))
         return PackedTrees(
@@ -87,7 +88,7 @@ class RiskModel:
 
 
 def link_nodes(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For nodes sorted by tree and number: the rows of the roots, and each node's two child rows (a leaf's own)."""
+    """For nodes in ``NODE_ORDER``: the rows of the roots, and each node's two child rows (a leaf's own)."""
 
     def address(number: str) -> np.ndarray:
         return (nodes["tree_no"].to_numpy().astype(np.int64) << 32) + nodes[number].fill_null(0).to_numpy()

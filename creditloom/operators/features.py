@@ -26,7 +26,7 @@ from creditloom.functions.numbers import number, number_sql
 from creditloom.functions.times import instant_of, utc_date, utc_hour
 from creditloom.operators.distribution import Distribution, count_values
 from creditloom.operators.joins import lookup
-from creditloom.sources.tables import PAYMENT_TYPES, spread
+from creditloom.sources.tables import PAYMENT_TYPES
 
 FEATURE_TABLE_TYPES = {
     **PAYMENT_TYPES,
@@ -85,15 +85,15 @@ def payment_features(payments: DataFrame) -> DataFrame:
     return add_calendar_features(payments.withColumn(AMOUNT, number(AMOUNT)))
 
 
-def build_feature_table(payments: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """Every payment with its calendar features, its customer's aggregates and, if given, its customer's label.
-
-    The labels join the aggregates at customer grain, so the payments themselves are joined only once.
-    """
+def customer_table(payments: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Each customer's aggregates and, if given, label. Joined here, the two need only one join to the payments."""
     customers = aggregate_customers(payments)
-    if labels is not None:
-        customers = customers.join(labels.select(CUSTOMER_ID, LABEL), CUSTOMER_ID, "left")
-    return add_customer_features(payment_features(spread(payments)), customers)
+    return customers if labels is None else customers.join(labels.select(CUSTOMER_ID, LABEL), CUSTOMER_ID, "left")
+
+
+def build_feature_table(payments: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Every payment with its calendar features, its customer's aggregates and, if given, its customer's label."""
+    return add_customer_features(payment_features(payments), customer_table(payments, labels))
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.columns import AMOUNT, CUSTOMER_ID, DELIVERY_ID, TRANSACTION_ID
 from creditloom.functions.numbers import number_sql
 from creditloom.operators.features import add_customer_features, aggregate_customers, payment_features
+from creditloom.operators.joins import broadcast_if_small
 from creditloom.sources.store import KeyedStore
 from creditloom.workspace import checkpoint
 
@@ -71,9 +72,10 @@ class FeatureStore:
             return False
         stored = self._store.read("payments")
         winners = checkpoint(payment_features(_newest_deliveries(deliveries, stored)).select(*stored.columns))
-        replaced = stored.join(winners, TRANSACTION_ID, "left_semi")
-        touched = replaced.select(CUSTOMER_ID).union(winners.select(CUSTOMER_ID)).distinct()
-        current = stored.join(winners, TRANSACTION_ID, "left_anti").unionByName(winners)
+        changed_ids = broadcast_if_small(winners.select(TRANSACTION_ID))
+        replaced = stored.join(changed_ids, TRANSACTION_ID, "left_semi")
+        touched = broadcast_if_small(replaced.select(CUSTOMER_ID).union(winners.select(CUSTOMER_ID)).distinct())
+        current = stored.join(changed_ids, TRANSACTION_ID, "left_anti").unionByName(winners)
         refreshed = aggregate_customers(current).join(touched, CUSTOMER_ID, "left_semi")
         return self._store.commit(batch, payments=winners, customers=refreshed)
 

@@ -44,8 +44,7 @@ def lookup(
     """
     values = [name for name in table.columns if name not in keys]
     if table_bytes is None:
-        table, measured = checkpoint_measured(table, size=F.sum(bytes_per_row(table)))
-        table_bytes = measured["size"] or 0
+        table, table_bytes = _checkpoint_sized(table)
     if table_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left").select(*map(quoted, [*rows.columns, *values]))
     if row_count is None:
@@ -54,6 +53,17 @@ def lookup(
     return _join_hot_keys_apart(rows, table, keys, values, row_count)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Checkpoint one side of a join, and mark it for broadcast if it measures small enough."""
+    table, table_bytes = _checkpoint_sized(table)
+    return F.broadcast(table) if table_bytes <= _broadcast_limit(table.sparkSession) else table
+
+
+def _checkpoint_sized(table: DataFrame) -> tuple[DataFrame, int]:
+    table, measured = checkpoint_measured(table, size=F.sum(bytes_per_row(table)))
+    return table, measured["size"] or 0
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """A session that has turned broadcast joins off gets none of whole tables here either."""
     return -1 if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else MAX_BROADCAST_BYTES

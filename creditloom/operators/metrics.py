@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditloom.columns import column, quoted, require_columns
 from creditloom.functions.numbers import is_present, number_sql
 from creditloom.operators.ordering import OrderedRows
+from creditloom.operators.sketches import in_merge_groups
 from creditloom.sources.tables import collect_at_most
 
 DECISION_THRESHOLD = 0.5
@@ -24,7 +25,7 @@ METRICS = (*THRESHOLD_METRICS, "roc_auc")
 # The share of (positive, negative) pairs that the scores order rightly, a tie counting one half.
 _ROC_AREA = "try_divide(sum(positives * (negatives_before + negatives / 2)), double(sum(positives)) * sum(negatives))"
 
-# Each class is stood in for by this many quantiles of this accuracy. Together they move the area by under 0.0012.
+# A sketch's scores are stood in for by this many quantiles of this accuracy, which moves the area by under 0.0012.
 _SKETCH_QUANTILES = 1_000
 _SKETCH_ACCURACY = 10_000
 
@@ -94,18 +95,14 @@ class ScoreRanking:
 
 
 def estimate_roc_auc(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact class sizes and an ``auc_estimate``, from one quantile sketch per class instead of a sort.
+    """Exact class sizes and an ``auc_estimate``, from a bounded number of quantile sketches instead of a sort.
 
     Quantiles follow the scores wherever they crowd, so the error bound holds where fixed bins would fail.
     """
     midpoints = ", ".join(f"{(i + 0.5) / _SKETCH_QUANTILES}D" for i in range(_SKETCH_QUANTILES))
-    sketches = (
-        _usable(scored, score, label, by)
-        .groupBy(*by, "positives", "negatives")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"percentile_approx(score, array({midpoints}), {_SKETCH_ACCURACY}) AS quantiles"),
-        )
+    sketches = in_merge_groups(_usable(scored, score, label, by), *by, "positives", "negatives").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"percentile_approx(score, array({midpoints}), {_SKETCH_ACCURACY}) AS quantiles"),
     )
     stand_ins = sketches.selectExpr(
         *by, "explode(quantiles) AS score", "positives * size AS positives", "negatives * size AS negatives"

@@ -21,8 +21,6 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[str], ranges: int, name: st
 
     Spark samples the boundaries, so the result is checkpointed: a recomputation would cut differently.
     """
-    if ranges == 1:
-        return rows.withColumn(name, F.lit(0))
     return checkpoint(rows.repartitionByRange(ranges, *order).withColumn(name, F.spark_partition_id()))
 
 
@@ -36,10 +34,12 @@ class OrderedRows:
     def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
         self._groups = list(groups)
         self._order = list(order)
-        self.unordered, self.count = checkpoint_counted(rows)
+        self.unordered, self.count = checkpoint_counted(rows.withColumn(_RANGE, F.lit(0)))
         self._ranges = tasks_for(rows.sparkSession, self.count)
-        ranged = cut_into_ranges(self.unordered, [*groups, *order], self._ranges, _RANGE)
-        self.rows = ranged.repartitionById(self._ranges, _RANGE) if self._ranges > 1 else ranged
+        self.rows = self.unordered
+        if self._ranges > 1:
+            ranged = cut_into_ranges(self.unordered, [*groups, *order], self._ranges, _RANGE)
+            self.rows = ranged.repartitionById(self._ranges, _RANGE)
         self._piece = Window.partitionBy(_RANGE, *groups).orderBy(*order)
         self._pieces = Window.partitionBy(*groups).orderBy(_RANGE)
 

@@ -19,7 +19,7 @@ from creditloom.operators.joins import bytes_per_row
 from creditloom.operators.ordering import OrderedRows
 from creditloom.operators.scaling import Scaling, learn_filled_scalings, standardise
 from creditloom.sources import files
-from creditloom.sources.tables import local_table
+from creditloom.sources.tables import local_table, save_table
 from creditloom.workspace import checkpoint_measured, concurrently
 
 # Beyond this many columns a table is of little use to Spark or to a reader; the sparse matrix has no limit.
@@ -131,7 +131,7 @@ class Preprocessor:
     def save(self, path: str) -> None:
         """Write the :meth:`state` as the table ``positions``, then the manifest that makes it loadable."""
         state = self.state()
-        state.write.mode("overwrite").parquet(f"{path}/positions")
+        save_table(state, f"{path}/positions")
         manifest = {"numeric": [scaling._asdict() for scaling in self.scalings], "categorical": self.vocabulary.columns}
         files.write_json(state.sparkSession, f"{path}/manifest.json", manifest)
 
@@ -173,7 +173,7 @@ class Preprocessor:
         )
         matrix = transformed.withColumn("_hot", self.vocabulary.hot_positions())
         matrix = matrix.select(*map(quoted, keys), vector.alias("features"))
-        matrix.write.mode("overwrite").parquet(path)
+        files.replacing(matrix, path).parquet(path)
         schema = StructType([*matrix.schema.fields[:-1], StructField("features", VectorUDT())])
         return matrix.sparkSession.read.schema(schema).parquet(path)
 

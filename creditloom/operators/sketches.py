@@ -1,44 +1,46 @@
-"""Profiling from mergeable sketches: one scan, and a shuffle whose size does not grow with the table."""
+"""Profiling from mergeable sketches: one scan, and only sketches are shuffled.
+
+Each scan task makes its own sketches. They are merged in two steps, so that no single task receives them all.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.columns import column, require_columns
-from creditloom.functions.numbers import is_present, number_sql, sql_double
+from creditloom.functions.numbers import is_present, number, number_sql, sql_double
 from creditloom.operators.distribution import with_fences
 
-# An estimated quantile is off by at most 1/QUANTILE_ACCURACY of the ranks.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the ranks, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 8_192
 
 # Distinct counts are exact up to 2^14 values, and have a standard error of 0.8% beyond.
-_LOG2_SKETCH_ENTRIES = 14
+_LOG2_DISTINCT_SKETCH_SIZE = 14
+
+_MERGE_GROUPS = 256
+
 
+def in_merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys``, and share each group's per-task sketches between a fixed number of first-step merges."""
+    return df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "_merge_group")
 
-def estimate_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
+
+def estimate_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Per column_name: the exact ``row_count`` and ``present_count``, and an array of quantile ``estimates``."""
     require_columns(df, columns)
-    wanted = ", ".join(map(sql_double, probabilities))
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count({number_sql(name)}) AS present_count"),
-            F.expr(f"percentile_approx({number_sql(name)}, array({wanted}), {accuracy}) AS estimates"),
-        )
-        for name in columns
-    ]
-    return df.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    sketches = {name: F.kll_sketch_agg_double(number(name), _QUANTILE_SKETCH_SIZE) for name in columns}
+    estimates = f"kll_sketch_get_quantile_double(sketch, array({', '.join(map(sql_double, probabilities))}))"
+    return _sketch_columns(df, sketches, "kll_merge_agg_double", _QUANTILE_SKETCH_SIZE).selectExpr(
+        "column_name", "row_count", "present_count", f"IF(present_count > 0, {estimates}, NULL) AS estimates"
+    )
 
 
-def estimate_outliers(df: DataFrame, columns: Sequence[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def estimate_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Outlier fences from estimated quartiles, and the exact number of values beyond those fences."""
-    quartiles = estimate_quantiles(df, columns, [0.25, 0.75], accuracy).selectExpr(
+    quartiles = estimate_quantiles(df, columns, [0.25, 0.75]).selectExpr(
         "* EXCEPT (estimates)", "estimates[0] AS q1", "estimates[1] AS q3"
     )
     fences = with_fences(quartiles)
@@ -60,15 +62,25 @@ def estimate_distinct_counts(df: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so its estimate is the same however rows are ordered or repeated.
     """
-    sketches = []
-    for name, data_type in df.dtypes:
-        present = is_present(name, data_type)
-        sketch = F.theta_sketch_agg(F.when(present, F.xxhash64(column(name))), _LOG2_SKETCH_ENTRIES)
-        sketches.append(
+    hashes = {name: F.when(is_present(name, data_type), F.xxhash64(column(name))) for name, data_type in df.dtypes}
+    sketches = {name: F.theta_sketch_agg(value, _LOG2_DISTINCT_SKETCH_SIZE) for name, value in hashes.items()}
+    return _sketch_columns(df, sketches, "theta_union_agg", _LOG2_DISTINCT_SKETCH_SIZE).selectExpr(
+        "column_name", "present_count", "theta_sketch_estimate(sketch) AS distinct_estimate"
+    )
+
+
+def _sketch_columns(df: DataFrame, sketches: Mapping[str, Column], merge: str, size: int) -> DataFrame:
+    """One row (column_name, row_count, present_count, sketch) per sketched column, also for an empty table."""
+    types, first_step, second_step = dict(df.dtypes), [F.count("*").alias("rows")], []
+    for i, (name, sketch) in enumerate(sketches.items()):
+        first_step += [sketch.alias(f"sketch{i}"), F.count_if(is_present(name, types[name])).alias(f"present{i}")]
+        second_step.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count_if(present).alias("present_count"),
-                F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
+                F.expr("coalesce(sum(rows), 0) AS row_count"),
+                F.expr(f"coalesce(sum(present{i}), 0) AS present_count"),
+                F.expr(f"{merge}(sketch{i}, {size}) AS sketch"),
             )
         )
-    return df.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    partly_merged = in_merge_groups(df).agg(*first_step)
+    return partly_merged.agg(F.array(*second_step).alias("columns")).select(F.inline("columns"))

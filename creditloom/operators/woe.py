@@ -21,7 +21,7 @@ from creditloom.operators.categories import count_categories, join_category_tabl
 from creditloom.operators.joins import bytes_per_row
 from creditloom.operators.metrics import binary_class_sizes
 from creditloom.sources import files
-from creditloom.sources.tables import local_table
+from creditloom.sources.tables import local_table, save_table
 from creditloom.workspace import checkpoint_measured, concurrently
 
 # By convention a feature below this Information Value has no predictive power.
@@ -165,7 +165,7 @@ class WoeEncoder:
         """Write the category table, then a manifest with the bins that makes the encoder loadable."""
         evidence = self._evidence
         if evidence.category_summaries:
-            evidence.categories.write.mode("overwrite").parquet(f"{path}/categories")
+            save_table(evidence.categories, f"{path}/categories")
         manifest = {
             "label": self.label,
             "events": evidence.events,

@@ -11,11 +11,11 @@ from creditloom.operators.features import (
     add_calendar_features,
     add_customer_features,
     aggregate_customers,
-    build_feature_table,
     feature_distribution,
 )
 from creditloom.operators.preprocessing import Preprocessor, Vocabulary
 from creditloom.operators.scaling import fill_gaps, learn_medians, learn_modes, learn_scalings, standardise
+from creditloom.plans.inputs import feature_rows
 from creditloom.sources.tables import read_table
 from creditloom.workspace import concurrently, output_folder
 
@@ -77,9 +77,8 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the rows as sparse vectors to ``matrix``, and the name of every position to ``preprocessor/positions``.
     """
     folder = output_folder(spark, "encoded_feature_matrix", output_dir)
-    payments = read_table(spark, data_dir, "payments")
-    preprocessor = Preprocessor.fit(payments, distribution_of=feature_distribution)
-    encoded = preprocessor.transform(build_feature_table(payments))
+    preprocessor, features = _fitted_with_features(spark, data_dir)
+    encoded = preprocessor.transform(features)
     writes = (
         lambda: preprocessor.write_matrix(encoded, [TRANSACTION_ID], f"{folder}/matrix"),
         lambda: preprocessor.save(f"{folder}/preprocessor"),
@@ -91,16 +90,24 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
 def encoded_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded matrix as a wide table, with one named indicator column per category."""
-    payments = read_table(spark, data_dir, "payments")
-    preprocessor = Preprocessor.fit(payments, distribution_of=feature_distribution)
-    return preprocessor.to_frame(build_feature_table(payments), [TRANSACTION_ID])
+    preprocessor, features = _fitted_with_features(spark, data_dir)
+    return preprocessor.to_frame(features, [TRANSACTION_ID])
 
 
 def _history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_feed")
 
 
+def _fit(payments: DataFrame) -> Preprocessor:
+    return Preprocessor.fit(payments, distribution_of=feature_distribution)
+
+
+def _fitted_with_features(spark: SparkSession, data_dir: str) -> tuple[Preprocessor, DataFrame]:
+    steps = (lambda: _fit(read_table(spark, data_dir, "payments")), lambda: feature_rows(spark, data_dir))
+    return tuple(concurrently(spark, steps))
+
+
 def _fit_and_save(payments: DataFrame, output_dir: str | None) -> Preprocessor:
     path = f"{output_folder(payments.sparkSession, 'preprocessor', output_dir)}/preprocessor"
-    Preprocessor.fit(payments, distribution_of=feature_distribution).save(path)
+    _fit(payments).save(path)
     return Preprocessor.load(payments.sparkSession, path)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.times import utc_month_start
 from creditloom.models.registry import ModelRegistry
 from creditloom.models.scoring import score_with_each
-from creditloom.operators.features import build_feature_table, labelled_rows
+from creditloom.operators.features import labelled_rows
 from creditloom.operators.metrics import METRICS, THRESHOLD_METRICS, ScoreRanking, confusion_metrics, estimate_roc_auc
+from creditloom.plans.inputs import feature_rows
 from creditloom.sources.tables import local_table, read_table
 from creditloom.workspace import checkpoint_measured
 
@@ -49,8 +50,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_registered_models(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
     """The five quality metrics of every registered model version on the labelled payments, from one pass."""
     models = ModelRegistry(spark, registry or data_dir).load_all()
-    payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    labelled = labelled_rows(build_feature_table(payments, labels))
+    labelled = labelled_rows(feature_rows(spark, data_dir, with_labels=True))
     scored = score_with_each(labelled, {model.version_id: model for model in models})
     per_model = ScoreRanking(scored, "score", "label", by=["model"]).metrics().withColumnRenamed("model", "version_id")
     versions = local_table(spark, [(m.version_id, m.family) for m in models], "version_id bigint, family string")

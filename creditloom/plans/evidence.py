@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import AMOUNT_COLUMNS, CATEGORY_COLUMNS, CLASSES, DELIVERY_ID, LABEL, TRANSACTION_ID
 from creditloom.models.scorecard import Scorecard
-from creditloom.operators.features import attach_labels, build_feature_table, numeric_features
+from creditloom.operators.features import attach_labels, numeric_features
 from creditloom.operators.woe import MIN_INFORMATION_VALUE, WoeEncoder
 from creditloom.plans.features import training_matrix
+from creditloom.plans.inputs import feature_rows
 from creditloom.sources.tables import local_table, read_table
 from creditloom.workspace import output_folder
 
@@ -70,6 +71,5 @@ def _fit_on_payment_columns(spark: SparkSession, data_dir: str, features: Sequen
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    table = build_feature_table(payments, labels)
+    table = feature_rows(spark, data_dir, with_labels=True)
     return table, [*numeric_features(table), *CATEGORY_COLUMNS]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.columns import CALENDAR_FEATURES, CUSTOMER_ID, ID_COLUMNS, LABEL, START_TIME, TRANSACTION_ID
 from creditloom.operators import features, splitting
 from creditloom.operators.incremental import CustomerAggregateStore, FeatureStore
+from creditloom.plans.inputs import feature_rows
 from creditloom.sources.csv import save_csv
 from creditloom.sources.replay import DEFAULT_BATCHES, replay_as_batches
 from creditloom.sources.tables import read_table
@@ -27,21 +28,19 @@ def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment with its calendar features and its customer's aggregates, saved as CSV in ``features``."""
-    table = features.build_feature_table(read_table(spark, data_dir, "payments"))
-    return save_csv(table, f"{output_folder(spark, 'feature_table', output_dir)}/features")
+    folder = output_folder(spark, "feature_table", output_dir)
+    return save_csv(feature_rows(spark, data_dir), f"{folder}/features")
 
 
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature table with each customer's reviewed label, saved as CSV in ``labelled``."""
-    payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    table = features.build_feature_table(payments, labels)
-    return save_csv(table, f"{output_folder(spark, 'attach_labels', output_dir)}/labelled")
+    folder = output_folder(spark, "attach_labels", output_dir)
+    return save_csv(feature_rows(spark, data_dir, with_labels=True), f"{folder}/labelled")
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features and the label of every payment whose customer has a reviewed label."""
-    payments, labels = (read_table(spark, data_dir, name) for name in ("payments", "risk_labels"))
-    return features.build_training_matrix(features.build_feature_table(payments, labels))
+    return features.build_training_matrix(feature_rows(spark, data_dir, with_labels=True))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from creditloom.columns import column, quoted
 from creditloom.functions.numbers import is_present, parse_decimal, parse_integer
 from creditloom.functions.times import parse_iso_time
-from creditloom.sources.files import require_path
+from creditloom.sources.files import replacing, require_path
 
 # Field contents that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -39,7 +39,7 @@ def write_csv(df: DataFrame | None, path: str) -> None:
         raise ValueError("There is no table to save.")
     if not path:
         raise ValueError("An output path is required.")
-    df.write.mode("overwrite").options(
+    replacing(df, path).options(
         **DIALECT,
         header=True,
         lineSep="\n",

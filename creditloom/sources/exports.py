@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import parse_decimal, parse_integer
 from creditloom.sources.csv import DIALECT, infer_types, null_if_marked
-from creditloom.sources.files import require_path
+from creditloom.sources.files import replacing, require_path
 from creditloom.sources.tables import PAYMENT_TYPES, save_table
 
 # The header fields of an export, in order, and the payment columns they hold.
@@ -50,14 +50,9 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
 
     Each export becomes a folder ``file_name=<name>``, so that several tasks can write the parts of a large one.
     """
-    (
-        archive.repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(folder)
-    )
+    order = ("file_name", "line_no")
+    lines = archive.repartitionByRange(*order).sortWithinPartitions(*order).select("file_name", "line_text")
+    replacing(lines, folder).partitionBy("file_name").text(folder)
 
 
 def read_lines(spark: SparkSession, path: str | None) -> DataFrame:

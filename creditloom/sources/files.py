@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What a Spark write leaves in its folder: part files, partition folders and the committer's own entries.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc", re.DOTALL)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +41,14 @@ def require_path(spark: SparkSession, path: str | None) -> str:
     return str(path)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. Raises FileExistsError if anything else is there."""
+    foreign = [name for name in list_names(df.sparkSession, path) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no earlier output, and is left as it is.")
+    return df.write.mode("overwrite")
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named by an escaped URI as in ``DataFrame.inputFiles``."""
     file_system, location = _locate(spark, unquote(uri))
@@ -49,6 +63,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` for the length of a ``with`` block, after which it is removed."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Being empty, it is either wholly there or not at all."""
     file_system, location = _locate(spark, path)

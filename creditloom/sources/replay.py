@@ -47,5 +47,5 @@ def _in_parts(spark: SparkSession, data_dir: str, name: str, landing: str, batch
         return table_path(data_dir, name), sorted(map(unquote, parts))
     if not files.is_complete(spark, landing):
         rows_per_file = max(1, math.ceil(table.count() / batches))
-        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
+        files.replacing(table, landing).option("maxRecordsPerFile", rows_per_file).parquet(landing)
     return landing, sorted(map(unquote, spark.read.schema(table.schema).parquet(landing).inputFiles()))

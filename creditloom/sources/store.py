@@ -61,8 +61,8 @@ class KeyedStore:
         if version and version % SNAPSHOT_INTERVAL == 0:
             rows = checkpoint(rows)
             rows = self._without_keys_of(table, self._read_as_of(table, version - 1), rows).unionByName(rows)
-        rows = rows.withColumn(_VERSION, F.lit(version))
-        rows.write.mode("overwrite").parquet(self._folder(table, version))
+        rows, folder = rows.withColumn(_VERSION, F.lit(version)), self._folder(table, version)
+        files.replacing(rows, folder).parquet(folder)
         self._schemas[table] = rows.schema
 
     def _last_version(self) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.columns import CATEGORY_COLUMNS, quoted, require_columns
-from creditloom.sources.files import is_complete, require_path, size_of
+from creditloom.sources.files import is_complete, replacing, require_path, size_of
 
 PAYMENT_TYPES = {
     "transaction_id": "bigint",
@@ -80,7 +80,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet in place of earlier output, and return the written table."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(df, path).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -61,6 +61,14 @@ def test_saving_fails_clearly_without_a_table(tmp_path):
         save_csv(None, tmp_path / "out")
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_saving_replaces_nothing_but_earlier_output(table, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(table("x int", [(1,)]), tmp_path / target)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_saved_csv_loses_nothing_and_replaces_earlier_output(table, tmp_path):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(draw.choices('a ,"\\\n\r\t#é', k=draw.randint(1, 6))) for _ in range(5_000))]
