@@ -30,8 +30,9 @@ def parse_iso_time(name: str) -> Column:
         return f"substr(binary({text}), {position}, 1) IN ({', '.join(f'binary({each!r})' for each in allowed)})"
 
     separators = (byte_is(5, "-"), byte_is(8, "-"), byte_is(11, "T", " "), byte_is(14, ":"), byte_is(17, ":"))
-    ending = (f"substr(binary({text}), 19, 1) BETWEEN binary('0') AND binary('9')", byte_is(20, "", "Z"), byte_is(21, ""))
-    zoned = f"""CASE WHEN {" AND ".join([*separators, *ending])} AND {text} >= '0001' THEN left({text}, 19) || 'Z'
+    last_digit = f"substr(binary({text}), 19, 1) BETWEEN binary('0') AND binary('9')"
+    is_plain = " AND ".join([*separators, last_digit, byte_is(20, "", "Z"), byte_is(21, ""), f"{text} >= '0001'"])
+    zoned = f"""CASE WHEN {is_plain} THEN left({text}, 19) || 'Z'
         WHEN {trimmed} NOT RLIKE r'{ISO_TIME}' THEN NULL
         WHEN length({trimmed}) = 10 THEN {trimmed} || 'T00:00:00Z'
         WHEN endswith({trimmed}, 'Z') OR substr({trimmed}, -6, 1) IN ('+', '-') THEN {trimmed}

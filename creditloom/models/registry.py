@@ -17,7 +17,8 @@ from creditloom.sources.tables import table_path
 BEST_MODEL = "best_model"
 PRODUCTION, STAGING, ARCHIVED, UNSTAGED = STAGES = ("Production", "Staging", "Archived", "None")
 
-_INPUT = pa.struct([("feature", pa.string()), *((name, pa.float64()) for name in ("fill", "centre", "spread", "weight"))])
+_SCALING_NUMBERS = ("fill", "centre", "spread")
+_INPUT = pa.struct([("feature", pa.string()), *((name, pa.float64()) for name in (*_SCALING_NUMBERS, "weight"))])
 _SCHEMA = pa.schema(
     [
         ("version_id", pa.int64()),
@@ -74,19 +75,17 @@ class ModelRegistry:
 
 def _to_models(versions: DataFrame) -> list[RiskModel]:
     table = versions.toArrow()
-    models = []
-    for row, nodes in zip(table.drop_columns("nodes").to_pylist(), table["nodes"]):
-        models.append(
-            RiskModel(
-                family=row["family"],
-                scalings=[Scaling(each["feature"], each["fill"], each["centre"], each["spread"]) for each in row["inputs"]],
-                intercept=row["intercept"],
-                weights=[each["weight"] for each in row["inputs"]],
-                nodes=pa.Table.from_struct_array(nodes.values),
-                version_id=row["version_id"],
-            )
+    return [
+        RiskModel(
+            family=row["family"],
+            scalings=[Scaling(each["feature"], *map(each.get, _SCALING_NUMBERS)) for each in row["inputs"]],
+            intercept=row["intercept"],
+            weights=[each["weight"] for each in row["inputs"]],
+            nodes=pa.Table.from_struct_array(nodes.values),
+            version_id=row["version_id"],
         )
-    return models
+        for row, nodes in zip(table.drop_columns("nodes").to_pylist(), table["nodes"])
+    ]
 
 
 def _to_row(version_id: int, model: RiskModel, name: str, stage: str) -> pa.Table:

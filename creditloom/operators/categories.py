@@ -41,6 +41,7 @@ def natural_order(df: DataFrame, columns: Sequence[str]) -> Column:
 def category_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of every non-null category, and their ``share`` of the column's non-null rows."""
     counts = count_categories(df, columns).dropna()
+    # One row per requested column. A window would put each column's categories in a single task.
     column_totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("total"))
     return counts.join(F.broadcast(column_totals), "column_name").selectExpr(
         "column_name", "category", "row_count", "row_count / total AS share"

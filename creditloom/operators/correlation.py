@@ -36,6 +36,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "pea
         .selectExpr("pair", f"a = {seconds}[pair] AS diagonal", "values[a] AS x", f"values[{seconds}[pair]] AS y")
     )
     per_pair = methods[method](paired.dropna())
+    # There is at most one result per pair of columns; pairs without complete rows have none.
     entries = [
         (pair, columns[first], columns[second])
         for pair, (a, b) in enumerate(pairs)
@@ -98,9 +99,10 @@ def _kendall(paired: DataFrame) -> DataFrame:
         F.expr("sum(weight) FILTER (WHERE side = 'xy') AS pair_count"),
         *(F.expr(f"sum(square) FILTER (WHERE side = '{side}') AS tied_{side}") for side in ("x", "y", "xy")),
     )
-    discordant = _discordant_pairs(crossed, **measured)
+    partial_counts = _discordant_pairs(crossed, **measured)
+    per_column_pair = partial_counts.groupBy("pair").agg(F.sum("discordant").alias("discordant"))
     return (
-        ties.join(F.broadcast(discordant.groupBy("pair").agg(F.sum("discordant").alias("discordant"))), "pair")
+        ties.join(F.broadcast(per_column_pair), "pair")
         .selectExpr("*", "CAST(pair_count AS DECIMAL(18, 0)) * CAST(pair_count AS DECIMAL(18, 0)) AS every")
         .selectExpr(
             "pair",

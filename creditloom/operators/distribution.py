@@ -114,6 +114,7 @@ class Distribution:
         if self._by:
             fenced = lookup(self._counts, fences, self._groups, row_count="present_count")
         else:
+            # Without groups there is just one row of fences per column.
             fenced = self._counts.join(F.broadcast(fences), "column_name")
         return (
             fenced.groupBy(*self._groups)

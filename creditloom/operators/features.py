@@ -35,6 +35,7 @@ FEATURE_TABLE_TYPES = {
     **dict.fromkeys(AGGREGATE_FEATURES, "double"),
     "transaction_count": "bigint",
 }
+LABELLED_TABLE_TYPES = {**FEATURE_TABLE_TYPES, LABEL: "int"}
 
 
 def add_calendar_features(df: DataFrame, time: str = START_TIME, second_format: str | None = None) -> DataFrame:

@@ -117,5 +117,5 @@ def _newest_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """Each transaction's newest delivery in the batch, unless the stored row came from one at least as new."""
     newest_first = Window.partitionBy(TRANSACTION_ID).orderBy(F.desc(DELIVERY_ID))
     newest = deliveries.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-    applied = stored.where(F.isnotnull(DELIVERY_ID)).selectExpr(f"{TRANSACTION_ID} AS _id", f"{DELIVERY_ID} AS _applied")
+    applied = stored.selectExpr(f"{TRANSACTION_ID} AS _id", f"{DELIVERY_ID} AS _applied").where("_applied IS NOT NULL")
     return newest.join(applied, F.expr(f"{TRANSACTION_ID} = _id AND {DELIVERY_ID} <= _applied"), "left_anti")

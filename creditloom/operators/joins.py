@@ -22,8 +22,9 @@ _ROWS = "_rows"
 
 def bytes_per_row(table: DataFrame) -> Column:
     """About how much memory a row of a flat table takes in a broadcast."""
-    texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind in ("string", "binary"))
-    return F.expr(" + ".join([f"{8 * (len(table.columns) + 2)}L", *texts]))
+    texts = (quoted(name) for name, data_type in table.dtypes if data_type in ("string", "binary"))
+    fixed_part = f"{8 * (len(table.columns) + 2)}L"
+    return F.expr(" + ".join([fixed_part, *(f"coalesce(octet_length({text}), 0)" for text in texts)]))
 
 
 def lookup(
@@ -49,8 +50,10 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), "left").select(*map(quoted, [*rows.columns, *values]))
     if row_count is None:
         counted = (rows if count_in is None else count_in).groupBy(*map(quoted, keys)).agg(F.count("*").alias(_ROWS))
-        table, row_count = counted.join(table, list(keys), "left"), _ROWS
-    return _join_hot_keys_apart(rows, table, keys, values, row_count)
+        hot = _busiest(counted, keys, _ROWS).join(table, list(keys), "left")
+    else:
+        hot = _busiest(table, keys, row_count)
+    return _join_hot_keys_apart(rows, hot, table, keys, values)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -69,10 +72,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return -1 if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else MAX_BROADCAST_BYTES
 
 
+def _busiest(table: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame:
+    return table.orderBy(F.desc(quoted(row_count)), *map(quoted, keys)).limit(HOT_KEYS)
+
+
 def _join_hot_keys_apart(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], values: Sequence[str], row_count: str
+    rows: DataFrame, hot: DataFrame, table: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Serve the busiest keys by broadcast. Their rows, and those with a null key, cross the shuffle under a salt."""
+    """Serve the ``hot`` keys by broadcast. Their rows, and those with a null key, cross the shuffle under a salt."""
 
     def renamed(df: DataFrame, prefix: str) -> DataFrame:
         return df.selectExpr(
@@ -84,8 +91,6 @@ def _join_hot_keys_apart(
         return " AND ".join(f"{quoted(name)} = {prefix}_key{i}" for i, name in enumerate(sources))
 
     has_key = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys)
-    table = table.where(has_key)
-    hot = table.orderBy(F.desc(quoted(row_count)), *map(quoted, keys)).limit(HOT_KEYS)
     # Unlike a random salt, this one is the same when a task is retried. The partition id separates copies of a row.
     salt = f"pmod(hash(spark_partition_id(), {quoted(rows.columns[0])}), {_SALTS})"
     key_type = rows.schema[keys[-1]].dataType.simpleString()

@@ -47,7 +47,7 @@ def overview(df: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: str, rows: int = 5) -> DataFrame:
-    """The first rows by ``order_by``, with NaN shown as null. Each task offers its own first rows; nothing is sorted."""
+    """The first rows by ``order_by``, with NaN shown as null. Each task offers only its own first rows."""
     shown = (F.when(is_present(name, data_type), column(name)).alias(name) for name, data_type in df.dtypes)
     return df.orderBy(column(order_by)).limit(rows).select(*shown)
 

@@ -62,9 +62,8 @@ def fill_gaps(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
 def learn_scalings(df: DataFrame, columns: Sequence[str]) -> list[Scaling]:
     """Scalings by the mean and population deviation (1 if constant) of the present values. Gaps stay gaps."""
     require_columns(df, columns)
-    moments = df.selectExpr(
-        *(f"IF(min({x}) = max({x}), array(min({x}), 1), array(avg({x}), stddev_pop({x})))" for x in map(number_sql, columns))
-    ).first()
+    mean_and_scale = "IF(min({x}) = max({x}), array(min({x}), 1), array(avg({x}), stddev_pop({x})))"
+    moments = df.selectExpr(*(mean_and_scale.format(x=number_sql(name)) for name in columns)).first()
     return [Scaling(name, None, mean, scale or 1.0) for name, (mean, scale) in zip(columns, moments)]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,16 +90,20 @@ class WoeEncoder:
         """
         features = numeric_columns(df, exclude=[self.label]) if self._chosen is None else self._chosen
         require_columns(df, [*features, self.label])
-        non_event, event = classes or binary_class_sizes(df, self.label)
         if not features:
             raise ValueError("There is no feature to encode.")
+        non_event, event = classes or binary_class_sizes(df, self.label)
         labelled, is_event = df.where(column(self.label).isin(non_event, event)), column(self.label) == event
         numeric = [name for name in features if is_numeric(df, name)]
         others = [name for name in features if name not in numeric]
-        steps = (lambda: monotonic_bins(labelled, numeric, is_event), lambda: _count_classes(labelled, others, is_event))
+        steps = (
+            partial(monotonic_bins, labelled, numeric, is_event),
+            partial(_count_classes, labelled, others, is_event),
+        )
         bins, (counts, class_sizes) = concurrently(df.sparkSession, steps)
         if numeric:
-            class_sizes = sum(each.events for each in bins[numeric[0]]), sum(each.non_events for each in bins[numeric[0]])
+            all_rows = bins[numeric[0]]
+            class_sizes = sum(each.events for each in all_rows), sum(each.non_events for each in all_rows)
         if not all(class_sizes):
             raise ValueError(f"The target {self.label} must be binary: both {non_event} and {event} have to occur.")
         self._learned = _Evidence(*class_sizes, bins, *_weigh_categories(counts, others, *class_sizes))

@@ -7,7 +7,8 @@ from creditloom.plans.features_sql import CUSTOMER_AGGREGATES, FEATURE_TABLE, da
 _TABLES = f"WITH history AS {dated('payments')}, feed AS {dated('payment_feed')}"
 
 _VOCABULARY = f"""
-SELECT (row_number() OVER (ORDER BY list_position({list(ENCODED_CATEGORIES)}, column_name), category) - 1)::INT AS position,
+SELECT (row_number() OVER (ORDER BY list_position({list(ENCODED_CATEGORIES)}, column_name), category) - 1)::INT
+           AS position,
        column_name AS source_column, category,
        row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, category) = 1 AS is_mode
 FROM ({CATEGORY_COUNTS}) WHERE column_name IN {ENCODED_CATEGORIES}"""
@@ -28,7 +29,8 @@ MODE_FILLED_FEED = f"""
 WITH vocabulary AS ({_VOCABULARY})
 SELECT delivery_id, {_each("coalesce({c}, " + _MODE + ") AS {c}", ENCODED_CATEGORIES)} FROM payment_feed"""
 
-_Z_SCORE = "({c} - (SELECT avg({c}) FROM history)) / (SELECT coalesce(nullif(stddev_pop({c}), 0), 1) FROM history) AS z_{c}"
+_DEVIATION = "(SELECT coalesce(nullif(stddev_pop({c}), 0), 1) FROM history)"
+_Z_SCORE = "({c} - (SELECT avg({c}) FROM history)) / " + _DEVIATION + " AS z_{c}"
 
 STANDARDISED_FEED = f"{_TABLES} SELECT delivery_id, {_each(_Z_SCORE, AMOUNT_COLUMNS)} FROM feed"
 
@@ -36,11 +38,13 @@ _POSITION = "(SELECT position FROM vocabulary WHERE source_column = '{c}' AND ca
 
 ONE_HOT_FEED = f"""
 WITH vocabulary AS ({_VOCABULARY})
-SELECT delivery_id, [p FOR p IN slots IF p IS NOT NULL] AS hot_positions, (SELECT count(*) FROM vocabulary)::INT AS width
+SELECT delivery_id, [p FOR p IN slots IF p IS NOT NULL] AS hot_positions,
+       (SELECT count(*) FROM vocabulary)::INT AS width
 FROM (SELECT delivery_id, [{_each(_POSITION, ENCODED_CATEGORIES)}] AS slots FROM payment_feed)"""
 
 PREPROCESSOR_STATE = f"""
-WITH filled AS (SELECT column_name, median(x) OVER (PARTITION BY column_name) AS fill_value, coalesce(x, fill_value) AS y
+WITH filled AS (SELECT column_name, median(x) OVER (PARTITION BY column_name) AS fill_value,
+                       coalesce(x, fill_value) AS y
                 FROM {stacked(never_empty(f"({FEATURE_TABLE})"), ENGINEERED_FEATURES)})
 SELECT (list_position({list(ENGINEERED_FEATURES)}, column_name) - 1)::INT AS position, column_name AS feature_name,
        column_name AS source_column, NULL::VARCHAR AS category, NULL::BOOLEAN AS is_mode, fill_value, avg(y) AS mean,

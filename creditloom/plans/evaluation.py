@@ -54,5 +54,6 @@ def backtest_registered_models(spark: SparkSession, data_dir: str, registry: str
     scored = score_with_each(labelled, {model.version_id: model for model in models})
     per_model = ScoreRanking(scored, "score", "label", by=["model"]).metrics().withColumnRenamed("model", "version_id")
     versions = local_table(spark, [(m.version_id, m.family) for m in models], "version_id bigint, family string")
+    # One row per loaded model. The join keeps those that had no row to score.
     report = versions.join(F.broadcast(per_model), "version_id", "left")
     return report.select("version_id", "family", "row_count", *METRICS).fillna(0, ["row_count", *THRESHOLD_METRICS])

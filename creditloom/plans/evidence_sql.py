@@ -28,10 +28,11 @@ candidates AS (SELECT feature, k, edges, 1 + len([e FOR e IN edges[2:k] IF e < x
 rates AS (SELECT feature, k, edges, list(events / (events + non_events) ORDER BY bin_no) AS r
           FROM candidates GROUP BY feature, k, edges),
 chosen AS (SELECT feature, max(k) AS k FROM rates
-           WHERE k = 2 OR (list_unique(edges) = k + 1 AND list_unique(r) = k AND r IN (list_sort(r), list_reverse_sort(r)))
+           WHERE k = 2 OR (list_unique(edges) = k + 1 AND list_unique(r) = k
+                           AND r IN (list_sort(r), list_reverse_sort(r)))
            GROUP BY feature)
-SELECT feature, bin_no::INT AS bin_no, CASE WHEN bin_no < k THEN edges[bin_no + 1] END AS upper_edge, events, non_events,
-       false AS single, CASE WHEN bin_no > 1 THEN edges[bin_no] END AS lower_edge
+SELECT feature, bin_no::INT AS bin_no, CASE WHEN bin_no < k THEN edges[bin_no + 1] END AS upper_edge,
+       events, non_events, false AS single, CASE WHEN bin_no > 1 THEN edges[bin_no] END AS lower_edge
 FROM candidates SEMI JOIN chosen USING (feature, k)
 UNION ALL
 SELECT feature, (rank() OVER (PARTITION BY feature ORDER BY x))::INT, x, {_CLASS_COUNTS}, true, NULL
@@ -74,5 +75,6 @@ INFORMATION_VALUES = f"""{_LEARNED}
 SELECT feature, kind, count(*) AS bins, sum(iv_term) AS information_value,
        (row_number() OVER (ORDER BY round(information_value, 9) DESC, feature))::INT AS place,
        information_value >= 0.02 AS selected
-FROM (SELECT feature, 'numeric' AS kind, iv_term FROM bins UNION ALL SELECT feature, 'category', iv_term FROM categories)
+FROM (SELECT feature, 'numeric' AS kind, iv_term FROM bins
+      UNION ALL SELECT feature, 'category', iv_term FROM categories)
 GROUP BY feature, kind"""

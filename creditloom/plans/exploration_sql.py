@@ -26,7 +26,7 @@ def stacked(table: str, columns: Sequence[str], data_type: str = "DOUBLE") -> st
 
 def never_empty(table: str) -> str:
     """The table, or one row of nulls if it has none, so that a report on it still has its rows."""
-    return f"(SELECT t.* FROM {table} t RIGHT JOIN (VALUES (1)) ON true)"
+    return f"(WITH t AS (FROM {table}) FROM t UNION ALL BY NAME SELECT NULL AS filler WHERE NOT EXISTS (FROM t))"
 
 
 def _summary(table: str, columns: Sequence[str]) -> str:
@@ -38,8 +38,8 @@ GROUP BY column_name"""
 
 def _fenced_amounts(by: str) -> str:
     return f"""(
-SELECT *, quantile_cont(x, 0.25) OVER w AS q1, quantile_cont(x, 0.5) OVER w AS median, quantile_cont(x, 0.75) OVER w AS q3,
-       q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
+SELECT *, quantile_cont(x, 0.25) OVER w AS q1, quantile_cont(x, 0.5) OVER w AS median,
+       quantile_cont(x, 0.75) OVER w AS q3, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
 FROM {stacked(never_empty(_PAYMENTS), AMOUNT_COLUMNS)} WINDOW w AS (PARTITION BY {by}))"""
 
 
@@ -53,7 +53,8 @@ FROM {_fenced_amounts(by)} GROUP BY {by}, lower_bound, upper_bound"""
 
 def _diversity(table: str, by: str) -> str:
     return f"""
-WITH counts AS (SELECT {by}, nullif(count(x), 0) AS n FROM {stacked(table, EXPLORED_CATEGORIES, "VARCHAR")} GROUP BY {by}, x)
+WITH counts AS (SELECT {by}, nullif(count(x), 0) AS n
+                FROM {stacked(table, EXPLORED_CATEGORIES, "VARCHAR")} GROUP BY {by}, x)
 SELECT {by}, count(p) AS num_categories, max(p) AS top_category_pct, abs(sum(p * ln(p))) AS entropy
 FROM (SELECT *, n / sum(n) OVER (PARTITION BY {by}) AS p FROM counts) GROUP BY {by}"""
 
@@ -74,7 +75,8 @@ def _correlations(table: str, columns: Sequence[str], per_pair: str) -> str:
         f"{{column_a: '{a}', column_b: '{b}', a: {a}::DOUBLE, b: {b}::DOUBLE}}" for a in columns for b in columns
     )
     return f"""
-WITH paired AS (FROM (SELECT unnest([{structs}], recursive := true) FROM {table}) WHERE a IS NOT NULL AND b IS NOT NULL),
+WITH paired AS (FROM (SELECT unnest([{structs}], recursive := true) FROM {table})
+                WHERE a IS NOT NULL AND b IS NOT NULL),
 names AS (SELECT column_a, unnest({list(columns)}) AS column_b FROM (SELECT unnest({list(columns)}) AS column_a))
 SELECT column_a, column_b, coalesce(n, 0)::BIGINT AS pair_count, CASE WHEN isfinite(r) THEN r END AS correlation
 FROM names LEFT JOIN ({per_pair}) USING (column_a, column_b)"""
@@ -105,7 +107,8 @@ MONTHLY_CATEGORY_DIVERSITY = _diversity(
 )
 
 CATEGORY_COUNTS = f"""
-SELECT column_name, x AS category, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+SELECT column_name, x AS category, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
 FROM {stacked("payments", CATEGORY_COLUMNS, "VARCHAR")} WHERE x IS NOT NULL GROUP BY column_name, x"""
 
 TOP_CATEGORIES = f"""
@@ -136,7 +139,8 @@ AMOUNT_DENSITIES = f"""
 WITH series AS ({_SERIES}),
 ranges AS (SELECT column_name, transform, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h
            FROM series GROUP BY column_name, transform HAVING lo < hi),
-grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM ranges)),
+grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x
+         FROM (SELECT *, unnest(range(200))::INT AS point_no FROM ranges)),
 curves AS (SELECT column_name, transform, point_no, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS d
            FROM grid JOIN series USING (column_name, transform) GROUP BY ALL)
 SELECT * EXCLUDE (d), CASE WHEN d < 1e-30 THEN 0 ELSE d END AS density FROM curves"""
@@ -173,7 +177,8 @@ FROM cells s JOIN cells t USING (column_a, column_b) GROUP BY column_a, column_b
 
 
 def _as_metrics(report: str, metrics: str) -> str:
-    return f"SELECT name, column_name, x FROM {stacked(f'(SELECT * RENAME (column_name AS name) FROM ({report}))', metrics.split())}"
+    renamed = f"(SELECT * RENAME (column_name AS name) FROM ({report}))"
+    return f"SELECT name, column_name, x FROM {stacked(renamed, metrics.split())}"
 
 
 _AMOUNT_SUMMARY = f"SELECT *, min_value AS min, max_value AS max FROM ({_summary(_PAYMENTS, AMOUNT_COLUMNS)})"

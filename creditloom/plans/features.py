@@ -70,7 +70,7 @@ def stratified_split(
 ) -> DataFrame:
     """The labelled payments split into train and test with class shares kept, and the train rows dealt into folds."""
     labelled = _labelled_ids(spark, data_dir).drop(CUSTOMER_ID)
-    return splitting.stratified_split(labelled, test_fraction=test_fraction, folds=folds, seed=seed).drop("position")
+    return splitting.stratified_split(labelled, test_fraction=test_fraction, folds=folds, seed=seed).drop("draw")
 
 
 def customer_split(

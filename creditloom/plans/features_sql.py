@@ -33,7 +33,8 @@ def _features_of(payments: str) -> str:
     return f"SELECT * FROM {dated(payments)} LEFT JOIN ({aggregates_of(payments)}) USING (customer_id)"
 
 
-CALENDAR_PARTS = f"SELECT transaction_id, transaction_start_time, {', '.join(CALENDAR_FEATURES)} FROM {dated('payments')}"
+CALENDAR_PARTS = f"""
+SELECT transaction_id, transaction_start_time, {", ".join(CALENDAR_FEATURES)} FROM {dated("payments")}"""
 
 CUSTOMER_AGGREGATES = aggregates_of("payments")
 

@@ -6,12 +6,12 @@ from creditloom.sources.requests import REQUEST_FIELDS
 
 _MARKERS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ISO_TIME = rf"\d{{4}}-\d\d-\d\d([T ]{_CLOCK}(\.\d{{1,6}})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?"
 _TIME_TEXT = f"trim({START_TIME}, ' ')"
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 START_INSTANT = rf"""
-CASE WHEN regexp_full_match({_TIME_TEXT}, '\d{{4}}-\d\d-\d\d([T ]{_CLOCK}(\.\d{{1,6}})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?')
-          AND NOT starts_with({_TIME_TEXT}, '0000')
+CASE WHEN regexp_full_match({_TIME_TEXT}, '{_ISO_TIME}') AND NOT starts_with({_TIME_TEXT}, '0000')
      THEN try_cast(regexp_replace({_TIME_TEXT}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
           - to_minutes(coalesce(60 * try_cast(regexp_extract({_TIME_TEXT}, '([+-]\d\d):\d\d$', 1) AS INT)
                                 + try_cast(regexp_replace({_TIME_TEXT}, '.*([+-])\d\d:(\d\d)$', '\1\2') AS INT), 0))
@@ -77,7 +77,7 @@ FROM parsed"""
 _JSON_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 _FIELD_TEXTS = ", ".join(f"texts[list_position(names, '{field.name}')] AS {field.name}" for field in REQUEST_FIELDS)
 _FIELD_VALUES = ", ".join(
-    f"CASE WHEN {_decimal(field.name, _JSON_NUMBER)} % 1 = 0 THEN try_cast({field.name} AS BIGINT) END AS {field.column}"
+    f"if({_decimal(field.name, _JSON_NUMBER)} % 1 = 0, try_cast({field.name} AS BIGINT), NULL) AS {field.column}"
     if field.integer
     else f"{_decimal(field.name, _JSON_NUMBER)} AS {field.column}"
     for field in REQUEST_FIELDS
@@ -88,13 +88,12 @@ _FIELD_FAILURES = ", ".join(
 )
 
 CHECKED_REQUESTS = f"""
-WITH objects AS (SELECT request_id, CASE WHEN json_valid(body) AND starts_with(ltrim(body, E' \\t\\r\\n'), '{{') THEN body END AS o
+WITH objects AS (SELECT request_id, if(json_valid(body) AND regexp_matches(body, '^\\s*[{{]'), body, NULL) AS o
                  FROM score_requests),
 members AS (SELECT *, list_reverse(json_keys(o)) AS names, list_reverse(json_extract_string(o, '$.*')) AS texts
             FROM objects),
 typed AS (SELECT *, {_FIELD_VALUES} FROM (SELECT request_id, o, {_FIELD_TEXTS} FROM members)),
-judged AS (SELECT *, CASE WHEN o IS NULL THEN 'body' ELSE nullif(concat_ws(',', {_FIELD_FAILURES}), '') END AS failed_fields
-           FROM typed)
+judged AS (SELECT *, if(o IS NULL, 'body', nullif(concat_ws(',', {_FIELD_FAILURES}), '')) AS failed_fields FROM typed)
 SELECT request_id, failed_fields IS NULL AS is_valid, failed_fields,
        {", ".join(f"CASE WHEN is_valid THEN {field.column} END AS {field.column}" for field in REQUEST_FIELDS)}
 FROM judged"""

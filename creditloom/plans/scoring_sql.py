@@ -46,7 +46,8 @@ JOIN (SELECT version_id, family, intercept FROM ({models})) USING (version_id)""
 
 
 VERSIONED_REQUEST_SCORES = f"""
-SELECT request_id, make_timestamp(epoch_us(received_at)) AS received_at, customer_id, version_id, risk_probability, risk_label
+SELECT request_id, make_timestamp(epoch_us(received_at)) AS received_at, customer_id, version_id,
+       risk_probability, risk_label
 FROM ({scores_of(VALID_REQUESTS, "request_id", newest_model())})
 JOIN ({VALID_REQUESTS}) USING (request_id) JOIN score_requests USING (request_id)"""
 

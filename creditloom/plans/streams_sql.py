@@ -17,13 +17,14 @@ RFM_WITH_FEED = f"SELECT * EXCLUDE (snapshot) FROM ({rfm_of(HISTORY_AND_FEED)})"
 
 DAILY_FEED_PROFILE = f"""
 WITH fences AS MATERIALIZED (FROM ({AMOUNT_OUTLIERS}) WHERE column_name = 'amount'),
-deliveries AS (SELECT transaction_start_time::DATE AS paid_on, make_timestamp(epoch_us(received_at))::DATE AS received_on,
-                      amount, amount NOT BETWEEN (SELECT lower_bound FROM fences) AND (SELECT upper_bound FROM fences) AS outlier
-               FROM {dated("payment_feed")})
+deliveries AS (
+    SELECT transaction_start_time::DATE AS paid_on, make_timestamp(epoch_us(received_at))::DATE AS received_on, amount,
+           amount NOT BETWEEN (SELECT lower_bound FROM fences) AND (SELECT upper_bound FROM fences) AS outlier
+    FROM {dated("payment_feed")})
 SELECT coalesce(paid_on, received_on) AS payment_date, count(*) AS row_count,
        count(*) FILTER (paid_on IS NULL) AS unreadable_times, count(*) FILTER (received_on > paid_on) AS late_rows,
-       count(*) FILTER (amount IS NULL) AS missing_amounts, avg(amount) AS mean_amount, stddev_samp(amount) AS std_amount,
-       count(*) FILTER (outlier) AS outlier_count
+       count(*) FILTER (amount IS NULL) AS missing_amounts, avg(amount) AS mean_amount,
+       stddev_samp(amount) AS std_amount, count(*) FILTER (outlier) AS outlier_count
 FROM deliveries GROUP BY payment_date"""
 
 DELIVERY_SCORES = f"""

@@ -7,8 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import parse_decimal
-
 
 class RequestField(NamedTuple):
     """A field of the request body and the column it fills."""
@@ -72,28 +70,34 @@ def _with_field_texts(requests: DataFrame) -> DataFrame:
     ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the middle of a
     three-element array, between two seals that it cannot imitate because they hold its own hash.
     """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    seal_object = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal_object, F.lit(","), "body", F.lit(","), seal_object, F.lit("]}"))
     fields = ", ".join(f"{field.name}: string" for field in REQUEST_FIELDS)
     parsed = F.from_json(sealed, f"items array<struct<seal: string, {fields}>>, broken string", _STRICT_JSON)
-    is_object = (
-        F.expr("parsed.broken IS NULL AND size(parsed.items) = 3 AND get(parsed.items, 1) IS NOT NULL")
-        & (F.expr("get(parsed.items, 0).seal") == seal)
-        & (F.expr("get(parsed.items, 2).seal") == seal)
+    is_object = F.expr(
+        """parsed.broken IS NULL AND size(parsed.items) = 3 AND get(parsed.items, 1) IS NOT NULL
+           AND get(parsed.items, 0).seal = seal AND get(parsed.items, 2).seal = seal"""
     )
     texts = {field.name: F.expr(f"get(parsed.items, 1).{field.name}") for field in REQUEST_FIELDS}
-    return requests.withColumn("parsed", parsed).withColumns({"is_object": is_object, **texts}).drop("parsed")
+    return (
+        requests.withColumn("seal", F.xxhash64("body").cast("string"))
+        .withColumn("parsed", parsed)
+        .withColumns({"is_object": is_object, **texts})
+    )
 
 
 def _typed(field: RequestField) -> Column:
-    value = parse_decimal(field.name, _JSON_NUMBER)
+    """The field's text as a number, or null if it is not a finite JSON number of the declared kind."""
+    text = field.name
+    value = f"IF({text} RLIKE r'{_JSON_NUMBER}', double({text}), NULL)"
     if not field.integer:
-        return value
+        return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
     # Plain digits do not pass through a double, which would lose the low bits of a large id.
-    text = F.col(field.name)
-    digits = F.substring_index(text, ".", 1).try_cast("bigint")
-    is_whole = (value == F.rint(value)) & (F.abs(value) < 2.0**63)
-    return F.when(text.rlike(_JSON_INTEGER), digits).when(is_whole, value.try_cast("bigint"))
+    return F.expr(
+        f"""CASE WHEN {text} = string(try_cast({text} AS BIGINT)) THEN bigint({text})
+            WHEN {text} RLIKE r'{_JSON_INTEGER}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+            WHEN {value} % 1 = 0 AND abs({value}) < power(2, 63) THEN bigint({value}) END"""
+    )
 
 
 def _fails(field: RequestField) -> Column:

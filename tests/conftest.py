@@ -112,5 +112,6 @@ def six_payments(table):
 def small_ensembles(monkeypatch):
     """A tenth of the trees, for tests of how jobs fit together. Full-size ensembles have tests of their own."""
     for name in (RANDOM_FOREST, BOOSTED_TREES):
-        default, *grid = (each._replace(trees=each.trees // 10) for each in (FAMILIES[name].default, *FAMILIES[name].grid))
-        monkeypatch.setitem(FAMILIES, name, replace(FAMILIES[name], default=default, grid=tuple(grid)))
+        family = FAMILIES[name]
+        default, *grid = (setting._replace(trees=setting.trees // 10) for setting in (family.default, *family.grid))
+        monkeypatch.setitem(FAMILIES, name, replace(family, default=default, grid=tuple(grid)))

@@ -15,7 +15,7 @@ NAN = float("nan")
 HOT_CUSTOMER = 7
 
 ODD_TEXTS = (
-    *(None, "", "NA", "web", "WEB", "web ", " web", "café", "café", "～", "\U0001f4b3"),
+    *(None, "", "NA", "web", "WEB", "web ", " web", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f4b3"),
     *("a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#hash", "a.b`c", "note " * 800),
 )
 ODD_TIMES = (
@@ -31,14 +31,21 @@ ODD_LINES = (
 ODD_BODIES = (None, "", "null", "[]", "{}", '{"CustomerId": 1', "{'CustomerId': 1}", '{"CustomerId": 1} trailing')
 ODD_VALUES = (None, "", "unknown", "NaN", "12", "12.0", " 12", "1,200", 12.0, 1.5, True, [3], {"a": 1}, 2**63, -3)
 
-_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 _START = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def write_table(folder, name, rows):
     """Write rows, given as tuples, as one of the platform's tables."""
-    schema = pa.schema((field, _TYPES.get(kind, pa.timestamp("us", "UTC"))) for field, kind in TABLE_TYPES[name].items())
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), f"{folder}/{name}.parquet")
+    schema = pa.schema((field, _ARROW_TYPES[kind]) for field, kind in TABLE_TYPES[name].items())
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
 
 
 def write_odd_tables(folder):
@@ -128,7 +135,7 @@ def _requests(draw):
             fields[draw.choice([*fields, "TransactionYear"])] = draw.choice(ODD_VALUES)
         bodies.append(json.dumps(dict(draw.sample(list(fields.items()), len(fields))), indent=draw.choice([None, 1])))
     bodies += [bodies[-2], bodies[-2][:-1] + ', "TransactionCount": 5}', bodies[-2][:-1] + ', "CustomerId": null}']
-    return [(number, _START + timedelta(minutes=draw.randrange(-100, 2000)), body) for number, body in enumerate(bodies)]
+    return [(no, _START + timedelta(minutes=draw.randrange(-100, 2000)), body) for no, body in enumerate(bodies)]
 
 
 def _past_scores(draw):
@@ -142,7 +149,7 @@ def _past_scores(draw):
     rows += [("one class", 0.7, 1), ("unusable", None, 1), ("unusable", 0.3, 2)]
     rows += [(name, score, outcome) for name in ("tied z", "tied a") for score, outcome in ((0.9, 1), (0.1, 0))]
     moments = [_START - timedelta(minutes=1), _START, _START - timedelta(days=45)]
-    return [(number, name, 1, draw.choice(moments), score, outcome) for number, (name, score, outcome) in enumerate(rows)]
+    return [(no, name, 1, draw.choice(moments), score, outcome) for no, (name, score, outcome) in enumerate(rows)]
 
 
 def _tree(draw, tree_no, node_no=0, depth=0):

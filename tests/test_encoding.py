@@ -44,7 +44,9 @@ def test_matrix_and_wide_table_agree(six_payments, tmp_path):
     np.testing.assert_array_equal(vectors, frame.iloc[:, 1:])
 
 
-@pytest.mark.parametrize(("numeric", "categorical"), [(["x", "no_x"], ["text", "no_text"]), (["x"], []), ([], ["text"])])
+@pytest.mark.parametrize(
+    ("numeric", "categorical"), [(["x", "no_x"], ["text", "no_text"]), (["x"], []), ([], ["text"])]
+)
 def test_a_reloaded_preprocessor_encodes_the_same(spark, table, tmp_path, numeric, categorical):
     df = table("x int, no_x int, text string, no_text string", [(1, None, "a", None), (None, None, None, None)])
     fitted = Preprocessor.fit(df, numeric, categorical)

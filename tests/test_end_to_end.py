@@ -41,7 +41,8 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, sample_dir,
 def test_command_line_passes_options_to_the_job(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["top_categories", odd_dir, "--places", "2", "--result", str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), f"FROM ({exploration_sql.TOP_CATEGORIES}) WHERE place <= 2", odd_dir)
+    top_two = f"FROM ({exploration_sql.TOP_CATEGORIES}) WHERE place <= 2"
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), top_two, odd_dir)
 
 
 def test_command_line_lists_and_describes_every_job(capsys):

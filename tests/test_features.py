@@ -46,7 +46,7 @@ def test_customer_aggregates(six_payments):
 
 def test_feature_table_takes_text_ids(six_payments, either_size):
     named = six_payments.withColumn("customer_id", F.concat(F.lit("customer "), "customer_id"))
-    assert_same_rows(build_feature_table(named).drop("customer_id"), build_feature_table(six_payments).drop("customer_id"))
+    assert_same_rows(*(build_feature_table(payments).drop("customer_id") for payments in (named, six_payments)))
 
 
 def test_features_are_the_numeric_columns_less_ids_and_label(six_payments):
@@ -75,7 +75,8 @@ def test_test_rows_are_shared_out_in_proportion(sizes):
 def test_split_is_exact_stratified_and_random(spark, sample_dir, either_size):
     rows = features.stratified_split(spark, sample_dir).toPandas()
     matrix = run_sql(features_sql.TRAINING_MATRIX, sample_dir).to_pandas()
-    assert Counter(zip(rows.transaction_id, rows.is_high_risk)) == Counter(zip(matrix.transaction_id, matrix.is_high_risk))
+    identity = ["transaction_id", "is_high_risk"]
+    assert rows.value_counts(identity).to_dict() == matrix.value_counts(identity).to_dict()
     held_out = rows.side == "test"
     assert held_out.sum() == math.ceil(len(rows) / 5) and (held_out == rows.fold.isna()).all()
     for _, of_label in rows.groupby("is_high_risk"):
@@ -90,7 +91,7 @@ def test_split_depends_on_the_seed_but_not_on_storage(spark, as_if_large):
     df = spark.range(999).selectExpr("id DIV 3 AS transaction_id", "int(id < 300) AS is_high_risk")
     split = stratified_split(df.coalesce(1))
     assert_same_rows(stratified_split(df.orderBy(F.rand(1)).repartition(7)), split)
-    assert stratified_split(df, seed=1).exceptAll(split).count() > 900
+    assert stratified_split(df, seed=1).drop("draw").exceptAll(split.drop("draw")).count() > 600
 
 
 def test_customer_split_keeps_each_customer_on_one_side(spark, odd_dir):

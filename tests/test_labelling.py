@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from creditloom.operators import kmeans
-from creditloom.operators.features import FEATURE_TABLE_TYPES
+from creditloom.operators.features import LABELLED_TABLE_TYPES
 from creditloom.operators.labelling import STANDARD_COLUMNS, flag_least_engaged, label_customers
 from creditloom.operators.rfm import RFM_COLUMNS, compute_rfm
 from creditloom.plans import features, features_sql, labelling, labelling_sql
@@ -47,7 +47,8 @@ def test_the_least_engaged_customer_is_high_risk(six_payments):
 
 
 def test_equally_engaged_clusters_flag_the_lowest_number(table):
-    clustered = table("cluster int, recency int, frequency int, monetary int", [(2, 9, 1, 3), (1, 1, 3, 1), (0, 1, 9, 9)])
+    rows = [(2, 9, 1, 3), (1, 1, 3, 1), (0, 1, 9, 9)]
+    clustered = table("cluster int, recency int, frequency int, monetary int", rows)
     assert flag_least_engaged(clustered).high_risk_cluster == 1
 
 
@@ -67,7 +68,9 @@ def test_labels_do_not_depend_on_partitioning(spark, sample_dir, as_if_large):
     assert_same_rows(label_customers(payments.repartition(7)).customers, label_customers(payments).customers)
 
 
-@pytest.mark.parametrize(("values", "sizes"), [([0, 1e-4, 1e-4, 9], [1, 1, 2]), ([0.1] * 7, [0, 0, 7]), ([], [0, 0, 0])])
+@pytest.mark.parametrize(
+    ("values", "sizes"), [([0, 1e-4, 1e-4, 9], [1, 1, 2]), ([0.1] * 7, [0, 0, 7]), ([], [0, 0, 0])]
+)
 def test_no_cluster_stays_empty_if_the_points_allow(table, values, sizes):
     [run] = kmeans.cluster_seeded(table("x double", [(value,) for value in values]), ["x"], [3], seed=1)
     assert sorted(run.sizes) == sizes
@@ -126,7 +129,7 @@ def test_proxy_target_labels_every_payment(spark, odd_dir, tmp_path, features_sa
     assert ((customers.cluster == flagged) == (customers.is_high_risk == 1)).all()
 
     assert json.loads((tmp_path / "report.json").read_text())["high_risk_cluster"] == flagged
-    written = load_saved_csv(spark, tmp_path / "labelled", to_ddl({**FEATURE_TABLE_TYPES, "is_high_risk": "int"}))
+    written = load_saved_csv(spark, tmp_path / "labelled", to_ddl(LABELLED_TABLE_TYPES))
     assert_matches_sql(written.drop("is_high_risk"), features_sql.FEATURE_TABLE, odd_dir)
     assert_same_rows(*(df.select("transaction_id", "is_high_risk") for df in (written, result)))
 

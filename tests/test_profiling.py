@@ -43,7 +43,8 @@ def test_overview_of_a_complete_table(sample):
 
 def test_summary_uses_sample_adjusted_moments(sample, either_size):
     summary = by_column(Distribution.of(sample, ["Amount", "Value"]).summary())
-    assert summary["Amount"][1:] == pytest.approx((5, 5, 2200, 4361.765698, 100, 200, 300, 400, 10_000, 2.232396, 4.986866))
+    assert summary["Amount"][1:-2] == pytest.approx((5, 5, 2200, 4361.765698, 100, 200, 300, 400, 10_000))
+    assert (summary["Amount"].skew, summary["Amount"].kurtosis) == pytest.approx((2.232396, 4.986866))
     assert (summary["Value"].skew, summary["Value"].kurtosis) == pytest.approx((2.220640, 4.944867))
 
 
@@ -127,8 +128,8 @@ def test_densities_are_exact_far_into_the_tails(table):
 
 
 def test_estimated_densities_are_within_a_percent_of_the_peak(spark, sample_dir):
-    exact, estimated = (job(spark, sample_dir) for job in (exploration.amount_density, exploration.approx_amount_density))
-    both = exact.toPandas().merge(estimated.toPandas())
+    exact = exploration.amount_density(spark, sample_dir).toPandas()
+    both = exact.merge(exploration.approx_amount_density(spark, sample_dir).toPandas())
     assert len(both) == 800
     for _, curve in both.groupby(["column_name", "transform"]):
         assert (curve.density - curve.density_estimate).abs().max() <= 0.01 * curve.density.max()

@@ -23,7 +23,7 @@ def largest_task_share(df):
 @pytest.mark.parametrize("groups", [[], ["g"]])
 def test_ordered_rows_equal_a_window_over_the_whole_group(table, either_size, groups):
     draw = random.Random(1)
-    rows = [(draw.choice([None, None, "hot", "hot", "hot", f"rare{key}"]), key, draw.randrange(9)) for key in range(300)]
+    rows = [(draw.choice([None, "hot", "hot", f"rare{key}"]), key, draw.randrange(9)) for key in range(300)]
     df = table("g string, key int, w bigint", rows)
     ordered = OrderedRows(df, groups, ["key"])
     found = ordered.with_running_totals(ordered.with_neighbours(ordered.rows, "key"), "w")
@@ -48,7 +48,8 @@ def test_one_group_is_ordered_by_many_tasks(spark, as_if_large):
 def test_lookup_equals_a_left_join(spark, either_size, key_type, row_count):
     key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id END"
     rows = spark.range(3_000).selectExpr("id", f"CAST({key} AS {key_type}) AS `the key`")
-    known = spark.range(1, 40_000, 2).selectExpr(f"CAST(id AS {key_type}) AS `the key`", "-id AS n", "nullif(id, 1) AS v")
+    odd_ids = spark.range(1, 40_000, 2)
+    known = odd_ids.selectExpr(f"CAST(id AS {key_type}) AS `the key`", "-id AS n", "nullif(id, 1) AS v")
     expected = rows.join(known, "the key", "left").select("id", "the key", "n", "v")
     assert_same_rows(lookup(rows, known, ["the key"], row_count), expected)
 

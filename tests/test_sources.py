@@ -101,7 +101,8 @@ def test_ingestion_accounts_for_every_line_and_explains_rejections(spark, tmp_pa
         HEADER: "repeated header",
     }
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a b+c.csv").write_text("\r\n".join([HEADER, "1,2,2.5", "", *rejected, "1,2,2.5", ""]), newline="")
+    lines = [HEADER, "1,2,2.5", "", *rejected, "1,2,2.5"]
+    (tmp_path / "in" / "a b+c.csv").write_text("".join(f"{line}\r\n" for line in lines), newline="")
     for _ in range(2):
         checked = ingest_exports(spark, tmp_path / "in", str(tmp_path / "out"))
     assert accepted_payments(checked).collect() == [(1, 2, 2.5, *[None] * 8)] * 2
@@ -110,7 +111,8 @@ def test_ingestion_accounts_for_every_line_and_explains_rejections(spark, tmp_pa
 
 
 def test_header_names_become_payment_names(table):
-    assert with_payment_names(table("CustomerId string, Value int, x int", [])).columns == ["customer_id", "txn_value", "x"]
+    renamed = with_payment_names(table("CustomerId string, Value int, x int", []))
+    assert renamed.columns == ["customer_id", "txn_value", "x"]
 
 
 def check_body(body):

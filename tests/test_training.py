@@ -73,7 +73,8 @@ def test_forests_cut_from_one_fit_score_like_mllibs_own(examples):
 def test_logistic_weights_equal_newtons_solution(planted, examples, c):
     [model] = FAMILIES["logistic_regression"].fit(examples, [Setting(c=c)], 42)
     rows = planted.toPandas()
-    weights, intercept = newton_logistic(np.column_stack([(rows.a.fillna(0.5) - 0.4) / 2, rows.b]), rows.is_high_risk, c)
+    scaled = np.column_stack([(rows.a.fillna(0.5) - 0.4) / 2, rows.b])
+    weights, intercept = newton_logistic(scaled, rows.is_high_risk, c)
     assert (*model.weights, model.intercept) == pytest.approx((*weights, intercept), rel=1e-3)
 
 
@@ -150,7 +151,9 @@ def test_full_size_ensembles_hold_up_against_logistic_regression(spark, sample_d
 
 
 @pytest.mark.parametrize(
-    "job", [training.tune_logistic, training.tune_random_forest, training.tune_boosted_trees], ids=lambda job: job.__name__
+    "job",
+    [training.tune_logistic, training.tune_random_forest, training.tune_boosted_trees],
+    ids=["logistic", "forest", "boosted"],
 )
 def test_tuning_reports_every_fold_and_saves_the_winner(spark, odd_dir, tmp_path, small_ensembles, job):
     trials = job(spark, odd_dir, tmp_path).toPandas()
@@ -165,11 +168,12 @@ def test_tuning_reports_every_fold_and_saves_the_winner(spark, odd_dir, tmp_path
     assert ModelRegistry(spark, tmp_path).load(stage="Staging").version_id == run.version_id
 
 
-def test_selection_records_each_family_and_hands_the_best_to_scoring(spark, sample_dir, matrix, tmp_path, small_ensembles):
+def test_selection_hands_the_best_family_to_scoring(spark, sample_dir, matrix, tmp_path, small_ensembles):
     features.attach_labels(spark, sample_dir, tmp_path)
     board = training.train_and_select_model(spark, sample_dir, tmp_path, str(tmp_path / "labelled")).toPandas()
     assert list(board.family) == list(FAMILIES) and (board.cv_auc > 0.65).all()
-    assert set(board.test_rows) == {math.ceil(len(matrix) / 5)} and set(board.train_rows + board.test_rows) == {len(matrix)}
+    assert set(board.test_rows) == {math.ceil(len(matrix) / 5)}
+    assert set(board.train_rows + board.test_rows) == {len(matrix)}
     assert list(board.index[board.is_best]) == list(board.index[board.test_roc_auc > 0.65]) == [board.roc_auc.idxmax()]
     np.testing.assert_allclose(board.f1, (2 / (1 / board.precision + 1 / board.recall)))
     assert [model.family for model in ModelRegistry(spark, tmp_path).load_all()] == list(FAMILIES)
