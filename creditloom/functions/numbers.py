@@ -48,8 +48,8 @@ def parse_integer(name: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{INTEGER_TEXT}', try_cast({text} AS BIGINT), NULL)")
 
 
-def parse_decimal(name: str, pattern: str = DECIMAL_TEXT) -> Column:
-    """Text that matches ``pattern`` as a finite double; null for other text and for overflow."""
+def parse_decimal(name: str) -> Column:
+    """Decimal text, with optional sign and exponent, as a finite double; null for other text and for overflow."""
     text = quoted(name)
     value = f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"IF({text} RLIKE r'{pattern}' AND abs({value}) < double('inf'), {value}, NULL)")
+    return F.expr(f"IF({text} RLIKE r'{DECIMAL_TEXT}' AND abs({value}) < double('inf'), {value}, NULL)")

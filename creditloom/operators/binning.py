@@ -56,7 +56,7 @@ def monotonic_bins(df: DataFrame, features: Sequence[str], is_event: Column) ->
     counts = count_values(df, features, rows=F.count("*"), events=F.count_if(is_event))
     counts = counts.selectExpr("*", "value IS NULL AS missing", "1 AS distinct")
     ordered = OrderedRows(counts, ["column_name", "missing"], ["value"])
-    ranked = ordered.with_running_totals(ordered.rows, "rows", "events", "distinct")
+    ranked = ordered.with_running_totals("rows", "events", "distinct")
     # Every edge of a split into k parts is also one of the split into 2k parts.
     borders_an_edge = " OR ".join(map(_borders_an_edge_sql, range(MAX_BINS // 2 + 1, MAX_BINS + 1)))
     needed = ranked.where(f"distinct_total <= {MAX_SINGLE_VALUE_BINS} OR rows_before = 0 OR {borders_an_edge}")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.columns import is_numeric, quoted, require_columns
+from creditloom.operators.distribution import with_every_column
 from creditloom.operators.joins import lookup
 
 
@@ -65,7 +66,10 @@ def category_diversity(df: DataFrame, columns: Sequence[str], by: Sequence[str]
 
     Rows with a null in a ``by`` column are left out.
     """
-    counts = count_categories(df, columns, by).withColumn("n", F.expr("IF(category IS NULL, NULL, row_count)"))
+    counts = count_categories(df, columns, by)
+    if not by:
+        counts = with_every_column(counts, columns)
+    counts = counts.withColumn("n", F.expr("IF(category IS NULL, NULL, row_count)"))
     # As an aggregate the test stays above the grouping. Pushed down, it would compute a derived key twice per row.
     has_group = " AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in by)])
     diversity = counts.groupBy(*by, "column_name").agg(

@@ -69,7 +69,7 @@ def _spearman(paired: DataFrame) -> DataFrame:
     cells = checkpoint(_count_cells(paired))
     crossed = cells.where("NOT diagonal")
     ordered = OrderedRows(_margins(crossed), ["pair", "side"], ["value"])
-    ranks = ordered.with_running_totals(ordered.rows, "weight")
+    ranks = ordered.with_running_totals("weight")
     for side in "xy":
         # The average rank of a value's ties, less the mean of all ranks.
         centred = f"weight_before + (weight - weight_total) / 2 AS rank_{side}"

@@ -38,6 +38,12 @@ def count_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     )
 
 
+def with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a weightless gap per column to (column_name, value, count) rows, so an empty table still gets a report."""
+    gaps = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))), F.lit(None), F.lit(0))
+    return counts.union(gaps)
+
+
 def with_fences(quartiles: DataFrame) -> DataFrame:
     """Add the outlier fences ``lower_bound`` and ``upper_bound`` to rows that have ``q1`` and ``q3``."""
     reach = f"{FENCE_FACTOR}D * (q3 - q1)"
@@ -54,13 +60,11 @@ class Distribution:
         self._by = list(by)
         self._groups = [*by, "column_name"]
         if not by:
-            # A weightless gap for every column keeps its row in the reports on an empty table.
-            names = F.explode(F.lit(list(columns)))
-            counts = counts.union(counts.sparkSession.range(1, numPartitions=1).select(names, F.lit(None), F.lit(0)))
+            counts = with_every_column(counts, columns)
         weighed = counts.selectExpr("*", "IF(value IS NULL, 0, weight) AS present", "value * weight AS mass")
         ordered = OrderedRows(weighed, self._groups, ["value"])
         self._counts = ordered.unordered
-        self._ranked = ordered.with_running_totals(ordered.rows, "present", "mass")
+        self._ranked = ordered.with_running_totals("present", "mass")
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:

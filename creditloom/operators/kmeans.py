@@ -50,8 +50,7 @@ class Clustering:
 
 def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """The number of the centre nearest to each row; ties go to the lowest."""
-    distances = _distances_sql(coordinates, centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
+    return F.expr(_nearest_sql(_distances_sql(coordinates, _as_sql(centres))))
 
 
 def cluster_from_centres(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> Clustering:
@@ -82,11 +81,22 @@ def cluster_seeded(
 
 
 def _iterate(points: DataFrame, coordinates: Sequence[str], runs: Sequence[Clustering]) -> None:
-    """Move every centre of every run to the mean of its points."""
-    nearest = F.array(*(nearest_centre(coordinates, run.centres) for run in runs))
+    """Move every centre of every run to the mean of its points.
+
+    The centres enter the plan as an array value rather than as numbers in the expressions. The generated code is then
+    the same in every iteration, and is compiled only once.
+    """
+    most = max(len(run.centres) for run in runs)
+    padded = np.full((len(runs), most, len(coordinates)), np.inf)
+    for slot, run in zip(padded, runs):
+        slot[: len(run.centres)] = run.centres
+    per_run = ", ".join(f"array({', '.join(numbers)})" for numbers in _as_sql(padded.reshape(len(runs), -1)))
+    elements = [[f"_centres[{i}]" for i in indices] for indices in np.arange(padded[0].size).reshape(most, -1)]
     names = [quoted(name) for name in coordinates]
     clusters = (
-        points.select(*names, F.posexplode(nearest).alias("run", "cluster"))
+        points.selectExpr(*names, f"posexplode(array({per_run})) AS (run, _centres)")
+        .selectExpr(*names, "run", f"{_distances_sql(coordinates, elements)} AS _distances")
+        .selectExpr(*names, "run", f"{_nearest_sql('_distances')} AS cluster")
         .groupBy("run", "cluster")
         .agg(
             F.expr("count(*) AS size"),
@@ -108,22 +118,30 @@ def _refill_empty_cluster(points: DataFrame, coordinates: Sequence[str], run: Cl
     """Move one empty cluster onto the point farthest from all occupied ones. Returns whether it did."""
     if run.sizes.all() or run.iterations >= MAX_ITERATIONS or run.within_ss.sum() <= 1e-20:
         return False
-    distance = F.array_min(F.expr(_distances_sql(coordinates, run.centres[run.sizes > 0])))
+    distance = F.array_min(F.expr(_distances_sql(coordinates, _as_sql(run.centres[run.sizes > 0]))))
     names = [quoted(name) for name in coordinates]
     run.centres[np.argmin(run.sizes)] = points.orderBy(distance.desc(), *names).select(*names).first()
     return True
 
 
-def _distances_sql(coordinates: Sequence[str], centres: np.ndarray) -> str:
+def _as_sql(numbers: np.ndarray) -> list[list[str]]:
+    return [[sql_double(number) for number in row] for row in numbers]
+
+
+def _distances_sql(coordinates: Sequence[str], centres: Sequence[Sequence[str]]) -> str:
     """An array of the squared distances from a row to each centre."""
 
-    def squared_distance(centre: np.ndarray) -> str:
+    def squared_distance(centre: Sequence[str]) -> str:
         axes = zip(coordinates, centre, strict=True)
-        return " + ".join(f"power({quoted(name)} - {sql_double(value)}, 2)" for name, value in axes)
+        return " + ".join(f"power({quoted(name)} - {value}, 2)" for name, value in axes)
 
     return f"array({', '.join(map(squared_distance, centres))})"
 
 
+def _nearest_sql(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
+
+
 def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the size of each occupied cell of a grid that is fine near the origin and coarse in the tails."""
     outermost = max(0, (int(_MAX_GRID_CELLS ** (1 / len(coordinates))) - 1) // 2)

@@ -61,7 +61,7 @@ class ScoreRanking:
 
     def metrics(self) -> DataFrame:
         """:func:`confusion_metrics`, the class sizes and the exact ``roc_auc``, which is null if a class is absent."""
-        ranked = self._ordered.with_running_totals(self._ordered.rows, "negatives")
+        ranked = self._ordered.with_running_totals("negatives")
         rising = ranked.withColumn("negatives_before", F.expr("negatives_total - negatives_before - negatives"))
         totals = rising.groupBy(*self._by).agg(*_confusion_counts(), F.expr(f"{_ROC_AREA} AS roc_auc"), *self._firsts)
         sizes = ("tp + fn AS positives", "fp + tn AS negatives", "tp + fp + tn + fn AS row_count")
@@ -72,9 +72,9 @@ class ScoreRanking:
 
         A point is left out if the steps into and out of it are equal, which does not change the area.
         """
-        steps = self._ordered.with_neighbours(self._ordered.rows, "positives", "negatives")
+        steps = self._ordered.with_neighbours("positives", "negatives")
         steps = steps.withColumn("kept", F.expr("int(previous IS NULL OR NOT (next <=> struct(positives, negatives)))"))
-        points = self._ordered.with_running_totals(steps, "positives", "negatives", "kept").where("kept = 1")
+        points = self._ordered.with_running_totals("positives", "negatives", "kept", extending=steps).where("kept = 1")
         return (
             points.withColumn("point_no", F.expr("explode(IF(kept_before = 0, array(0, 1), array(kept_before + 1)))"))
             .selectExpr(

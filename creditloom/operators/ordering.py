@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.workspace import checkpoint, checkpoint_counted, tasks_for
@@ -27,60 +27,62 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[str], ranges: int, name: st
 class OrderedRows:
     """Rows in ascending ``order`` within each of their ``groups``; ``order`` should tell the rows of a group apart.
 
-    Start from :attr:`rows`. Each method takes those rows, or a filtered or extended form of them, and adds columns.
-    All of them share one shuffle.
+    The input is computed once, and is available again as ``unordered``. It is counted on the way, and the count
+    decides the number of ranges: a table small enough for one task is not cut at all.
     """
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
         self._groups = list(groups)
         self._order = list(order)
-        self.unordered, self.count = checkpoint_counted(rows.withColumn(_RANGE, F.lit(0)))
-        self._ranges = tasks_for(rows.sparkSession, self.count)
-        self.rows = self.unordered
+        self._rows, count = checkpoint_counted(rows.withColumn(_RANGE, F.lit(0)))
+        self.unordered = self._rows.drop(_RANGE)
+        self._ranges = tasks_for(rows.sparkSession, count)
         if self._ranges > 1:
-            ranged = cut_into_ranges(self.unordered, [*groups, *order], self._ranges, _RANGE)
-            self.rows = ranged.repartitionById(self._ranges, _RANGE)
-        self._piece = Window.partitionBy(_RANGE, *groups).orderBy(*order)
+            self._rows = cut_into_ranges(self.unordered, [*groups, *order], self._ranges, _RANGE)
+        self._piece = Window.partitionBy(*groups, _RANGE).orderBy(*order)
         self._pieces = Window.partitionBy(*groups).orderBy(_RANGE)
 
-    def with_running_totals(self, rows: DataFrame, *weights: str) -> DataFrame:
-        """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``, over all of them."""
+    def with_running_totals(self, *weights: str, extending: DataFrame | None = None) -> DataFrame:
+        """The rows with ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``.
+
+        To weigh by something derived from :meth:`with_neighbours`, pass those rows as ``extending``.
+        """
         subtotals = {weight: F.sum(weight) for weight in weights}
         within, across, combined = {}, {}, {}
         for weight, subtotal in subtotals.items():
             before, total = f"{weight}_before", f"{weight}_total"
             within[before] = F.coalesce(subtotal.over(_earlier(self._piece)), F.lit(0))
             within[total] = subtotal.over(_whole(self._piece))
-            if self._ranges > 1:
-                across[f"_{before}"] = subtotal.over(_earlier(self._pieces))
-                across[f"_{total}"] = subtotal.over(_whole(self._pieces))
-                combined[before] = F.expr(f"{before} + coalesce(_{before}, 0)")
-                combined[total] = F.expr(f"coalesce(_{total}, {total})")
-        return self._combine(rows, within, subtotals, across, combined)
-
-    def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``previous`` and ``next``: structs of the columns in the adjacent rows, null at the group's ends."""
+            across[f"_{before}"] = subtotal.over(_earlier(self._pieces))
+            across[f"_{total}"] = subtotal.over(_whole(self._pieces))
+            combined[before] = F.expr(f"{before} + coalesce(_{before}, 0)")
+            combined[total] = F.expr(f"coalesce(_{total}, {total})")
+        return self._window(extending, within, subtotals, across, combined)
+
+    def with_neighbours(self, *columns: str) -> DataFrame:
+        """The rows with ``previous`` and ``next``: structs of the adjacent rows' columns, null at a group's ends."""
         value, key = F.struct(*columns), F.struct(*self._order)
-        return self._combine(
-            rows,
+        return self._window(
+            None,
             within={"previous": F.lag(value).over(self._piece), "next": F.lead(value).over(self._piece)},
             subtotals={"_last": F.max_by(value, key), "_first": F.min_by(value, key)},
             across={"_previous": F.lag("_last").over(self._pieces), "_next": F.lead("_first").over(self._pieces)},
             combined={"previous": F.coalesce("previous", "_previous"), "next": F.coalesce("next", "_next")},
         )
 
-    def _combine(
+    def _window(
         self,
-        rows: DataFrame,
+        extending: DataFrame | None,
         within: Mapping[str, Column],
         subtotals: Mapping[str, Column],
         across: Mapping[str, Column],
         combined: Mapping[str, Column],
     ) -> DataFrame:
         """Window each piece of a group, then correct it with windows over the subtotals of all the group's pieces."""
-        windowed = rows.withColumns(dict(within))
+        rows = self._rows if extending is None else extending
         if self._ranges == 1:
-            return windowed
+            return rows.withColumns(dict(within))
+        one_range_per_task = rows.repartitionById(self._ranges, _RANGE) if extending is None else rows
         # Only the first and the last group of a range can cross a boundary: at most two rows per range are broadcast.
         crossing = (
             rows.groupBy(_RANGE, *self._groups)
@@ -90,13 +92,13 @@ class OrderedRows:
             .select(F.struct(_RANGE, *self._groups).alias("_piece"), *across)
         )
         same_piece = F.struct(_RANGE, *self._groups) == F.col("_piece")
-        joined = windowed.join(F.broadcast(crossing), same_piece, "left")
+        joined = one_range_per_task.withColumns(dict(within)).join(F.broadcast(crossing), same_piece, "left")
         return joined.withColumns(dict(combined)).drop("_piece", *across)
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

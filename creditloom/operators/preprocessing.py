@@ -55,7 +55,7 @@ class Vocabulary:
         column_no = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("column_name"))
         counts = counts.withColumns({"column_no": column_no, "number": natural_order(df, columns), "slot": F.lit(1)})
         ordered = OrderedRows(counts, [], ["column_no", "number", "category"])
-        numbered = ordered.with_running_totals(ordered.rows, "slot").selectExpr(
+        numbered = ordered.with_running_totals("slot").selectExpr(
             f"int({first_position} + slot_before) AS position", "column_name AS source_column", "category", "row_count"
         )
         numbered, measured = checkpoint_measured(numbered, summaries=_summaries(numbered, columns, "row_count"))

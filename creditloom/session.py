@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs and micro-batches repeat many stages. One large shared cache lets them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets longer methods, so a very wide stage runs faster when it is not fused into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -89,15 +89,13 @@ def _with_field_texts(requests: DataFrame) -> DataFrame:
 def _typed(field: RequestField) -> Column:
     """The field's text as a number, or null if it is not a finite JSON number of the declared kind."""
     text = field.name
-    value = f"IF({text} RLIKE r'{_JSON_NUMBER}', double({text}), NULL)"
+    is_number = f"{text} RLIKE r'{_JSON_NUMBER}'"
     if not field.integer:
-        return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
+        return F.expr(f"IF({is_number} AND abs(double({text})) < double('inf'), double({text}), NULL)")
     # Plain digits do not pass through a double, which would lose the low bits of a large id.
-    return F.expr(
-        f"""CASE WHEN {text} = string(try_cast({text} AS BIGINT)) THEN bigint({text})
-            WHEN {text} RLIKE r'{_JSON_INTEGER}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-            WHEN {value} % 1 = 0 AND abs({value}) < power(2, 63) THEN bigint({value}) END"""
-    )
+    digits = f"""CASE WHEN {text} RLIKE r'{_JSON_INTEGER}' THEN substring_index({text}, '.', 1)
+        WHEN {is_number} AND double({text}) % 1 = 0 THEN string(try_cast(double({text}) AS DECIMAL(38, 0))) END"""
+    return F.expr(f"try_cast({digits} AS BIGINT)")
 
 
 def _fails(field: RequestField) -> Column:

@@ -26,7 +26,7 @@ def test_ordered_rows_equal_a_window_over_the_whole_group(table, either_size, gr
     rows = [(draw.choice([None, "hot", "hot", f"rare{key}"]), key, draw.randrange(9)) for key in range(300)]
     df = table("g string, key int, w bigint", rows)
     ordered = OrderedRows(df, groups, ["key"])
-    found = ordered.with_running_totals(ordered.with_neighbours(ordered.rows, "key"), "w")
+    found = ordered.with_running_totals("w", extending=ordered.with_neighbours("key"))
     window = Window.partitionBy(*groups).orderBy("key")
     expected = df.select(
         "key",
@@ -40,7 +40,7 @@ def test_ordered_rows_equal_a_window_over_the_whole_group(table, either_size, gr
 
 def test_one_group_is_ordered_by_many_tasks(spark, as_if_large):
     ordered = OrderedRows(spark.range(20_000).selectExpr("0 AS g", "0.5 + id * 1e-15 AS key", "1 AS w"), ["g"], ["key"])
-    assert largest_task_share(ordered.with_running_totals(ordered.rows, "w")) < 0.35
+    assert largest_task_share(ordered.with_running_totals("w")) < 0.35
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])

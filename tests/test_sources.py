@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from creditloom.functions.times import parse_iso_time
 from creditloom.sources.csv import MISSING_MARKERS, read_csv, save_csv, write_csv
 from creditloom.sources.exports import (
     EXPORT_FIELDS,
@@ -179,3 +180,12 @@ def test_replay_delivers_every_row_once(spark, odd_dir, tmp_path, stored_files):
     assert (folder / "landing").exists() == (stored_files == 1)
     delivered = [row.delivery_id for batch in batches.values() for row in batch.collect()]
     assert sorted(delivered) == sorted(row.delivery_id for row in feed.collect())
+
+
+def test_saved_csv_keeps_control_characters_and_extreme_years(table, tmp_path):
+    texts = ["\0", "a\0b", "﻿mark", "￿", "\x1a", " ", "\x85"]
+    times = ["0001-01-01T00:00:00+05:00", "1582-10-10", "9999-12-31T23:00:00-05:00"]
+    df = table("text string, at string", [(text, time) for text in texts for time in times])
+    df = df.withColumn("at", parse_iso_time("at"))
+    saved = save_csv(df, tmp_path / "out")
+    assert_same_rows(*(rows.selectExpr("text", "unix_micros(at) AS at") for rows in (saved, df)))
