@@ -14,7 +14,8 @@ from creditloom.workspace import checkpoint_measured
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Any key outside this many busiest ones holds less than 1/4096 of the rows.
-HOT_KEYS = 4_096
+DEFAULT_HOT_KEYS = 4_096
+HOT_KEYS_SETTING = "spark.creditloom.hotKeys"
 
 _SALTS = 32_768
 _ROWS = "_rows"
@@ -73,7 +74,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _busiest(table: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame:
-    return table.orderBy(F.desc(quoted(row_count)), *map(quoted, keys)).limit(HOT_KEYS)
+    hot_keys = int(table.sparkSession.conf.get(HOT_KEYS_SETTING, str(DEFAULT_HOT_KEYS)))
+    return table.orderBy(F.desc(quoted(row_count)), *map(quoted, keys)).limit(hot_keys)
 
 
 def _join_hot_keys_apart(

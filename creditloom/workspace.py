@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results, and how many tasks they give to a table.
+"""Where jobs keep intermediate results, and how they share out their work.
 
 Everything lives in the shared folder named by ``spark.checkpoint.dir``, so a lost executor takes no data with it.
 """
@@ -13,7 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.serializers import CPickleSerializer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_ROWS_PER_TASK_SETTING = "spark.creditloom.minRowsPerTask"
@@ -50,10 +51,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
+    """Checkpoint ``df`` and evaluate whole-table aggregates in the same pass.
+
+    They are taken in the stage that writes the checkpoint, where Spark counts each partition once despite retries.
+    """
+    observed = df.observe("measures", *(value.alias(name) for name, value in aggregates.items()))
+    saved = checkpoint(observed)
+    # Read from the plan: an Observation waits for a listener event, which a busy application may drop.
+    measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return saved, CPickleSerializer().loads(df.sparkSession._jvm.PythonSQLUtils.toPyRow(measures)).asDict()
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -7,18 +7,25 @@ import pytest
 
 from creditloom.models.learners import FAMILIES
 from creditloom.models.risk_model import BOOSTED_TREES, RANDOM_FOREST
-from creditloom.operators import joins
+from creditloom.operators.joins import HOT_KEYS_SETTING
 from creditloom.session import local_session
 from creditloom.sources.exports import with_payment_names
 from creditloom.sources.tables import TABLE_TYPES, local_table
 from creditloom.workspace import MIN_ROWS_PER_TASK_SETTING
 from tests.odd_tables import write_models, write_odd_tables, write_table
 
+LARGE_TABLE_SETTINGS = {
+    MIN_ROWS_PER_TASK_SETTING: "2",
+    HOT_KEYS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving and a half-hour offset, which no result may notice."""
+    """A session that retries tasks, in a zone with daylight saving and a half-hour offset that no result may notice."""
     settings = {
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -28,6 +35,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark):
+    """A second session that always behaves as under ``as_if_large``."""
+    session = spark.newSession()
+    for key, value in LARGE_TABLE_SETTINGS.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -77,10 +93,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
+def as_if_large(settings):
     """Sends small tables down the paths for large ones: many ranges, shuffle joins, and keys that are not hot."""
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
-    with settings({MIN_ROWS_PER_TASK_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(LARGE_TABLE_SETTINGS):
         yield
 
 

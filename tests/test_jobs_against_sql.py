@@ -1,5 +1,7 @@
 """Every job with a fixed result against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditloom.plans import (
@@ -22,7 +24,7 @@ from creditloom.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_table, run_sql
 
 STATED_RESULTS = {
     ingestion.csv_ingest: ingestion_sql.ACCEPTED_EXPORT_PAYMENTS,
@@ -89,23 +91,31 @@ STATED_RESULTS = {
     streams.stream_hourly_scoring_report: streams_sql.HOURLY_SCORING_REPORT,
 }
 
-each_job = pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module", params=STATED_RESULTS, ids=lambda job: job.__name__)
+def job(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(job, spark, spark_as_if_large, sample_dir, odd_dir, empty_dir):
+    """The job's pending result on each set of tables. The three runs overlap, because each mostly waits on Spark."""
+    sessions = {sample_dir: spark, odd_dir: spark_as_if_large, empty_dir: spark}
+    with ThreadPoolExecutor() as pool:
+        yield {folder: pool.submit(lambda at: job(sessions[at], at).toArrow(), folder) for folder in sessions}
 
 
-@each_job
-def test_job_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATED_RESULTS[job], sample_dir)
+def test_job_on_sample_tables(job, results, sample_dir):
+    assert_same_table(results[sample_dir].result(), run_sql(STATED_RESULTS[job], sample_dir))
 
 
-@each_job
-def test_job_on_odd_tables_treated_as_large(spark, odd_dir, as_if_large, job):
-    assert_matches_sql(job(spark, odd_dir), STATED_RESULTS[job], odd_dir)
+def test_job_on_odd_tables_treated_as_large(job, results, odd_dir):
+    assert_same_table(results[odd_dir].result(), run_sql(STATED_RESULTS[job], odd_dir))
 
 
-@each_job
-def test_job_on_empty_tables(spark, empty_dir, job):
+def test_job_on_empty_tables(job, results, empty_dir):
     if job.__module__ == evidence.__name__:
         with pytest.raises(ValueError, match="must be binary"):
-            job(spark, empty_dir)
+            results[empty_dir].result()
     else:
-        assert_matches_sql(job(spark, empty_dir), STATED_RESULTS[job], empty_dir)
+        assert_same_table(results[empty_dir].result(), run_sql(STATED_RESULTS[job], empty_dir))

@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,14 @@ from creditloom.operators.joins import lookup
 from creditloom.operators.ordering import OrderedRows
 from creditloom.operators.splitting import stratified_split
 from creditloom.plans import evaluation, exploration, features, scoring
-from creditloom.workspace import MAX_ROWS_PER_TASK, concurrently, output_folder, shared_folder, tasks_for
+from creditloom.workspace import (
+    MAX_ROWS_PER_TASK,
+    checkpoint_counted,
+    concurrently,
+    output_folder,
+    shared_folder,
+    tasks_for,
+)
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -105,6 +113,18 @@ def test_top_categories_are_limited_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 4, Partial" in physical_plan(exploration.top_categories(spark, sample_dir))
 
 
+def test_results_are_exact_when_tasks_fail_halfway(spark, as_if_large):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("A failure made up for the test.")
+
+    steady = spark.range(2_000).selectExpr("id AS transaction_id", "int(id % 3 = 0) AS is_high_risk")
+    flaky = steady.mapInArrow(fail_on_first_attempt, steady.schema)
+    assert checkpoint_counted(flaky)[1] == 2_000
+    assert_same_rows(stratified_split(flaky), stratified_split(steady))
+
+
 def test_tasks_stay_bounded_whatever_the_cluster(spark):
     assert [tasks_for(spark, rows) for rows in (0, 1_000, 600_000, 10_000_000)] == [1, 1, 3, 4]
     assert tasks_for(spark, 10**12) == 10**12 // MAX_ROWS_PER_TASK

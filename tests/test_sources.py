@@ -183,7 +183,7 @@ def test_replay_delivers_every_row_once(spark, odd_dir, tmp_path, stored_files):
 
 
 def test_saved_csv_keeps_control_characters_and_extreme_years(table, tmp_path):
-    texts = ["\0", "a\0b", "﻿mark", "￿", "\x1a", " ", "\x85"]
+    texts = ["\0", "a\0b", "\ufeffmark", "\uffff", "\x1a", "\u2028", "\x85"]
     times = ["0001-01-01T00:00:00+05:00", "1582-10-10", "9999-12-31T23:00:00-05:00"]
     df = table("text string, at string", [(text, time) for text in texts for time in times])
     df = df.withColumn("at", parse_iso_time("at"))
