@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -50,9 +51,16 @@ class ModelRegistry:
             raise LookupError(f"{self._path} has no {family or 'model'} named {name!r} in stage {stage!r}.")
         return models[0]
 
-    def load_all(self) -> list[RiskModel]:
-        """Every version, oldest first."""
-        return sorted(_to_models(self._table()), key=lambda model: model.version_id)
+    def load_in_pages(self, size: int = 16) -> Iterator[list[RiskModel]]:
+        """Every version, oldest first, ``size`` at a time so that a long history is never loaded at once."""
+        remaining = table = self._table()
+        while True:
+            page = _to_models(remaining.orderBy("version_id").limit(size))
+            if page:
+                yield page
+            if len(page) < size:
+                return
+            remaining = table.where(F.col("version_id") > page[-1].version_id)
 
     def register(self, *entries: tuple[RiskModel, str, str]) -> list[int]:
         """Save each (model, name, stage) as a new version, all in one write, and return the version ids."""

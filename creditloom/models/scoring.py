@@ -47,8 +47,7 @@ def score_with_each(df: DataFrame, models: Mapping[int, RiskModel], label: str =
     scores = (
         F.struct(F.expr(f"{number}L AS model"), model.probability().alias("score")) for number, model in models.items()
     )
-    scores = F.array(*scores).cast("array<struct<model: bigint, score: double>>")
-    return df.select(scores.alias("scores"), column(label).alias("label")).select(F.inline("scores"), "label")
+    return df.select(F.array(*scores).alias("scores"), column(label).alias("label")).select(F.inline("scores"), "label")
 
 
 def explain_high_risk(df: DataFrame, model: RiskModel, reasons: int = 3) -> DataFrame:

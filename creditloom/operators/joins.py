@@ -69,7 +69,7 @@ def _checkpoint_sized(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    """A session that has turned broadcast joins off gets none of whole tables here either."""
+    """In a session that has turned automatic broadcasts off, no whole table is broadcast here either."""
     return -1 if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else MAX_BROADCAST_BYTES
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -110,7 +110,7 @@ class Preprocessor:
         df: DataFrame,
         numeric: Sequence[str] = ENGINEERED_FEATURES,
         categorical: Sequence[str] = ENCODED_CATEGORIES,
-        distribution_of=Distribution.of,
+        distribution_of: Callable[[DataFrame, Sequence[str]], Distribution] = Distribution.of,
     ) -> Preprocessor:
         """Learn from ``df``. Pass ``feature_distribution`` as ``distribution_of`` to fit straight on raw payments."""
         steps = (

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.columns import AMOUNT_COLUMNS, DELIVERY_ID, ENCODED_CATEGORIES, TRANSACTION_ID
+from creditloom.columns import AMOUNT_COLUMNS, CUSTOMER_ID, DELIVERY_ID, ENCODED_CATEGORIES, TRANSACTION_ID
 from creditloom.functions.numbers import number
-from creditloom.operators.features import (
-    add_calendar_features,
-    add_customer_features,
-    aggregate_customers,
-    feature_distribution,
-)
+from creditloom.operators.features import add_calendar_features, aggregate_customers, feature_distribution
+from creditloom.operators.joins import lookup
 from creditloom.operators.preprocessing import Preprocessor, Vocabulary
 from creditloom.operators.scaling import fill_gaps, learn_medians, learn_modes, learn_scalings, standardise
 from creditloom.plans.inputs import feature_rows
@@ -67,7 +63,7 @@ def preprocess_new_payments(
         preprocessor = _fit_and_save(history, output_dir)
     else:
         preprocessor = Preprocessor.load(spark, saved_preprocessor)
-    features = add_customer_features(add_calendar_features(feed), aggregate_customers(history))
+    features = lookup(add_calendar_features(feed), aggregate_customers(history), [CUSTOMER_ID])
     return preprocessor.transform(features).select(DELIVERY_ID, *preprocessor.numeric, *preprocessor.slots)
 
 

@@ -11,7 +11,7 @@ from creditloom.models.scoring import score_with_each
 from creditloom.operators.features import labelled_rows
 from creditloom.operators.metrics import METRICS, THRESHOLD_METRICS, ScoreRanking, confusion_metrics, estimate_roc_auc
 from creditloom.plans.inputs import feature_rows
-from creditloom.sources.tables import local_table, read_table
+from creditloom.sources.tables import local_table, read_table, to_ddl
 from creditloom.workspace import checkpoint_measured
 
 
@@ -48,12 +48,17 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_registered_models(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
-    """The five quality metrics of every registered model version on the labelled payments, from one pass."""
-    models = ModelRegistry(spark, registry or data_dir).load_all()
+    """The five quality metrics of every registered model version on the labelled payments.
+
+    All the models of a page of the registry share one pass over the payments.
+    """
     labelled = labelled_rows(feature_rows(spark, data_dir, with_labels=True))
-    scored = score_with_each(labelled, {model.version_id: model for model in models})
-    per_model = ScoreRanking(scored, "score", "label", by=["model"]).metrics().withColumnRenamed("model", "version_id")
-    versions = local_table(spark, [(m.version_id, m.family) for m in models], "version_id bigint, family string")
-    # One row per loaded model. The join keeps those that had no row to score.
-    report = versions.join(F.broadcast(per_model), "version_id", "left")
-    return report.select("version_id", "family", "row_count", *METRICS).fillna(0, ["row_count", *THRESHOLD_METRICS])
+    nothing_scored = (0, *[0.0] * len(THRESHOLD_METRICS), None)
+    report = []
+    for models in ModelRegistry(spark, registry or data_dir).load_in_pages():
+        scored = score_with_each(labelled, {model.version_id: model for model in models})
+        metrics = ScoreRanking(scored, "score", "label", by=["model"]).metrics()
+        measured = {version: values for version, *values in metrics.select("model", "row_count", *METRICS).collect()}
+        report += [(each.version_id, each.family, *measured.get(each.version_id, nothing_scored)) for each in models]
+    types = {"version_id": "bigint", "family": "string", "row_count": "bigint", **dict.fromkeys(METRICS, "double")}
+    return local_table(spark, report, to_ddl(types))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from creditloom.sources.store import KeyedStore
 
 
-class StreamedTable:
+class StreamedTable(ABC):
     """A stream together with the table it maintains. ``folder`` holds both the table and the stream's checkpoint."""
 
     def __init__(self, stream: DataFrame, folder: str):
@@ -28,12 +29,13 @@ class StreamedTable:
         self.start().awaitTermination()
         return self.read()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last complete micro-batch."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _writer(self) -> DataStreamWriter:
-        raise NotImplementedError
+        """The stream's writer, still without trigger and checkpoint."""
 
 
 class AppendedTable(StreamedTable):
@@ -51,7 +53,10 @@ class AppendedTable(StreamedTable):
 
 
 class UpdatedTable(StreamedTable):
-    """The current row per ``key`` of a streaming aggregation. A micro-batch writes only the rows that it changed."""
+    """The current row per ``key`` of a streaming aggregation. A micro-batch writes only the rows that it changed.
+
+    Spark keeps one state row per key. With many keys that needs the RocksDB state store, which ``build_session`` sets.
+    """
 
     def __init__(self, aggregation: DataFrame, folder: str, key: str):
         super().__init__(aggregation, folder)

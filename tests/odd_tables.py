@@ -53,8 +53,8 @@ def write_odd_tables(folder):
     payments = [_payment(draw, number) for number in range(400)]
     payments += [(900, 900, None, None, None, *[None] * 6), (901, 900, NAN, 0, "junk", *[""] * 6)]
     payments += [(910 + copy, 901, 0.1, 1, "2025-06-01 12:40:00", *["flat"] * 6) for copy in range(7)]
-    payments += [(920, None, -0.0, 0, "2025-06-30T23:00:00Z", "x", "x", "no amounts", "x", "x", "x")]
-    payments += [(921, 902, None, None, "2024-01-15", *[None] * 6), *[payments[3]] * 200]
+    payments += [(920, None, -0.0, 0, "2025-06-30T23:00:00Z", *["x"] * 6)]
+    payments += [(921, 902, None, None, "2024-01-15", *["no amounts"] * 6), *[payments[3]] * 200]
     feed = [
         (1000 - number, _START + timedelta(hours=draw.randrange(200)), *_payment(draw, draw.randrange(380, 470), 70))
         for number in range(150)

@@ -82,7 +82,8 @@ def test_registered_models_score_the_same_when_loaded(spark, planted, examples,
     setting, registry = Setting(c=1.0, trees=3, depth=3), ModelRegistry(spark, tmp_path)
     models = [family.fit(examples, [setting], 42)[0] for family in FAMILIES.values()]
     assert registry.register(*((model, "best_model", "Staging") for model in models)) == [1, 2, 3]
-    for model, loaded in zip(models, registry.load_all(), strict=True):
+    first_page, second_page = registry.load_in_pages(2)
+    for model, loaded in zip(models, first_page + second_page, strict=True):
         assert_same_rows(add_scores(planted, loaded), add_scores(planted, model))
     with pytest.raises(LookupError, match="no model named 'best_model' in stage 'Production'"):
         registry.load()
@@ -176,7 +177,8 @@ def test_selection_hands_the_best_family_to_scoring(spark, sample_dir, matrix, t
     assert set(board.train_rows + board.test_rows) == {len(matrix)}
     assert list(board.index[board.is_best]) == list(board.index[board.test_roc_auc > 0.65]) == [board.roc_auc.idxmax()]
     np.testing.assert_allclose(board.f1, (2 / (1 / board.precision + 1 / board.recall)))
-    assert [model.family for model in ModelRegistry(spark, tmp_path).load_all()] == list(FAMILIES)
+    [registered] = ModelRegistry(spark, tmp_path).load_in_pages()
+    assert [model.family for model in registered] == list(FAMILIES)
     scores = scoring.score_requests_batch(spark, sample_dir, registry=tmp_path, stage="Staging").toPandas()
     assert len(scores) > 0 and scores.risk_probability.between(0, 1).all()
 
