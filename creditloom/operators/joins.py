@@ -22,10 +22,14 @@ _ROWS = "_rows"
 
 
 def bytes_per_row(table: DataFrame) -> Column:
-    """About how much memory a row of a flat table takes in a broadcast."""
-    texts = (quoted(name) for name, data_type in table.dtypes if data_type in ("string", "binary"))
-    fixed_part = f"{8 * (len(table.columns) + 2)}L"
-    return F.expr(" + ".join([fixed_part, *(f"coalesce(octet_length({text}), 0)" for text in texts)]))
+    """About how much memory a row takes in a broadcast. An array, map or struct takes up to four times its text."""
+    size = F.lit(8 * (len(table.columns) + 2)).cast("long")
+    for name, data_type in table.dtypes:
+        if data_type in ("string", "binary"):
+            size += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
+        elif "<" in data_type:
+            size += F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")).cast("long") * 4, F.lit(0))
+    return size
 
 
 def lookup(
