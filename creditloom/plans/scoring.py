@@ -16,7 +16,7 @@ from creditloom.models.risk_model import LOGISTIC_REGRESSION
 from creditloom.models.scoring import add_scores, explain_high_risk, score_requests, without_amounts
 from creditloom.operators.features import add_calendar_features, aggregate_customers
 from creditloom.sources.requests import check_requests
-from creditloom.sources.tables import read_table, save_table, spread
+from creditloom.sources.tables import read_table, save_table
 from creditloom.workspace import output_folder
 
 
@@ -33,7 +33,7 @@ def score_requests_batch(
     Writes the scores to ``scores/status=accepted`` and the quarantine to ``scores/status=rejected``.
     """
     model = ModelRegistry(spark, registry or data_dir).load(model_name, stage)
-    scored = score_requests(spread(read_table(spark, data_dir, "score_requests")), model)
+    scored = score_requests(read_table(spark, data_dir, "score_requests"), model)
     saved = save_table(scored, f"{output_folder(spark, 'score_requests', output_dir)}/scores", partition_by=["status"])
     return saved.where("status = 'accepted'").select("request_id", CUSTOMER_ID, "risk_probability", "risk_label")
 
@@ -84,4 +84,4 @@ def explain_logistic_scores(
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_amounts(check_requests(spread(read_table(spark, data_dir, "score_requests"))).where("is_valid"))
+    return without_amounts(check_requests(read_table(spark, data_dir, "score_requests")).where("is_valid"))

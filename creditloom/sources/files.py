@@ -5,15 +5,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# What a Spark write leaves in its folder: part files, partition folders and the committer's own entries.
-_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc", re.DOTALL)
+# What a Spark write leaves in its folder: part files, partition folders, and the entries that describe them.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|_buckets\..*|\.spark-staging-.*|\..*\.crc", re.DOTALL)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -49,10 +48,28 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite")
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named by an escaped URI as in ``DataFrame.inputFiles``."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder rather than a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all the files of a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def stamps(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and modification time of each data file at ``path``, from one listing."""
+    listed = spark.read.format("binaryFile").load(path)
+    return dict(listed.selectExpr("path", "array(length, unix_millis(modificationTime))").collect())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -93,3 +110,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, require_path(spark, path))
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
+
+
+def remember(spark: SparkSession, path: str, make: Callable[[], Any]) -> Any:
+    """The JSON document at ``path``, which is ``make()`` from the first call that completed. It appears all at once."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        write_json(spark, draft, make())
+        file_system.rename(_locate(spark, draft)[1], location)
+    return read_json(spark, path)

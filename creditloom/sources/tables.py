@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.columns import CATEGORY_COLUMNS, quoted, require_columns
-from creditloom.sources.files import is_complete, replacing, require_path, size_of
+from creditloom.columns import CATEGORY_COLUMNS, require_columns
+from creditloom.sources.files import is_complete, replacing, require_path
 
 PAYMENT_TYPES = {
     "transaction_id": "bigint",
@@ -25,6 +25,7 @@ TABLE_TYPES = {
     "payments": PAYMENT_TYPES,
     "payment_feed": {"delivery_id": "bigint", "received_at": "timestamp", **PAYMENT_TYPES},
     "export_lines": {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "partner_records": {"record_id": "bigint", "file_name": "string", "record_no": "bigint", "record_text": "string"},
     "risk_labels": {"customer_id": "bigint", "is_high_risk": "int"},
     "score_requests": {"request_id": "bigint", "received_at": "timestamp", "body": "string"},
     "past_scores": {
@@ -37,9 +38,6 @@ TABLE_TYPES = {
     },
 }
 
-_MIN_BYTES_PER_SPREAD_TASK = 128 * 1024
-_SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or as a folder of them."""
@@ -63,21 +61,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*TABLE_TYPES[name])
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a table too small for Spark to split between the cores, ahead of costly per-row work.
-
-    Any larger table passes untouched, so this never adds a shuffle of more than a few megabytes per core.
-    """
-    spark, parts = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(parts) != 1:
-        return scan
-    size = size_of(spark, parts[0])
-    tasks = min(cores, size // _MIN_BYTES_PER_SPREAD_TASK)
-    worthwhile = tasks > 1 and size < cores * _SPLITTABLE_BYTES_PER_CORE
-    return scan.repartition(tasks, quoted(scan.columns[0])) if worthwhile else scan
-
-
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet in place of earlier output, and return the written table."""
     replacing(df, path).partitionBy(*partition_by).parquet(path)

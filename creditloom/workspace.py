@@ -6,14 +6,15 @@ Everything lives in the shared folder named by ``spark.checkpoint.dir``, so a lo
 from __future__ import annotations
 
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.serializers import CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,16 @@ def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
     They are taken in the stage that writes the checkpoint, where Spark counts each partition once despite retries.
     """
-    observed = df.observe("measures", *(value.alias(name) for name, value in aggregates.items()))
+    measures = [value.alias(name) for name, value in aggregates.items()]
+    observed = df.observe("measures", *measures)
     saved = checkpoint(observed)
-    # Read from the plan: an Observation waits for a listener event, which a busy application may drop.
-    measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
-    return saved, CPickleSerializer().loads(df.sparkSession._jvm.PythonSQLUtils.toPyRow(measures)).asDict()
+    try:
+        # Read from the plan: an Observation waits for a listener event, which a busy application may drop.
+        found = observed._jdf.queryExecution().observedMetrics().apply("measures")
+        return saved, pickle.loads(df.sparkSession._jvm.PythonSQLUtils.toPyRow(found)).asDict()
+    except (AttributeError, TypeError, Py4JError):
+        # Those calls are not public, and Spark drops an observation along with a plan that turns out empty.
+        return saved, saved.agg(*measures).first().asDict()
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -68,9 +74,9 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["rows"]
 
 
-def tasks_for(spark: SparkSession, rows: int, min_rows: int | None = None) -> int:
+def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share ``rows``: one per core, unless that makes them too small or too large."""
-    min_rows = min_rows or int(spark.conf.get(MIN_ROWS_PER_TASK_SETTING, str(DEFAULT_MIN_ROWS_PER_TASK)))
+    min_rows = int(spark.conf.get(MIN_ROWS_PER_TASK_SETTING, str(DEFAULT_MIN_ROWS_PER_TASK)))
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 

@@ -46,6 +46,8 @@ def spark_as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
