@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.columns import AMOUNT, CUSTOMER_ID, DELIVERY_ID, TRANSACTION_ID
 from creditloom.functions.numbers import number_sql
 from creditloom.operators.features import add_customer_features, aggregate_customers, payment_features
-from creditloom.operators.joins import broadcast_if_small
+from creditloom.operators.joins import narrow_to
 from creditloom.sources.store import KeyedStore
 from creditloom.workspace import checkpoint
 
@@ -21,19 +21,22 @@ class CustomerAggregateStore:
     def __init__(self, spark: SparkSession, path: str):
         self._store = KeyedStore(spark, path, {"customers": CUSTOMER_ID})
 
+    def is_merged(self, batch: str) -> bool:
+        """Whether a batch of this name has been merged."""
+        return self._store.has_batch(batch)
+
     def load_history(self, payments: DataFrame) -> bool:
         """Count the booked payments in. Returns False if that was done before."""
         return self.merge(HISTORY_BATCH, payments)
 
     def merge(self, batch: str, payments: DataFrame) -> bool:
         """Count a batch of payments in, writing only its customers. Returns False if it was merged before."""
-        merged = self._store.batches()
-        if batch in merged:
+        if self.is_merged(batch):
             return False
         changes = _summarise(payments)
-        if merged:
-            known = self._store.read("customers").join(changes, CUSTOMER_ID, "left_semi")
-            changes = _pool(known.unionByName(changes))
+        if self._store.versions():
+            changes = checkpoint(changes)
+            changes = _pool(self._store.read("customers", keys=changes).unionByName(changes))
         return self._store.commit(batch, customers=changes)
 
     def read(self) -> DataFrame:
@@ -58,6 +61,10 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str):
         self._store = KeyedStore(spark, path, {"payments": TRANSACTION_ID, "customers": CUSTOMER_ID})
 
+    def is_merged(self, batch: str) -> bool:
+        """Whether a batch of this name has been merged."""
+        return self._store.has_batch(batch)
+
     def load_history(self, payments: DataFrame) -> bool:
         """Store the features of the booked payments. Returns False if the store has been started before."""
         rows = payment_features(payments).withColumn(DELIVERY_ID, F.lit(None).cast("bigint"))
@@ -66,17 +73,17 @@ class FeatureStore:
     def merge(self, batch: str, deliveries: DataFrame) -> bool:
         """Make each transaction's newest delivery its only row. Returns False if the batch was merged before.
 
-        Stored rows remember their ``delivery_id``, so batches may come in any order.
+        Stored rows remember their ``delivery_id``, so batches may come in any order. Three columns of the history are
+        scanned twice, for the batch's transactions and for their customers, but the history is never shuffled.
         """
-        if batch in self._store.batches():
+        if self.is_merged(batch):
             return False
-        stored = self._store.read("payments")
-        winners = checkpoint(payment_features(_newest_deliveries(deliveries, stored)).select(*stored.columns))
-        changed_ids = broadcast_if_small(winners.select(TRANSACTION_ID))
-        replaced = stored.join(changed_ids, TRANSACTION_ID, "left_semi")
-        touched = broadcast_if_small(replaced.select(CUSTOMER_ID).union(winners.select(CUSTOMER_ID)).distinct())
-        current = stored.join(changed_ids, TRANSACTION_ID, "left_anti").unionByName(winners)
-        refreshed = aggregate_customers(current).join(touched, CUSTOMER_ID, "left_semi")
+        newest = checkpoint(payment_features(_newest_deliveries(deliveries)))
+        mentioned = self._store.read("payments", keys=newest)
+        earlier = checkpoint(mentioned.select(TRANSACTION_ID, CUSTOMER_ID, DELIVERY_ID))
+        winners = _unless_outdated(newest, earlier).select(*mentioned.columns)
+        touched = earlier.select(CUSTOMER_ID).union(newest.select(CUSTOMER_ID))
+        refreshed = aggregate_customers(narrow_to(self._store.read("payments", pending=winners), touched, CUSTOMER_ID))
         return self._store.commit(batch, payments=winners, customers=refreshed)
 
     def read(self) -> DataFrame:
@@ -113,9 +120,12 @@ def _pool(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _newest_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each transaction's newest delivery in the batch, unless the stored row came from one at least as new."""
+def _newest_deliveries(deliveries: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(TRANSACTION_ID).orderBy(F.desc(DELIVERY_ID))
-    newest = deliveries.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    return deliveries.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _unless_outdated(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deliveries whose transaction's stored row did not come from one at least as new."""
     applied = stored.selectExpr(f"{TRANSACTION_ID} AS _id", f"{DELIVERY_ID} AS _applied").where("_applied IS NOT NULL")
     return newest.join(applied, F.expr(f"{TRANSACTION_ID} = _id AND {DELIVERY_ID} <= _applied"), "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import quoted
-from creditloom.workspace import checkpoint_measured
+from creditloom.workspace import checkpoint, checkpoint_measured
 
 # Spark's own threshold is cautious because it works from estimates. This one applies to measured sizes.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -20,6 +20,9 @@ HOT_KEYS_SETTING = "spark.creditloom.hotKeys"
 _SALTS = 32_768
 _ROWS = "_rows"
 
+# The most rows, of two numbers each, that narrowing a table ever broadcasts.
+_FILTER_WORDS = 1 << 20
+
 
 def bytes_per_row(table: DataFrame) -> Column:
     """About how much memory a row takes in a broadcast. An array, map or struct takes up to four times its text."""
@@ -61,6 +64,29 @@ def lookup(
     return _join_hot_keys_apart(rows, hot, table, keys, values)
 
 
+def lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str, row_count: str) -> DataFrame:
+    """:func:`lookup` in a stored table that is bucketed by ``key``, for a stream that repeats it in every micro-batch.
+
+    The busiest keys are picked once. After that only ``rows`` are shuffled, and nothing is sorted.
+    """
+    table_bytes = table.agg(F.sum(bytes_per_row(table))).first()[0] or 0
+    if table_bytes <= _broadcast_limit(rows.sparkSession):
+        return lookup(rows, table, [key], table_bytes=table_bytes)
+    hot, values = checkpoint(_busiest(table, [key], row_count)), [name for name in table.columns if name != key]
+    return _join_hot_keys_apart(rows, hot, table.hint("shuffle_hash"), [key], values)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows of the keys in ``wanted``, and all rows of a few other keys, without shuffling ``rows``.
+
+    The keys are broadcast as a bitmap of bounded size, which lets about one other key in 64 pass per million keys.
+    """
+    word = F.pmod(F.xxhash64(quoted(key)), F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, hash({quoted(key)}) & 63)")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Checkpoint one side of a join, and mark it for broadcast if it measures small enough."""
     table, table_bytes = _checkpoint_sized(table)

@@ -2,95 +2,156 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import partial
-from urllib.parse import quote, unquote
+from bisect import bisect_left
+from collections.abc import Mapping
+from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.sources import files
+from creditloom.sources.bucketed import read_bucketed, save_bucketed
 from creditloom.workspace import checkpoint, concurrently
 
-# Part of the stored layout: an existing store cannot be read with another interval.
-SNAPSHOT_INTERVAL = 16
+# A table is written whole again once its changes exceed both this share of it and this size.
+MAX_CHANGE_SHARE = 0.25
+MIN_COMPACTION_BYTES = 32 * 1024 * 1024
+
+# This many folders of changes are folded into one, which bounds what a read has to open.
+MAX_CHANGE_FOLDERS = 32
 
 _VERSION = "_version"
 
 
+class _Layout(NamedTuple):
+    """The versions whose folders make up a table, and their sizes."""
+
+    snapshot: int
+    snapshot_bytes: int
+    changes: list[int]
+    change_bytes: int
+
+
 class KeyedStore:
     """One or more keyed tables that a single writer changes together, in named all-or-nothing batches.
 
-    A batch writes only its changed rows, to ``<table>/<version>``, and counts once its marker is in ``_commits``.
-    Every sixteenth version holds the whole table instead, which bounds what a read has to combine.
-    Committed folders are never touched again, so readers are safe during a merge and after a failed one.
+    A table is a snapshot, bucketed by its key, and the rows changed since. A batch writes only its own rows, to
+    ``<table>/<version>``, and counts once its marker is in ``_commits``. Reading shuffles the changes but never the
+    snapshot. Committed folders are not touched again, so readers are safe during a merge and after a failed one.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str]):
         self._spark = spark
         self._path = path
         self._keys = dict(keys)
-        self._schemas = {}
 
-    def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in files.list_names(self._spark, f"{self._path}/_commits")]
+    def versions(self) -> int:
+        """How many batches are committed. Their markers are probed by doubling and halving, and never listed."""
+        limit = 1
+        while self._is_committed(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=lambda version: not self._is_committed(version))
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name is committed."""
+        attempts = map(int, files.list_names(self._spark, self._attempts(batch)))
+        return any(self._is_committed(version) and self._manifest(version)["batch"] == batch for version in attempts)
+
+    def read(self, table: str, keys: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
+        """One table as of the last committed batch.
 
-    def read(self, table: str) -> DataFrame:
-        """One table as of the last committed batch."""
-        return self._read_as_of(table, self._last_version())
+        ``keys`` narrows it to the keys that occur there. ``pending`` shows it as it would be with those rows upserted.
+        """
+        return self._assemble(table, self._layouts()[table], keys, pending)
 
     def read_all(self) -> list[DataFrame]:
         """Every table as of one and the same batch, even if another is committed meanwhile."""
-        version = self._last_version()
-        return [self._read_as_of(table, version) for table in self._keys]
+        layouts = self._layouts()
+        return [self._assemble(table, layouts[table]) for table in self._keys]
 
     def commit(self, batch: str, **changes: DataFrame) -> bool:
         """Replace or insert the given rows of every table by key. Returns False if the batch was committed before."""
         if changes.keys() != self._keys.keys():
             raise ValueError(f"A batch must give the changes of exactly these tables: {', '.join(self._keys)}.")
-        committed = self.batches()
-        if batch in committed:
+        if self.has_batch(batch):
             return False
-        version = len(committed)
-        concurrently(self._spark, [partial(self._write, table, version, rows) for table, rows in changes.items()])
-        files.touch(self._spark, f"{self._path}/_commits/{version:09d}-{quote(batch, safe='')}")
+        version = self.versions()
+        before = self._layouts() if version else {}
+        writes = [partial(self._write, table, version, before.get(table), rows) for table, rows in changes.items()]
+        layouts = {table: layout._asdict() for table, layout in zip(changes, concurrently(self._spark, writes))}
+        files.write_json(self._spark, self._folder("_manifests", version), {"batch": batch, "tables": layouts})
+        files.touch(self._spark, f"{self._attempts(batch)}/{version}")
+        files.touch(self._spark, self._folder("_commits", version))
         return True
 
-    def _write(self, table: str, version: int, rows: DataFrame) -> None:
-        if version and version % SNAPSHOT_INTERVAL == 0:
-            rows = checkpoint(rows)
-            rows = self._without_keys_of(table, self._read_as_of(table, version - 1), rows).unionByName(rows)
-        rows, folder = rows.withColumn(_VERSION, F.lit(version)), self._folder(table, version)
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the current tables no longer use. They may be removed once older readers have finished."""
+        return [
+            self._folder(table, version)
+            for table, layout in self._layouts().items()
+            for version in map(int, files.list_names(self._spark, f"{self._path}/{table}"))
+            if version != layout.snapshot and version < min(layout.changes, default=layout.snapshot)
+        ]
+
+    def _write(self, table: str, version: int, before: _Layout | None, rows: DataFrame) -> _Layout:
+        folder = self._folder(table, version)
+        if not before or before.change_bytes > max(MAX_CHANGE_SHARE * before.snapshot_bytes, MIN_COMPACTION_BYTES):
+            whole = self._assemble(table, before, pending=checkpoint(rows)) if before else rows
+            save_bucketed(whole, folder, self._keys[table])
+            return _Layout(version, files.size_of(self._spark, folder), [], 0)
+        rows = rows.withColumn(_VERSION, F.lit(version))
+        if len(before.changes) >= MAX_CHANGE_FOLDERS:
+            rows = self._newest(table, rows.unionByName(self._changes(table, before, rows)))
+            before = before._replace(changes=[], change_bytes=0)
         files.replacing(rows, folder).parquet(folder)
-        self._schemas[table] = rows.schema
-
-    def _last_version(self) -> int:
-        committed = self.batches()
-        if not committed:
+        change_bytes = before.change_bytes + files.size_of(self._spark, folder)
+        return before._replace(changes=[*before.changes, version], change_bytes=change_bytes)
+
+    def _assemble(
+        self, table: str, layout: _Layout, keys: DataFrame | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
+        key = self._keys[table]
+        snapshot = read_bucketed(self._spark, self._folder(table, layout.snapshot))
+        parts = [snapshot.withColumn(_VERSION, F.lit(layout.snapshot))]
+        if layout.changes:
+            parts.append(self._changes(table, layout, parts[0]))
+        if pending is not None:
+            parts.append(pending.withColumn(_VERSION, F.lit(max(layout.changes, default=layout.snapshot) + 1)))
+        if keys is not None:
+            parts = [part.join(keys.select(key).hint("shuffle_hash"), key, "left_semi") for part in parts]
+        rows = parts[0]
+        if len(parts) > 1:
+            changes = reduce(DataFrame.unionByName, parts[1:])
+            # A null-safe join could not use the buckets, so the null key is settled among the changes.
+            unchanged = rows.where(F.isnotnull(key)).join(changes.select(key).hint("shuffle_hash"), key, "left_anti")
+            rows = unchanged.unionByName(self._newest(table, changes.unionByName(rows.where(F.isnull(key)))))
+        return rows.select(*snapshot.columns)
+
+    def _changes(self, table: str, layout: _Layout, like: DataFrame) -> DataFrame:
+        folders = (self._folder(table, version) for version in layout.changes)
+        return self._spark.read.schema(like.schema).parquet(*folders)
+
+    def _newest(self, table: str, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self._keys[table]).orderBy(F.desc(_VERSION))
+        return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _layouts(self) -> dict[str, _Layout]:
+        versions = self.versions()
+        if not versions:
             raise FileNotFoundError(f"Nothing has been stored at {self._path} yet.")
-        return len(committed) - 1
-
-    def _read_as_of(self, table: str, version: int) -> DataFrame:
-        snapshot = version - version % SNAPSHOT_INTERVAL
-        rows = self._read_versions(table, [snapshot])
-        if version == snapshot:
-            return rows.drop(_VERSION)
-        newest = changes = self._read_versions(table, range(snapshot + 1, version + 1))
-        if version > snapshot + 1:
-            newest_first = Window.partitionBy(self._keys[table]).orderBy(F.desc(_VERSION))
-            newest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
-        return self._without_keys_of(table, rows, changes).unionByName(newest).drop(_VERSION)
+        return {table: _Layout(**layout) for table, layout in self._manifest(versions - 1)["tables"].items()}
 
-    def _folder(self, table: str, version: int) -> str:
-        return f"{self._path}/{table}/{version:09d}"
+    def _manifest(self, version: int) -> dict:
+        return files.read_json(self._spark, self._folder("_manifests", version))
 
-    def _read_versions(self, table: str, versions: Iterable[int]) -> DataFrame:
-        reader = self._spark.read.schema(self._schemas[table]) if table in self._schemas else self._spark.read
-        rows = reader.parquet(*(self._folder(table, version) for version in versions))
-        self._schemas[table] = rows.schema
-        return rows
+    def _is_committed(self, version: int) -> bool:
+        return files.exists(self._spark, self._folder("_commits", version))
 
-    def _without_keys_of(self, table: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        key = F.col(self._keys[table])
-        return rows.join(changes.select(key.alias("_changed")), key.eqNullSafe(F.col("_changed")), "left_anti")
+    def _attempts(self, batch: str) -> str:
+        """The folder with an empty file for each version under which the batch was about to be committed."""
+        return f"{self._path}/_batches/name={quote(batch, safe='')}"
+
+    def _folder(self, table: str, version: int) -> str:
+        return f"{self._path}/{table}/{version:09d}"

@@ -101,8 +101,11 @@ def test_customer_split_keeps_each_customer_on_one_side(spark, odd_dir):
     assert customers.customer_id.is_unique and (customers.side == "test").sum() == math.ceil(len(customers) / 5)
 
 
-def test_store_upserts_across_snapshots(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 3)
+@pytest.mark.parametrize(
+    ("limit", "value", "obsolete"), [("MIN_COMPACTION_BYTES", 0, [0, 1, 2, 3]), ("MAX_CHANGE_FOLDERS", 3, [1, 2, 3])]
+)
+def test_store_upserts_across_compactions(spark, table, tmp_path, monkeypatch, limit, value, obsolete):
+    monkeypatch.setattr(store, limit, value)
     expected = {}
     with pytest.raises(FileNotFoundError):
         KeyedStore(spark, str(tmp_path), {"rows": "key"}).read("rows")
@@ -112,6 +115,15 @@ def test_store_upserts_across_snapshots(spark, table, tmp_path, monkeypatch):
         assert not reopened.commit("day/0: a-b", rows=table("key int, value int", [(9, 9)]))
         expected |= dict.fromkeys(keys, batch)
         assert Counter(map(tuple, reopened.read("rows").collect())) == Counter(expected.items())
+    assert reopened.obsolete_folders() == [f"{tmp_path}/rows/{version:09d}" for version in obsolete]
+
+
+def test_store_finds_its_last_commit_without_listing_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "_commits").mkdir()
+    monkeypatch.delattr(files, "list_names")
+    for version in range(20):
+        assert KeyedStore(spark, str(tmp_path), {"rows": "key"}).versions() == version
+        (tmp_path / "_commits" / f"{version:09d}").touch()
 
 
 @pytest.mark.parametrize(
