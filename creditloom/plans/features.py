@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from creditloom.columns import CALENDAR_FEATURES, CUSTOMER_ID, ID_COLUMNS, LABEL, START_TIME, TRANSACTION_ID
 from creditloom.operators import features, splitting
 from creditloom.operators.incremental import CustomerAggregateStore, FeatureStore
-from creditloom.plans.inputs import feature_rows
+from creditloom.plans.inputs import feature_rows, read_payments
 from creditloom.sources.csv import save_csv
 from creditloom.sources.replay import DEFAULT_BATCHES, replay_as_batches
 from creditloom.sources.tables import read_table
-from creditloom.workspace import concurrently, output_folder
+from creditloom.workspace import checkpoint, output_folder
 
 
 def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,15 @@ def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.aggregate_customers(read_table(spark, data_dir, "payments"))
 
 
-def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every payment with its calendar features and its customer's aggregates, saved as CSV in ``features``."""
+def feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv: str | None = None
+) -> DataFrame:
+    """Every payment with its calendar features and its customer's aggregates, saved as CSV in ``features``.
+
+    Reads the payments from the CSV file or folder ``csv``, if one is given.
+    """
     folder = output_folder(spark, "feature_table", output_dir)
-    return save_csv(feature_rows(spark, data_dir), f"{folder}/features")
+    return save_csv(features.build_feature_table(read_payments(spark, data_dir, csv)), f"{folder}/features")
 
 
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +74,7 @@ def stratified_split(
     spark: SparkSession, data_dir: str, test_fraction: float = 0.2, folds: int = 3, seed: int = 42
 ) -> DataFrame:
     """The labelled payments split into train and test with class shares kept, and the train rows dealt into folds."""
-    labelled = _labelled_ids(spark, data_dir).drop(CUSTOMER_ID)
+    labelled = checkpoint(_labelled_ids(spark, data_dir).drop(CUSTOMER_ID))
     return splitting.stratified_split(labelled, test_fraction=test_fraction, folds=folds, seed=seed).drop("draw")
 
 
@@ -88,11 +93,11 @@ def customer_aggregates_upsert(
 ) -> DataFrame:
     """Store the history's customer aggregates, merge the feed in batch by batch, and return the stored table.
 
-    Run again with the same ``output_dir``, it resumes with the first batch that is not merged.
+    Run again with the same ``output_dir``, it merges what is left, including files that the feed has gained.
     """
     folder = output_folder(spark, "customer_aggregates", output_dir)
     store = CustomerAggregateStore(spark, f"{folder}/store")
-    return _merge_feed(spark, data_dir, store, f"{folder}/landing", batches)
+    return _merge_feed(spark, data_dir, store, folder, batches)
 
 
 def feature_table_upsert(
@@ -100,22 +105,18 @@ def feature_table_upsert(
 ) -> DataFrame:
     """Store the history's feature table, merge new and corrected payments in by batch, and return the stored table.
 
-    Run again with the same ``output_dir``, it resumes with the first batch that is not merged.
+    Run again with the same ``output_dir``, it merges what is left, including files that the feed has gained.
     """
     folder = output_folder(spark, "feature_store", output_dir)
     store = FeatureStore(spark, f"{folder}/store")
-    return _merge_feed(spark, data_dir, store, f"{folder}/landing", batches)
+    return _merge_feed(spark, data_dir, store, folder, batches)
 
 
 def _merge_feed(
-    spark: SparkSession, data_dir: str, store: CustomerAggregateStore | FeatureStore, landing: str, batches: int
+    spark: SparkSession, data_dir: str, store: CustomerAggregateStore | FeatureStore, folder: str, batches: int
 ) -> DataFrame:
-    steps = (
-        lambda: store.load_history(read_table(spark, data_dir, "payments")),
-        lambda: replay_as_batches(spark, data_dir, "payment_feed", landing, batches),
-    )
-    _, feed = concurrently(spark, steps)
-    for name, deliveries in feed.items():
+    store.load_history(read_table(spark, data_dir, "payments"))
+    for name, deliveries in replay_as_batches(spark, data_dir, "payment_feed", folder, batches, store.is_merged):
         store.merge(name, deliveries)
     return store.read()
 

@@ -1,7 +1,8 @@
 """The streaming jobs, run over logged tables until they have caught up.
 
-Each job returns its output table. Run again with the same ``output_dir``, it resumes from its checkpoint. To keep one
-running on a live source, build it from :mod:`creditloom.streaming.jobs` and call ``start(every=...)``.
+Each job returns its output table. Run again with the same ``output_dir``, it resumes from its checkpoint and takes in
+the files that its table has gained. To keep one running on a live source, build it from
+:mod:`creditloom.streaming.jobs` and call ``start(every=...)``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from creditloom.operators.distribution import QUARTILES, Distribution, with_fenc
 from creditloom.operators.features import aggregate_customers
 from creditloom.operators.rfm import add_recency, combine_activity, customer_activity
 from creditloom.sources import files
+from creditloom.sources.bucketed import is_bucketed, read_bucketed, save_bucketed
 from creditloom.sources.exports import account_for_lines, read_lines, restore_exports
 from creditloom.sources.replay import DEFAULT_BATCHES, files_per_batch, replay_as_stream
 from creditloom.sources.tables import read_table, save_table_once
@@ -22,12 +24,19 @@ from creditloom.workspace import concurrently, output_folder
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    exports: str | None = None,
 ) -> DataFrame:
-    """Load the archived exports as they land, and return what the typed table and the quarantine hold from each."""
+    """Load exports as they land, and return what the typed table and the quarantine hold from each.
+
+    Watches the folder ``exports``, or else restores the exports archived in the data folder.
+    """
     folder = output_folder(spark, "stream_csv_ingest", output_dir)
-    landing = f"{folder}/landing"
-    if not files.is_complete(spark, landing):
+    landing = exports or f"{folder}/landing"
+    if exports is None and not files.is_complete(spark, landing):
         restore_exports(read_table(spark, data_dir, "export_lines"), landing)
     batch_size = files_per_batch(read_lines(spark, landing).inputFiles(), batches)
     accounts = account_for_lines(jobs.checked_exports(spark, landing, folder, batch_size).catch_up())
@@ -39,7 +48,7 @@ def stream_customer_aggregates(
 ) -> DataFrame:
     """Each customer's total, mean, count and spread, kept current as the feed arrives."""
     folder = output_folder(spark, "stream_customer_aggregates", output_dir)
-    feed = replay_as_stream(spark, data_dir, "payment_feed", f"{folder}/landing", batches)
+    feed = replay_as_stream(spark, data_dir, "payment_feed", folder, batches)
     return jobs.live_customer_aggregates(feed, folder).catch_up()
 
 
@@ -51,7 +60,7 @@ def stream_rfm(
     The history is summarised once and kept beside the stream, so no restart can count it twice.
     """
     folder = output_folder(spark, "stream_rfm", output_dir)
-    feed = replay_as_stream(spark, data_dir, "payment_feed", f"{folder}/landing", batches)
+    feed = replay_as_stream(spark, data_dir, "payment_feed", folder, batches)
     steps = (
         lambda: save_table_once(customer_activity(read_table(spark, data_dir, "payments")), f"{folder}/history"),
         jobs.live_customer_activity(feed, folder).catch_up,
@@ -62,14 +71,20 @@ def stream_rfm(
 def stream_daily_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """The feed day by day: gaps, late deliveries, and amounts that the history would call outliers."""
+    """The feed day by day: gaps, late deliveries, and amounts that the history would call outliers.
+
+    The fences are set by the first run and kept in ``fences.json``, so every count uses the same ones.
+    """
     folder = output_folder(spark, "stream_daily_profile", output_dir)
 
     def history_fences() -> tuple[float | None, float | None]:
         quartiles = Distribution.of(read_table(spark, data_dir, "payments"), [AMOUNT]).quantiles(**QUARTILES)
         return tuple(with_fences(quartiles).select("lower_bound", "upper_bound").first())
 
-    steps = (lambda: replay_as_stream(spark, data_dir, "payment_feed", f"{folder}/landing", batches), history_fences)
+    steps = (
+        lambda: replay_as_stream(spark, data_dir, "payment_feed", folder, batches),
+        lambda: files.remember(spark, f"{folder}/fences.json", history_fences),
+    )
     return jobs.daily_profile(*concurrently(spark, steps), folder).catch_up()
 
 
@@ -84,9 +99,16 @@ def stream_score_payments(
 ) -> DataFrame:
     """A score for each delivery as it arrives, from its own time and its customer's aggregates in the history."""
     folder = output_folder(spark, "stream_score_payments", output_dir)
+
+    def stored_customers() -> DataFrame:
+        path = f"{folder}/customers"
+        if not is_bucketed(spark, path):
+            save_bucketed(aggregate_customers(read_table(spark, data_dir, "payments")), path, CUSTOMER_ID)
+        return read_bucketed(spark, path)
+
     steps = (
-        lambda: replay_as_stream(spark, data_dir, "payment_feed", f"{folder}/landing", batches),
-        lambda: save_table_once(aggregate_customers(read_table(spark, data_dir, "payments")), f"{folder}/customers"),
+        lambda: replay_as_stream(spark, data_dir, "payment_feed", folder, batches),
+        stored_customers,
         lambda: ModelRegistry(spark, registry or data_dir).load(model_name, stage),
     )
     return jobs.scored_payments(*concurrently(spark, steps), folder).catch_up()
@@ -104,7 +126,7 @@ def score_requests_stream(
     """A score for each valid request as it arrives. Invalid ones are quarantined and never stop the stream."""
     folder = output_folder(spark, "score_requests_stream", output_dir)
     model = ModelRegistry(spark, registry or data_dir).load(model_name, stage)
-    requests = replay_as_stream(spark, data_dir, "score_requests", f"{folder}/landing", batches)
+    requests = replay_as_stream(spark, data_dir, "score_requests", folder, batches)
     scores = jobs.scored_requests(requests, model, folder).catch_up().where("status = 'accepted'")
     return scores.select("request_id", "received_at", CUSTOMER_ID, "version_id", "risk_probability", "risk_label")
 
@@ -121,5 +143,5 @@ def stream_hourly_scoring_report(
     """The scoring stream hour by hour: traffic, rejected requests, high-risk decisions and mean risk."""
     folder = output_folder(spark, "stream_hourly_scoring_report", output_dir)
     model = ModelRegistry(spark, registry or data_dir).load(model_name, stage)
-    requests = replay_as_stream(spark, data_dir, "score_requests", f"{folder}/landing", batches)
+    requests = replay_as_stream(spark, data_dir, "score_requests", folder, batches)
     return jobs.hourly_scoring_report(requests, model, folder).catch_up()

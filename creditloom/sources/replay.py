@@ -1,11 +1,18 @@
-"""Replaying a logged table through an incremental job, as a backfill does. Every row is delivered exactly once."""
+"""Feeding a logged table, which may grow between runs, to an incremental job. Every row is delivered exactly once.
+
+A table grows by new files. Each run records those that it sees for the first time as an *arrival*, in the ``arrivals``
+folder of the job's output. A recorded file that has changed or gone stops the job, because its rows may be counted
+already and could come again under another name.
+"""
 
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator, Sized
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.sources import files
 from creditloom.sources.tables import TABLE_TYPES, read_table, table_path, to_ddl
@@ -13,39 +20,69 @@ from creditloom.sources.tables import TABLE_TYPES, read_table, table_path, to_dd
 DEFAULT_BATCHES = 3
 
 
+class _Arrival(NamedTuple):
+    """Files by path, each with its size and modification time, and the number of batches that they are cut into."""
+
+    files: dict[str, list[int]]
+    batches: int
+
+
 def replay_as_stream(
-    spark: SparkSession, data_dir: str, name: str, landing: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """A table as a file stream with its declared schema, arriving in about ``batches`` micro-batches."""
-    folder, parts = _in_parts(spark, data_dir, name, landing, batches)
-    reader = spark.readStream.schema(to_ddl(TABLE_TYPES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch(parts, batches)).parquet(folder)
+    """A table as a file stream with its declared schema, its new files arriving in about ``batches`` micro-batches.
+
+    A folder is streamed where it lies. A table that is one file cannot grow, and is cut into ``landing`` once.
+    """
+    table, source = read_table(spark, data_dir, name), table_path(data_dir, name)
+    arrivals = _record_arrivals(spark, source, folder, batches)
+    if not files.is_folder(spark, source):
+        source = f"{folder}/landing"
+        if not files.is_complete(spark, source):
+            rows_per_file = max(1, math.ceil(table.count() / batches))
+            files.replacing(table, source).option("maxRecordsPerFile", rows_per_file).parquet(source)
+    batch_size = files_per_batch(arrivals[-1].files if arrivals else (), batches)
+    return spark.readStream.schema(to_ddl(TABLE_TYPES[name])).option("maxFilesPerTrigger", batch_size).parquet(source)
 
 
 def replay_as_batches(
-    spark: SparkSession, data_dir: str, name: str, landing: str, batches: int = DEFAULT_BATCHES
-) -> dict[str, DataFrame]:
-    """A table cut into about ``batches`` batches, by names that mean the same rows after a restart."""
-    _, parts = _in_parts(spark, data_dir, name, landing, batches)
-    size, schema = files_per_batch(parts, batches), to_ddl(TABLE_TYPES[name])
-    return {
-        f"{name}-from-file-{start}": spark.read.schema(schema).parquet(*parts[start : start + size])
-        for start in range(0, len(parts), size)
-    }
-
-
-def files_per_batch(parts: list[str], batches: int) -> int:
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    batches: int = DEFAULT_BATCHES,
+    is_merged: Callable[[str], bool] = lambda batch: False,
+) -> Iterator[tuple[str, DataFrame]]:
+    """The batches that are not merged yet, at least ``batches`` per arrival, by names that always mean the same rows.
+
+    An arrival's files are dealt into groups. If they are too few, each group is sliced by a hash of its first column.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    for number, arrival in enumerate(_record_arrivals(spark, table_path(data_dir, name), folder, batches)):
+        groups = min(arrival.batches, len(arrival.files))
+        slices = math.ceil(arrival.batches / groups)
+        for part in range(groups * slices):
+            batch, (group, own_slice) = f"{name}-arrival-{number}-part-{part}", divmod(part, slices)
+            if not is_merged(batch):
+                rows = spark.read.schema(schema).parquet(*sorted(arrival.files)[group::groups])
+                yield batch, rows.where(F.pmod(F.xxhash64(rows[0]), F.lit(slices)) == own_slice)
+
+
+def files_per_batch(parts: Sized, batches: int) -> int:
     """The most files a batch can take if the files are to last for ``batches`` batches."""
     return max(1, len(parts) // batches)
 
 
-def _in_parts(spark: SparkSession, data_dir: str, name: str, landing: str, batches: int) -> tuple[str, list[str]]:
-    """A folder that holds the table in enough files. Only a table with too few is copied to ``landing``, once."""
-    table = read_table(spark, data_dir, name)
-    parts = table.inputFiles()
-    if len(parts) >= max(batches, 2):
-        return table_path(data_dir, name), sorted(map(unquote, parts))
-    if not files.is_complete(spark, landing):
-        rows_per_file = max(1, math.ceil(table.count() / batches))
-        files.replacing(table, landing).option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    return landing, sorted(map(unquote, spark.read.schema(table.schema).parquet(landing).inputFiles()))
+def _record_arrivals(spark: SparkSession, source: str, folder: str, batches: int) -> list[_Arrival]:
+    """All arrivals so far, after recording the files that are new."""
+    ledger, unseen = f"{folder}/arrivals", files.stamps(spark, source)
+    entries = (entry for entry in files.list_names(spark, ledger) if entry.endswith(".json"))
+    arrivals = [_Arrival(**files.read_json(spark, f"{ledger}/{entry}")) for entry in entries]
+    for arrival in arrivals:
+        for path, stamp in arrival.files.items():
+            if unseen.pop(path, None) != stamp:
+                raise ValueError(f"{path} has changed or gone since {folder} took it in. Start a new output folder.")
+    if unseen:
+        arrivals.append(_Arrival(unseen, batches))
+        files.remember(spark, f"{ledger}/{len(arrivals):09d}.json", arrivals[-1]._asdict)
+    return arrivals

@@ -10,18 +10,19 @@ from creditloom.functions.numbers import number, sql_double
 from creditloom.functions.times import instant_of, utc_date, utc_hour_start
 from creditloom.models.risk_model import RiskModel
 from creditloom.models.scoring import add_scores, score_requests
-from creditloom.operators.features import add_calendar_features, add_customer_features, aggregate_customers
+from creditloom.operators.features import add_calendar_features, aggregate_customers
+from creditloom.operators.joins import lookup_in_buckets
 from creditloom.operators.rfm import customer_activity
-from creditloom.sources.exports import check_lines, name_lines
+from creditloom.sources.exports import check_lines, locate_lines
 from creditloom.sources.files import require_path
-from creditloom.streaming.sinks import AppendedTable, UpdatedTable
+from creditloom.streaming.sinks import AppendedTable, BatchedTable, UpdatedTable
 
 
-def checked_exports(spark: SparkSession, landing: str, folder: str, files_per_batch: int = 10_000) -> AppendedTable:
+def checked_exports(spark: SparkSession, landing: str, folder: str, files_per_batch: int = 10_000) -> BatchedTable:
     """The checked lines of each CSV export that lands in a folder, partitioned by status as in the batch job."""
     reader = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
-    lines = name_lines(reader.text(require_path(spark, landing), lineSep="\n", recursiveFileLookup=True))
-    return AppendedTable(check_lines(lines), folder, partition_by=["status"])
+    lines = locate_lines(reader.text(require_path(spark, landing), lineSep="\n", recursiveFileLookup=True))
+    return BatchedTable(lines, folder, check_lines, partition_by=["status"])
 
 
 def live_customer_aggregates(deliveries: DataFrame, folder: str) -> UpdatedTable:
@@ -82,8 +83,8 @@ def hourly_scoring_report(requests: DataFrame, model: RiskModel, folder: str) ->
 
 
 def scored_payments(deliveries: DataFrame, customers: DataFrame, model: RiskModel, folder: str) -> AppendedTable:
-    """A score for every delivery, from its own time and its row in a stored table of customer aggregates."""
-    features = add_customer_features(add_calendar_features(deliveries), customers)
+    """A score for every delivery, from its own time and its row in customer aggregates stored in buckets by id."""
+    features = lookup_in_buckets(add_calendar_features(deliveries), customers, CUSTOMER_ID, "transaction_count")
     scores = add_scores(features, model).selectExpr(
         DELIVERY_ID, CUSTOMER_ID, "transaction_count IS NOT NULL AS is_known", "risk_probability", "risk_label"
     )

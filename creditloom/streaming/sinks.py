@@ -1,13 +1,14 @@
-"""The two kinds of output table that streams keep: one that only grows, and one with a current row per key."""
+"""The output tables that streams keep: those that only grow, and one with a current row per key."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from creditloom.sources import files
 from creditloom.sources.store import KeyedStore
 
 
@@ -52,6 +53,29 @@ class AppendedTable(StreamedTable):
         return self._stream.writeStream.format("parquet").option("path", self._table).partitionBy(*self._partition_by)
 
 
+class BatchedTable(StreamedTable):
+    """What a batch operator makes of each micro-batch. Each has a folder ``batch=<id>``, which a replay replaces."""
+
+    def __init__(
+        self, stream: DataFrame, folder: str, operator: Callable[[DataFrame], DataFrame], partition_by: Sequence[str]
+    ):
+        super().__init__(stream, folder)
+        self._operator, self._partition_by = operator, list(partition_by)
+
+    def read(self) -> DataFrame:
+        spark = self._stream.sparkSession
+        if not files.exists(spark, f"{self._table}/batch=*/{self._partition_by[0]}=*"):
+            return self._operator(spark.createDataFrame([], self._stream.schema))
+        return spark.read.parquet(self._table).drop("batch")
+
+    def _writer(self) -> DataStreamWriter:
+        return self._stream.writeStream.foreachBatch(self._write)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        folder = f"{self._table}/batch={batch_id}"
+        files.replacing(self._operator(rows), folder).partitionBy(*self._partition_by).parquet(folder)
+
+
 class UpdatedTable(StreamedTable):
     """The current row per ``key`` of a streaming aggregation. A micro-batch writes only the rows that it changed.
 
@@ -63,7 +87,7 @@ class UpdatedTable(StreamedTable):
         self._store = KeyedStore(aggregation.sparkSession, self._table, {"rows": key})
 
     def read(self) -> DataFrame:
-        if not self._store.batches():
+        if not self._store.versions():
             return self._stream.sparkSession.createDataFrame([], self._stream.schema)
         return self._store.read("rows")
 
