@@ -7,32 +7,47 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import START_TIME, TRANSACTION_ID
 from creditloom.functions.times import parse_formatted_time, parse_iso_time
-from creditloom.sources.csv import MISSING_MARKERS, save_csv
+from creditloom.plans.inputs import restore_partner_files
+from creditloom.sources.csv import MISSING_MARKERS, read_csv, save_csv
 from creditloom.sources.exports import accepted_payments, infer_export_types, ingest_exports, restore_exports
 from creditloom.sources.requests import RECORD_COLUMNS, check_requests, with_status
-from creditloom.sources.tables import read_table, save_table, spread
+from creditloom.sources.tables import read_table, save_table
 from creditloom.workspace import output_folder
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore the archived CSV exports as files and load them as typed payments.
+def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv: str | None = None) -> DataFrame:
+    """Load headed CSV files as one table, with each column's type inferred from all of its values.
+
+    Reads the file or folder ``csv``, or else restores the partner's files that are archived in the data folder.
+    """
+    if csv is None:
+        csv = restore_partner_files(spark, data_dir, f"{output_folder(spark, 'csv_scan', output_dir)}/files")
+    return read_csv(spark, csv)
+
+
+def csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exports: str | None = None
+) -> DataFrame:
+    """Load CSV exports as typed payments: those at ``exports``, or else those archived in the data folder.
 
     Writes the typed table to ``lines/status=accepted`` and the quarantine to ``lines/status=rejected``.
     """
     folder = output_folder(spark, "csv_ingest", output_dir)
-    restore_exports(read_table(spark, data_dir, "export_lines"), f"{folder}/exports")
-    return accepted_payments(ingest_exports(spark, f"{folder}/exports", f"{folder}/lines"))
+    if exports is None:
+        exports = f"{folder}/exports"
+        restore_exports(read_table(spark, data_dir, "export_lines"), exports)
+    return accepted_payments(ingest_exports(spark, exports, f"{folder}/lines"))
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the payments as CSV and load them again, as the next job would, with markers for gaps read as null."""
     folder = output_folder(spark, "csv_export", output_dir)
-    return save_csv(spread(read_table(spark, data_dir, "payments")), f"{folder}/payments", missing=MISSING_MARKERS)
+    return save_csv(read_table(spark, data_dir, "payments"), f"{folder}/payments", missing=MISSING_MARKERS)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each archived export, judged by all of its lines, to spot files that differ."""
-    return infer_export_types(spread(read_table(spark, data_dir, "export_lines")))
+    return infer_export_types(read_table(spark, data_dir, "export_lines"))
 
 
 def parse_start_times(spark: SparkSession, data_dir: str, second_format: str = "MM/dd/yyyy HH:mm:ss") -> DataFrame:
@@ -57,6 +72,6 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the records to ``requests/status=accepted`` and the quarantine to ``requests/status=rejected``.
     """
     folder = output_folder(spark, "validate_requests", output_dir)
-    checked = with_status(check_requests(spread(read_table(spark, data_dir, "score_requests"))))
+    checked = with_status(check_requests(read_table(spark, data_dir, "score_requests")))
     saved = save_table(checked, f"{folder}/requests", partition_by=["status"])
     return saved.select("request_id", "is_valid", "failed_fields", *RECORD_COLUMNS)

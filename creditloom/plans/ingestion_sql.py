@@ -29,11 +29,23 @@ def _decimal(text: str, pattern: str = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
 
 
+def _fields(record: str) -> str:
+    return f"""
+[CASE WHEN text NOT IN {_MARKERS} THEN text END
+ FOR text IN [CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"') ELSE raw END
+              FOR raw IN regexp_extract_all({record} || ',', '{_CSV_FIELD},', 1)]]"""
+
+
+PARTNER_PAYMENTS = f"""
+SELECT f[1] AS transaction_id, f[2]::BIGINT AS settlement_no, f[3] AS customer_id, f[4] AS branch_code,
+       f[5] AS transaction_start_time, f[6]::DOUBLE AS amount, f[7]::DOUBLE AS fee, f[8]::BIGINT AS txn_value,
+       f[9] AS currency_code, f[10]::BIGINT AS country_code, f[11]::BIGINT AS pricing_strategy,
+       f[12] AS product_category, f[13] AS channel_id, f[14] AS provider_id, f[15]::DOUBLE AS reserved, f[16] AS memo
+FROM (SELECT {_fields("record_text")} AS f FROM partner_records WHERE record_no > 1)"""
+
 _EXPORT_FIELD_LISTS = f"""
 SELECT file_name, regexp_full_match(line_text, '{_CSV_FIELD}(,{_CSV_FIELD}){{0,10}}') AS well_formed,
-       [CASE WHEN text NOT IN {_MARKERS} THEN text END
-        FOR text IN [CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"') ELSE raw END
-                     FOR raw IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)]] AS f
+       {_fields("line_text")} AS f
 FROM export_lines WHERE line_no > 1 AND line_text != ''"""
 
 TYPED_EXPORT_LINES = f"""

@@ -1,15 +1,28 @@
-"""The feature table as the jobs build it from a data folder."""
+"""Where the jobs get their payments and features from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.features import add_customer_features, customer_table, payment_features
-from creditloom.sources.tables import read_table, spread
+from creditloom.operators.features import build_feature_table
+from creditloom.sources.archives import restore_files
+from creditloom.sources.csv import read_csv
+from creditloom.sources.exports import with_payment_names
+from creditloom.sources.tables import read_table
+
+
+def read_payments(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+    """The payments in a user's own CSV file or folder, with inferred types, or else those of the data folder."""
+    return read_table(spark, data_dir, "payments") if csv is None else with_payment_names(read_csv(spark, csv))
+
+
+def restore_partner_files(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Lay the archived partner records out as CSV files in ``folder``, and return it."""
+    restore_files(read_table(spark, data_dir, "partner_records"), "record_no", "record_text", folder)
+    return folder
 
 
 def feature_rows(spark: SparkSession, data_dir: str, with_labels: bool = False) -> DataFrame:
     """The feature table of the payment history, optionally with each customer's reviewed label."""
-    payments = read_table(spark, data_dir, "payments")
     labels = read_table(spark, data_dir, "risk_labels") if with_labels else None
-    return add_customer_features(payment_features(spread(payments)), customer_table(payments, labels))
+    return build_feature_table(read_payments(spark, data_dir), labels)

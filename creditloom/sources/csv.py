@@ -27,6 +27,12 @@ _UNUSED_NULL_SPELLING = "\ufdd0\ufdef"
 
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 
+# Holds the text of a record whose number of fields is not the header's.
+_MISFIT = "_misfit_record"
+
+# A quoted field, or one that does not start with a quote.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+
 
 def null_if_marked(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null where the text is exactly one of the markers for a missing value."""
@@ -55,27 +61,36 @@ def read_csv(
     path: str | None,
     schema: StructType | str | None = None,
     missing: Sequence[str] = MISSING_MARKERS,
-    multiline: bool = False,
+    multiline: bool | None = None,
     line_break: str | None = None,
 ) -> DataFrame:
-    """Load a headed CSV file or a folder of them.
+    """Load a headed CSV file, or a folder of them with its subfolders, after checking every record.
 
-    Without a ``schema``, one extra pass settles each column as bigint, double or string. With one, a header or a
-    value that does not fit it fails the job. Fields listed in ``missing`` become null. Set ``multiline`` if quoted
-    fields may hold line breaks; such files cannot be split between tasks. ``line_break`` is detected if not given.
+    Surplus fields and a quote that is never closed raise ValueError; a short record is padded with nulls. Without a
+    ``schema``, all values of a column settle it as bigint, double or string. With one, a header or a value that does
+    not fit it fails the job. Fields listed in ``missing`` become null. Files whose quoted fields hold line breaks
+    cannot be split between tasks. They are recognised by default, and refused if ``multiline`` is False. ``line_break``
+    is detected if not given.
     """
-    reader = _reader(spark, multiline, line_break)
     path = require_path(spark, path)
-    if schema is not None:
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
-    text = reader.csv(path)
-    text = text.select(*(null_if_marked(column(name), missing).alias(name) for name in text.columns))
+    reader = _reader(spark, _has_multiline_fields(spark, path, multiline), line_break)
+    reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord=_MISFIT, unescapedQuoteHandling="RAISE_ERROR")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = reader.csv(path).columns if schema is None else schema.names
+    records = reader.schema(", ".join(f"{quoted(name)} string" for name in [*names, _MISFIT])).csv(path)
+    text = records.select(*(null_if_marked(column(name), missing).alias(name) for name in names), _MISFIT)
+
+    # Spark counts a record's fields only when it parses all of them, so this pass has to use every column.
+    is_too_long = ~F.col(_MISFIT).rlike(rf"^[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+[\r\n]*+\z")
+    widths = (F.max(_type_width(name)) if schema is None else F.count(column(name)) for name in names)
+    too_long, *widths = text.agg(F.min(F.when(is_too_long, F.left(_MISFIT, F.lit(200)))), *widths).first()
+    if too_long is not None:
+        raise ValueError(f"{path} has a record with surplus fields, beyond its header's {len(names)}: {too_long!r}")
     if schema is None:
-        types = {row.column_name: row.inferred_type for row in infer_types(text, text.columns).collect()}
+        types = ["double" if width is None else _TYPES_BY_WIDTH[width] for width in widths]
     else:
-        types = {field.name: field.dataType.simpleString() for field in schema}
-    return text.select(*(_convert(name, types[name]) for name in text.columns))
+        types = [field.dataType.simpleString() for field in schema]
+    return text.select(*(_convert(*typed).alias(typed[0].removeprefix("\N{BOM}")) for typed in zip(names, types)))
 
 
 def save_csv(df: DataFrame | None, path: str, missing: Sequence[str] = ()) -> DataFrame:
@@ -131,6 +146,26 @@ def _reader(spark: SparkSession, multiline: bool, line_break: str | None):
     return reader.option("lineSep", line_break) if line_break else reader
 
 
+def _has_multiline_fields(spark: SparkSession, path: str, multiline: bool | None) -> bool:
+    """Whether records have to be read across lines. Counting quotes by line lets files of any size be split."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    if lines.isEmpty():
+        raise ValueError(f"{path} holds no CSV file with a header.")
+    is_whole = F.col("value").rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    open_files = (
+        lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+        .groupBy(F.col("_metadata.file_path"))
+        .agg(F.count("*").alias("quotes"), F.bool_and(is_whole).alias("whole"))
+        .where("NOT whole")
+    )
+    spanning, unclosed = open_files.selectExpr("min(file_path)", "min(IF(quotes % 2 = 1, file_path, NULL))").first()
+    if unclosed:
+        raise ValueError(f"{unclosed} has an unclosed quote.")
+    if spanning and multiline is False:
+        raise ValueError(f"{spanning} has a line with an unclosed quote. If fields hold line breaks, set multiline.")
+    return bool(spanning or multiline)
+
+
 def _type_width(name: str) -> Column:
     return (
         F.when(parse_integer(name).isNotNull(), _TYPES_BY_WIDTH.index("bigint"))
@@ -145,7 +180,7 @@ def _convert(name: str, data_type: str) -> Column:
         return text
     value = parse_iso_time(name) if data_type == "timestamp" else text.try_cast(data_type)
     failure = F.raise_error(F.concat(F.lit(f"Column {name} holds a value that is no {data_type}: "), text))
-    return F.coalesce(value, F.when(text.isNotNull(), failure)).alias(name)
+    return F.coalesce(value, F.when(text.isNotNull(), failure))
 
 
 def _without_gaps(name: str, data_type: str, markers: Sequence[str]) -> Column:

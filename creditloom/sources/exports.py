@@ -1,19 +1,21 @@
 """CSV exports of payments: typing their lines and setting unusable ones aside.
 
-Exports are read line by line, so files of any size split between tasks and a rejected line keeps its text. One pass
-gives every line a ``status``. Written partitioned by it, ``status=accepted`` is the typed table and
-``status=rejected`` the quarantine, and the two are committed together.
+Exports are read line by line, so files of any size split between tasks and a rejected line keeps its text. A quick pass
+finds the headers, and a second gives every line a ``status``. Written partitioned by it, ``status=accepted`` is the
+typed table and ``status=rejected`` the quarantine, and the two are committed together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import parse_decimal, parse_integer
+from creditloom.sources.archives import restore_files
 from creditloom.sources.csv import DIALECT, infer_types, null_if_marked
-from creditloom.sources.files import replacing, require_path
+from creditloom.sources.files import require_path
 from creditloom.sources.tables import PAYMENT_TYPES, save_table
+from creditloom.workspace import checkpoint_measured
 
 # The header fields of an export, in order, and the payment columns they hold.
 EXPORT_FIELDS = {
@@ -30,6 +32,7 @@ EXPORT_FIELDS = {
     "PricingStrategy": "pricing_strategy",
 }
 HEADER = ",".join(EXPORT_FIELDS)
+_HEADER_SPELLINGS = (HEADER, ",".join(f'"{field}"' for field in EXPORT_FIELDS))
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -37,7 +40,7 @@ _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(EXPORT_FIELDS) - 1}}}+\z"
 
 _PARSERS = {"bigint": (parse_integer, "a 64-bit integer"), "double": (parse_decimal, "a finite decimal number")}
-_PARTS_FOLDER_PREFIX = "file_name="
+_RESTORED_PART = r"^file_name=([^/]++)/part=\d++/"
 
 
 def with_payment_names(df: DataFrame) -> DataFrame:
@@ -46,28 +49,21 @@ def with_payment_names(df: DataFrame) -> DataFrame:
 
 
 def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Lay an archive of (file_name, line_no, line_text) out as files.
-
-    Each export becomes a folder ``file_name=<name>``, so that several tasks can write the parts of a large one.
-    """
-    order = ("file_name", "line_no")
-    lines = archive.repartitionByRange(*order).sortWithinPartitions(*order).select("file_name", "line_text")
-    replacing(lines, folder).partitionBy("file_name").text(folder)
+    """Lay an archive of (file_name, line_no, line_text) out as files."""
+    restore_files(archive, "line_no", "line_text", folder)
 
 
 def read_lines(spark: SparkSession, path: str | None) -> DataFrame:
-    """The (file_name, line_text) of all exports at ``path``."""
-    return name_lines(spark.read.text(require_path(spark, path), lineSep="\n", recursiveFileLookup=True))
-
-
-def name_lines(text_scan: DataFrame) -> DataFrame:
-    """Label the lines of a batch or streaming text scan with their export, be it one file or a folder of parts."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name_of_parts = _unescape(_unescape(F.substr(folder, F.lit(len(_PARTS_FOLDER_PREFIX) + 1))))
-    name = F.when(folder.startswith(_PARTS_FOLDER_PREFIX), name_of_parts)
-    return text_scan.select(
-        name.otherwise(_unescape(F.col("_metadata.file_name"))).alias("file_name"),
-        F.expr("IF(endswith(value, chr(13)), left(value, length(value) - 1), value)").alias("line_text"),
+    """The lines of all exports at ``path``, as :func:`locate_lines` gives them."""
+    return locate_lines(spark.read.text(require_path(spark, path), lineSep="\n", recursiveFileLookup=True))
+
+
+def locate_lines(text_scan: DataFrame) -> DataFrame:
+    """Each ``line_text`` of a batch or streaming scan, its ``file_path``, and whether it is ``in_first_split``."""
+    return text_scan.selectExpr(
+        "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
+        "_metadata.file_path",
+        "_metadata.file_block_start = 0 AS in_first_split",
     )
 
 
@@ -89,11 +85,14 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Give each (file_name, line_text) a status: header, empty, accepted or rejected.
+    """Give each located line of whole files its ``file_name`` and a status: header, empty, accepted or rejected.
 
-    Accepted lines carry the typed payment columns; rejected ones carry their text and a reason.
+    Accepted lines carry the typed payment columns; rejected ones carry their text and a reason. A file that does not
+    open with the header may mean other things by its fields, so all its lines are rejected. So is a repeated header.
     """
-    values, problems = [], [F.col("shape_problem")]
+    headers, foreign_files = _find_headers(lines)
+    in_foreign_file = F.when(F.col("file_path").isin(foreign_files), "file lacks the expected header")
+    values, problems = [], [in_foreign_file, F.col("shape_problem")]
     for field, name in EXPORT_FIELDS.items():
         if PAYMENT_TYPES[name] in _PARSERS:
             parse, expected = _PARSERS[PAYMENT_TYPES[name]]
@@ -102,15 +101,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
             problems.append(F.when(unreadable, f"{field} is not {expected}"))
         else:
             values.append(F.col(field).alias(f"typed_{name}"))
-    status = F.expr(
-        f"""CASE WHEN line_text = '' THEN 'empty' WHEN line_text = '{HEADER}' THEN 'header'
-                 WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"""
-    )
+    status = F.expr("CASE WHEN line_text = '' THEN 'empty' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END")
     return (
-        split_fields(lines)
+        split_fields(lines.where(~F.col("line_text").isin(*_HEADER_SPELLINGS)))
         .select("*", *values)
         .withColumn("reason", F.coalesce(*problems))
         .withColumn("status", status)
+        .unionByName(headers, allowMissingColumns=True)
+        .withColumn("file_name", _export_name(F.col("file_path")))
         .selectExpr(
             "file_name",
             *(f"IF(status = 'accepted', typed_{name}, NULL) AS {name}" for name in PAYMENT_TYPES),
@@ -131,22 +129,16 @@ def accepted_payments(checked: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
-    """The (file_name, line_text, reason) of every unusable line, including a header that a file repeats."""
-    repeated_headers = (
-        checked.where("status = 'header'")
-        .groupBy("file_name")
-        .agg((F.count("*") - 1).cast("int").alias("repeats"))
-        .select("file_name", F.explode(F.array_repeat(F.lit(HEADER), "repeats")), F.lit("repeated header"))
-    )
-    return checked.where("status = 'rejected'").select("file_name", "line_text", "reason").union(repeated_headers)
+    """The (file_name, line_text, reason) of every unusable line."""
+    return checked.where("status = 'rejected'").select("file_name", "line_text", "reason")
 
 
 def account_for_lines(checked: DataFrame) -> DataFrame:
     """Per export, what became of its lines (the four counts add up to all of them) and the amount accepted."""
     return checked.groupBy("file_name").agg(
         F.expr("count_if(status = 'accepted') AS accepted_rows"),
-        F.expr("count_if(status = 'rejected') + greatest(count_if(status = 'header') - 1, 0) AS rejected_rows"),
-        F.expr("least(count_if(status = 'header'), 1) AS header_lines"),
+        F.expr("count_if(status = 'rejected') AS rejected_rows"),
+        F.expr("count_if(status = 'header') AS header_lines"),
         F.expr("count_if(status = 'empty') AS empty_lines"),
         F.expr("coalesce(sum(amount), 0) AS total_amount"),
     )
@@ -159,5 +151,32 @@ def infer_export_types(archive: DataFrame) -> DataFrame:
     return infer_types(split_fields(lines), list(EXPORT_FIELDS), by=["file_name"])
 
 
+def _find_headers(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All header lines with their status and reason, and the paths of the files that open with another line."""
+    header = F.when(F.col("line_text").isin(*_HEADER_SPELLINGS), F.col("line_text"))
+    kinds = (
+        lines.where("line_text != ''")
+        .withColumn("place", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
+        .groupBy("file_path", header.alias("line_text"))
+        .agg(F.count("*").alias("copies"), F.min("place").alias("place"))
+        .withColumn("opens", F.col("place").eqNullSafe(F.min("place").over(Window.partitionBy("file_path"))))
+    )
+    foreign = F.expr("collect_set(IF(opens AND line_text IS NULL, file_path, NULL))")
+    kinds, measured = checkpoint_measured(kinds, foreign=foreign)
+    copies = kinds.where("line_text IS NOT NULL").selectExpr("*", "explode(sequence(1, copies)) AS copy")
+    headers = copies.selectExpr(
+        *("file_path", "line_text"),
+        "IF(opens AND copy = 1, 'header', 'rejected') AS status",
+        "'repeated header' AS reason",
+    )
+    return headers, measured["foreign"]
+
+
+def _export_name(file_path: Column) -> Column:
+    """The name of a file, or of the archived export that it is a restored part of."""
+    restored = F.regexp_extract(F.substring_index(file_path, "/", -3), _RESTORED_PART, 1)
+    return _unescape(F.when(restored != "", _unescape(restored)).otherwise(F.substring_index(file_path, "/", -1)))
+
+
 def _unescape(path_part: Column) -> Column:
     return F.url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))

@@ -31,8 +31,9 @@ REQUEST_FIELDS = (
 )
 RECORD_COLUMNS = tuple(field.column for field in REQUEST_FIELDS)
 
-_JSON_INTEGER = r"^-?(?:0|[1-9]\d*+)(?:\.0++)?\z"
-_JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Everything up to the next number that stands outside a string and is not in the place of a name, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?!\s*+:)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -68,10 +69,12 @@ def _with_field_texts(requests: DataFrame) -> DataFrame:
     """Add the text of each declared field, and whether the body is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the middle of a
-    three-element array, between two seals that it cannot imitate because they hold its own hash.
+    three-element array, between two seals that it cannot imitate because they hold its own hash. Its numbers are put in
+    quotes first, because Spark would round their digits to those of a double.
     """
     seal_object = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), seal_object, F.lit(","), "body", F.lit(","), seal_object, F.lit("]}"))
+    body = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
+    sealed = F.concat(F.lit('{"items":['), seal_object, F.lit(","), body, F.lit(","), seal_object, F.lit("]}"))
     fields = ", ".join(f"{field.name}: string" for field in REQUEST_FIELDS)
     parsed = F.from_json(sealed, f"items array<struct<seal: string, {fields}>>, broken string", _STRICT_JSON)
     is_object = F.expr(
@@ -89,13 +92,21 @@ def _with_field_texts(requests: DataFrame) -> DataFrame:
 def _typed(field: RequestField) -> Column:
     """The field's text as a number, or null if it is not a finite JSON number of the declared kind."""
     text = field.name
-    is_number = f"{text} RLIKE r'{_JSON_NUMBER}'"
+    is_number = rf"{text} RLIKE r'^{_NUMBER}\z'"
     if not field.integer:
         return F.expr(f"IF({is_number} AND abs(double({text})) < double('inf'), double({text}), NULL)")
-    # Plain digits do not pass through a double, which would lose the low bits of a large id.
-    digits = f"""CASE WHEN {text} RLIKE r'{_JSON_INTEGER}' THEN substring_index({text}, '.', 1)
-        WHEN {is_number} AND double({text}) % 1 = 0 THEN string(try_cast(double({text}) AS DECIMAL(38, 0))) END"""
-    return F.expr(f"try_cast({digits} AS BIGINT)")
+    return F.expr(f"IF({is_number}, coalesce(try_cast({text} AS BIGINT), {_whole_number_sql(text)}), NULL)")
+
+
+def _whole_number_sql(text: str) -> str:
+    """A JSON number as a bigint, or null if it is not whole or too large. This is decided on its digits, exactly."""
+    digits = f"replace(regexp_extract({text}, '^[^eE]*', 0), '.')"
+    significant = f"trim(TRAILING '0' FROM {digits})"
+    decimals = rf"length(regexp_extract({text}, r'\.(\d+)'))"
+    exponent = f"double(regexp_extract({text} || 'e0', '[eE]([^e]+)'))"
+    zeros = f"({exponent} - {decimals} + length({digits}) - length({significant}))"
+    return f"""CASE WHEN {significant} IN ('', '-') THEN 0
+        WHEN {zeros} >= 0 AND {zeros} < 19 THEN try_cast({significant} || repeat('0', int({zeros})) AS BIGINT) END"""
 
 
 def _fails(field: RequestField) -> Column:

@@ -6,6 +6,7 @@ import math
 import random
 import re
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -27,6 +28,11 @@ from creditloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, physical_plan
 from tests.odd_tables import ODD_TEXTS
 
+NEARLY_WHOLE_NUMBERS = (
+    *("9007199254740993.0", "123456789012345678.5", "1.00000000000000001", "1e-400", "9223372036854775807.0"),
+    *("-9223372036854775808.00", "9.223372036854775808e18", "1200e-2", "1250e-2", "-0.0", "0e999", "0.0012E+4", "1e19"),
+)
+
 
 def test_csv_loads_with_inferred_types_and_saves_again(spark, tmp_path):
     source = tmp_path / "data.csv"
@@ -108,9 +114,22 @@ def test_ingestion_accounts_for_every_line_and_explains_rejections(spark, tmp_pa
         checked = ingest_exports(spark, tmp_path / "in", str(tmp_path / "out"))
     assert accepted_payments(checked).collect() == [(1, 2, 2.5, *[None] * 8)] * 2
     assert sorted(quarantined_lines(checked).collect()) == sorted(("a b+c.csv", *entry) for entry in rejected.items())
+    assert spark.read.parquet(str(tmp_path / "out" / "status=rejected")).count() == len(rejected)
     assert account_for_lines(checked).collect() == [("a b+c.csv", 2, 5, 1, 1, 5.0)]
 
 
+def test_a_file_with_another_header_is_quarantined_whole(spark, tmp_path):
+    swapped = HEADER.replace("TransactionId,CustomerId", "CustomerId,TransactionId")
+    quoted = ",".join(f'"{field}"' for field in EXPORT_FIELDS)
+    (tmp_path / "in").mkdir()
+    for name, first_line in {"swapped": swapped, "headless": "5,6", "quoted": quoted}.items():
+        (tmp_path / "in" / name).write_text(f"{first_line}\n1,2\n")
+    checked = ingest_exports(spark, tmp_path / "in", str(tmp_path / "out"))
+    accounts = {row.file_name: row[1:4] for row in account_for_lines(checked).collect()}
+    assert accounts == {"swapped": (0, 2, 0), "headless": (0, 2, 0), "quoted": (1, 0, 1)}
+    assert {row.reason for row in quarantined_lines(checked).collect()} == {"file lacks the expected header"}
+
+
 def test_header_names_become_payment_names(table):
     renamed = with_payment_names(table("CustomerId string, Value int, x int", []))
     assert renamed.columns == ["customer_id", "txn_value", "x"]
@@ -122,15 +141,15 @@ def check_body(body):
 
     def typed(value, field):
         if isinstance(value, str) and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", value):
-            value = json.loads(value)
-        if type(value) not in (int, float) or not math.isfinite(value):
+            value = Decimal(value)
+        if type(value) not in (int, Decimal) or not math.isfinite(value):
             return None
         if not field.integer:
             return float(value)
         return int(value) if value == int(value) and -(2**63) <= value < 2**63 else None
 
     try:
-        record = json.loads(body, parse_constant=refuse)
+        record = json.loads(body, parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         record = None
     if not isinstance(record, dict):
@@ -147,6 +166,9 @@ def test_requests_are_judged_like_a_strict_json_parser(table):
     )
     tails = ["", " ", " x", "{}", ",{}", "]}", '],"items":[{},{}', '],"x":[{}', ',{"seal":"1"}]}']
     draw, bodies = random.Random(4), [*(valid + tail for tail in tails), f"[{valid}]", valid.replace("0,", "NaN,")]
+    for number in (*NEARLY_WHOLE_NUMBERS, *(f'"{number}"' for number in NEARLY_WHOLE_NUMBERS), "1, 2: 3"):
+        bodies.append(valid.replace("9223372036854775807", number))
+    bodies.append(valid.replace('"x": [', '"x": [' + '1.5, "\\\\", ' * 50_000))
     for _ in range(20_000):
         body = valid.replace("9223372036854775807", "41")
         for _ in range(draw.randint(1, 2)):
@@ -175,9 +197,9 @@ def test_reading_a_table_names_what_is_absent(spark, table, tmp_path):
 def test_replay_delivers_every_row_once(spark, odd_dir, tmp_path, stored_files):
     feed, folder = read_table(spark, odd_dir, "payment_feed"), tmp_path / "data 100%"
     feed.repartition(stored_files).write.parquet(str(folder / "payment_feed.parquet"))
-    batches = replay_as_batches(spark, folder, "payment_feed", str(folder / "landing"), batches=3)
-    assert len(batches) >= 3
-    assert (folder / "landing").exists() == (stored_files == 1)
+    batches = dict(replay_as_batches(spark, folder, "payment_feed", str(folder / "out"), batches=3))
+    assert len(batches) >= 3 and not list((folder / "out").rglob("*.parquet"))
+    assert dict(replay_as_batches(spark, folder, "payment_feed", str(folder / "out"), 5)).keys() == batches.keys()
     delivered = [row.delivery_id for batch in batches.values() for row in batch.collect()]
     assert sorted(delivered) == sorted(row.delivery_id for row in feed.collect())
 
