@@ -20,6 +20,7 @@ from creditloom.plans import (
     features,
     ingestion,
     labelling,
+    release,
     scoring,
     streams,
     training,
@@ -29,7 +30,7 @@ from creditloom.sources.tables import save_table
 
 _JOB_MODULES = (
     *(ingestion, exploration, features, labelling, encoding, evidence),
-    *(training, evaluation, scoring, streams, end_to_end),
+    *(training, release, evaluation, scoring, streams, end_to_end),
 )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from creditloom.models.risk_model import NODE_SCHEMA, RiskModel
 from creditloom.operators.scaling import Scaling
 from creditloom.sources import files
-from creditloom.sources.tables import table_path
+from creditloom.sources.tables import save_table_once, table_path
 
 BEST_MODEL = "best_model"
 PRODUCTION, STAGING, ARCHIVED, UNSTAGED = STAGES = ("Production", "Staging", "Archived", "None")
@@ -40,6 +40,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._path = table_path(folder, "model_versions")
+        self._steps = f"{folder}/_registrations"
 
     def load(self, name: str = BEST_MODEL, stage: str = PRODUCTION, family: str | None = None) -> RiskModel:
         """The newest version with this name and stage, and family if given. Raises LookupError if there is none."""
@@ -62,17 +63,32 @@ class ModelRegistry:
                 return
             remaining = table.where(F.col("version_id") > page[-1].version_id)
 
-    def register(self, *entries: tuple[RiskModel, str, str]) -> list[int]:
-        """Save each (model, name, stage) as a new version, all in one write, and return the version ids."""
+    def register(self, *entries: tuple[RiskModel, str, str], once: str | None = None) -> list[int]:
+        """Save each (model, name, stage) as a new version, all in one write, and return the version ids.
+
+        ``once`` names a step that may be repeated after a stop. Its time of registration is fixed before the write, so
+        a repeat finds the versions that it saved and adds none.
+        """
         unknown = {stage for _, _, stage in entries} - set(STAGES)
         if unknown:
             raise ValueError(f"Unknown stage {unknown.pop()!r}; choose one of {', '.join(STAGES)}.")
-        newest = self._table().agg(F.max("version_id")).first()[0] if files.exists(self._spark, self._path) else None
+        now, newest = datetime.now(UTC), None
+        if once:
+            now = datetime.fromisoformat(files.remember(self._spark, f"{self._steps}/{once}.json", now.isoformat))
+        if files.exists(self._spark, self._path):
+            own = F.collect_list(F.when(F.col("registered_at") == now, F.col("version_id")))
+            newest, saved = self._table().agg(F.max("version_id"), own).first()
+            if saved:
+                return sorted(saved)
         versions = [(newest or 0) + 1 + offset for offset in range(len(entries))]
-        rows = pa.concat_tables(_to_row(version, *entry) for version, entry in zip(versions, entries))
-        self._spark.createDataFrame(rows).write.mode("append").parquet(self._path)
+        rows = pa.concat_tables(_to_row(version, now, *entry) for version, entry in zip(versions, entries))
+        self._spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(self._path)
         return versions
 
+    def copy_to(self, folder: str) -> None:
+        """Start the registry of another folder with all versions of this one, unless it has been started."""
+        save_table_once(self._table(), table_path(folder, "model_versions"))
+
     def promote(self, name: str = BEST_MODEL, source: str = STAGING, target: str = PRODUCTION) -> int:
         """Register the newest model of the ``source`` stage again, as the newest of the ``target`` stage."""
         return self.register((self.load(name, source), name, target))[0]
@@ -96,10 +112,10 @@ def _to_models(versions: DataFrame) -> list[RiskModel]:
     ]
 
 
-def _to_row(version_id: int, model: RiskModel, name: str, stage: str) -> pa.Table:
+def _to_row(version_id: int, registered_at: datetime, model: RiskModel, name: str, stage: str) -> pa.Table:
     weights = model.weights or [0.0] * len(model.scalings)
     inputs = [(*scaling, weight) for scaling, weight in zip(model.scalings, weights, strict=True)]
     fields = [values.combine_chunks() for values in model.nodes.columns]
     nodes = pa.ListArray.from_arrays([0, len(model.nodes)], pa.StructArray.from_arrays(fields, NODE_SCHEMA.names))
-    values = (version_id, name, stage, model.family, datetime.now(UTC), model.intercept, inputs)
+    values = (version_id, name, stage, model.family, registered_at, model.intercept, inputs)
     return pa.table([*([value] for value in values), nodes], schema=_SCHEMA)

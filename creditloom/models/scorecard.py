@@ -44,7 +44,7 @@ class Scorecard:
         if not selected:
             return cls(encoder, math.log(events / non_events), {})
         scalings = _unscaled(selected)
-        vectors = to_vectors(encoder.transform(labelled, selected), scalings, label)
+        vectors = checkpoint(to_vectors(encoder.transform(labelled, selected), scalings, label))
         examples = Examples(vectors, events + non_events, scalings)
         [model] = FAMILIES[LOGISTIC_REGRESSION].fit(examples, [Setting(c=c)], 0)
         return cls(encoder, model.intercept, dict(zip(selected, model.weights)))

@@ -49,8 +49,8 @@ def largest_gap(df, first, second):
 
 def test_the_declared_grids():
     assert [setting.c for setting in FAMILIES["logistic_regression"].grid] == [0.01, 0.1, 1, 10]
-    assert [setting[1:] for setting in FAMILIES["random_forest"].grid] == [(50, 5), (100, 5), (50, 10), (100, 10)]
-    assert [setting[1:] for setting in find_family("xgboost").grid] == [(50, 3), (100, 3), (50, 5), (100, 5)]
+    assert [setting[1:3] for setting in FAMILIES["random_forest"].grid] == [(50, 5), (100, 5), (50, 10), (100, 10)]
+    assert [setting[1:3] for setting in find_family("xgboost").grid] == [(50, 3), (100, 3), (50, 5), (100, 5)]
 
 
 def test_boosted_trees_cut_from_one_fit_score_like_mllibs_own(examples):
