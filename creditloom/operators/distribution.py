@@ -76,6 +76,13 @@ class Distribution:
         quantiles = (F.expr(f"{_quantile_sql(p)} AS {name}") for name, p in probabilities.items())
         return self._ranked.groupBy(*self._groups).agg(F.expr("sum(present) AS present_count"), *quantiles)
 
+    def cut_points(self, parts: int) -> dict[str, list[float]]:
+        """For each ungrouped column, the distinct values at the whole ranks that cut it into ``parts`` equal parts."""
+        ranks = (f"(present_total - 1) * {part} DIV {parts}" for part in range(1, parts))
+        values = (F.expr(f"max(IF(present_before <= {rank}, value, NULL))") for rank in ranks)
+        cuts = self._ranked.groupBy("column_name").agg(F.array_distinct(F.array_compact(F.array(*values))))
+        return dict(cuts.collect())
+
     def summary(self) -> DataFrame:
         """Counts, mean, sample deviation, extremes, quartiles, and sample-adjusted skew and excess kurtosis.
 

@@ -133,7 +133,7 @@ def flag_least_engaged(clustered: DataFrame) -> RiskLabels:
 
 
 def label_customers(
-    payments: DataFrame, snapshot: datetime | None = None, clusters: int = 3, seed: int = 42
+    payments: DataFrame, snapshot: datetime | str | None = None, clusters: int = 3, seed: int = 42
 ) -> RiskLabels:
     """From payments to labelled customers: RFM, standardisation, k-means and the high-risk flag."""
     space = CustomerSpace(compute_rfm(payments, snapshot))

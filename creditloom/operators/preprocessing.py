@@ -177,14 +177,15 @@ class Preprocessor:
         schema = StructType([*matrix.schema.fields[:-1], StructField("features", VectorUDT())])
         return matrix.sparkSession.read.schema(schema).parquet(path)
 
-    def to_frame(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def to_frame(self, df: DataFrame, keys: Sequence[str], max_columns: int = MAX_FRAME_COLUMNS) -> DataFrame:
         """The matrix as a wide table: ``keys``, the standardised features and one 0/1 column per category.
 
         Indicators are named ``<column>_<category>``. A name that is no plain identifier, or that Spark could not tell
-        from another, is simplified and has its matrix position appended.
+        from another, is simplified and has its matrix position appended. Raises ValueError if the matrix is wider than
+        ``max_columns``.
         """
-        if self.width > MAX_FRAME_COLUMNS:
-            raise ValueError(f"{self.width} columns are too many for a wide table; use write_matrix instead.")
+        if self.width > max_columns:
+            raise ValueError(f"{self.width} columns are too many; raise max_columns or use write_matrix.")
         name = F.expr(f"left(concat(source_column, '_', category), {_MAX_NAME_LENGTH + 1})")
         indicators = sorted(self.vocabulary.table.select("position", "source_column", name).collect())
         names = _column_names({position: name for position, _, name in indicators}, taken=[*keys, *self.numeric])

@@ -39,15 +39,16 @@ def combine_activity(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def add_recency(activity: DataFrame, snapshot: datetime | None = None) -> DataFrame:
+def add_recency(activity: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
     """The known customers of an activity table with ``recency``, in whole 24-hour periods, and the ``snapshot``.
 
-    The snapshot defaults to 24 hours after the latest payment of all. One without a zone is taken as UTC.
+    The snapshot defaults to 24 hours after the latest payment of all. It may be ISO text, and without a zone it is UTC.
     """
     if snapshot is None:
         activity, measured = checkpoint_measured(activity, latest=F.max(F.unix_micros("last_time")))
         micros = None if measured["latest"] is None else measured["latest"] + MICROS_PER_DAY
     else:
+        snapshot = datetime.fromisoformat(snapshot) if isinstance(snapshot, str) else snapshot
         micros = (snapshot.replace(tzinfo=snapshot.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
     instant = F.timestamp_micros(F.lit(micros).cast("bigint"))
     return activity.where(F.isnotnull(CUSTOMER_ID)).select(
@@ -60,6 +61,6 @@ def add_recency(activity: DataFrame, snapshot: datetime | None = None) -> DataFr
     )
 
 
-def compute_rfm(payments: DataFrame, snapshot: datetime | None = None) -> DataFrame:
+def compute_rfm(payments: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
     """One row per known customer. Recency is null without a readable time, and negative after the snapshot."""
     return add_recency(customer_activity(payments), snapshot).drop("last_time")

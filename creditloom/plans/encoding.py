@@ -9,11 +9,11 @@ from creditloom.columns import AMOUNT_COLUMNS, CUSTOMER_ID, DELIVERY_ID, ENCODED
 from creditloom.functions.numbers import number
 from creditloom.operators.features import add_calendar_features, aggregate_customers, feature_distribution
 from creditloom.operators.joins import lookup
-from creditloom.operators.preprocessing import Preprocessor, Vocabulary
+from creditloom.operators.preprocessing import MAX_FRAME_COLUMNS, Preprocessor, Vocabulary
 from creditloom.operators.scaling import fill_gaps, learn_medians, learn_modes, learn_scalings, standardise
 from creditloom.plans.inputs import feature_rows
 from creditloom.sources.tables import read_table
-from creditloom.workspace import concurrently, output_folder
+from creditloom.workspace import checkpoint, concurrently, output_folder
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,20 +74,20 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, "encoded_feature_matrix", output_dir)
     preprocessor, features = _fitted_with_features(spark, data_dir)
-    encoded = preprocessor.transform(features)
+    columns = (TRANSACTION_ID, *preprocessor.numeric, *preprocessor.slots)
+    encoded = checkpoint(preprocessor.transform(features).select(*columns))
     writes = (
         lambda: preprocessor.write_matrix(encoded, [TRANSACTION_ID], f"{folder}/matrix"),
         lambda: preprocessor.save(f"{folder}/preprocessor"),
     )
     concurrently(spark, writes)
-    width = F.lit(preprocessor.width).alias("width")
-    return encoded.select(TRANSACTION_ID, *preprocessor.numeric, *preprocessor.slots, width)
+    return encoded.withColumn("width", F.lit(preprocessor.width))
 
 
-def encoded_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded matrix as a wide table, with one named indicator column per category."""
+def encoded_feature_frame(spark: SparkSession, data_dir: str, max_columns: int = MAX_FRAME_COLUMNS) -> DataFrame:
+    """The encoded matrix as a wide table, with one named indicator column per category, up to ``max_columns``."""
     preprocessor, features = _fitted_with_features(spark, data_dir)
-    return preprocessor.to_frame(features, [TRANSACTION_ID])
+    return preprocessor.to_frame(features, [TRANSACTION_ID], max_columns)
 
 
 def _history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,28 +1,48 @@
-"""Everything in one restartable run: from raw CSV exports to a saved best model and scored payments."""
+"""Whole flows that start from CSV files: to a labelled training table, or on to a saved model and scored payments."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.columns import CALENDAR_FEATURES, CUSTOMER_ID, ENGINEERED_FEATURES, ID_COLUMNS, LABEL
+from creditloom.columns import (
+    AMOUNT_COLUMNS,
+    CALENDAR_FEATURES,
+    CUSTOMER_ID,
+    ENGINEERED_FEATURES,
+    EXPLORED_CATEGORIES,
+    ID_COLUMNS,
+    LABEL,
+    START_TIME,
+    require_columns,
+)
 from creditloom.models.learners import FAMILIES, Family, find_family
 from creditloom.models.registry import BEST_MODEL, PRODUCTION, ModelRegistry
 from creditloom.models.scoring import add_scores
 from creditloom.models.training import Trainer, best_run, record_runs
-from creditloom.operators.features import build_feature_table
+from creditloom.operators.features import build_feature_table, labelled_rows
 from creditloom.operators.joins import lookup
 from creditloom.operators.labelling import label_customers
+from creditloom.operators.profiling import profile
+from creditloom.operators.splitting import stratified_split
+from creditloom.plans.inputs import read_payments, restore_partner_files
 from creditloom.sources import files
+from creditloom.sources.csv import write_csv
 from creditloom.sources.exports import accepted_payments, ingest_exports, restore_exports
 from creditloom.sources.tables import read_table, save_table
-from creditloom.workspace import output_folder
+from creditloom.workspace import checkpoint, concurrently, output_folder
 
 logger = logging.getLogger(__name__)
 
+PARTNER_SNAPSHOT = datetime(2025, 7, 15, tzinfo=UTC)
+
+# Exports may lack or repeat a transaction id, so it takes more columns to tell rows apart.
+_ROW_KEYS = (*ID_COLUMNS, *CALENDAR_FEATURES)
+
 
 @dataclass(frozen=True)
 class RiskScoringRun:
@@ -67,19 +87,20 @@ class RiskScoringRun:
         files.write_json(self.spark, f"{self.folder}/labels.json", labels.report())
 
     def train(self) -> None:
-        """Write the ``split``, tune each family, record the runs, and register the best model for production."""
-        rows = self._read("labelled").select(*ID_COLUMNS, *ENGINEERED_FEATURES, "cluster", LABEL)
-        # Exports may lack or repeat a transaction id, so it takes more columns to tell rows apart.
-        trainer = Trainer(rows, ENGINEERED_FEATURES, keys=[*ID_COLUMNS, *CALENDAR_FEATURES], seed=self.seed)
-        save_table(trainer.split, f"{self.folder}/split")
+        """Tune each family, record the runs, and register the best model for production, once only."""
+        trainer = Trainer(self._examples(), ENGINEERED_FEATURES, keys=_ROW_KEYS, seed=self.seed)
         runs = trainer.compare(self.families)
-        model = record_runs(self.spark, runs, best_run(runs), self.folder, PRODUCTION)
+        model = record_runs(self.spark, runs, best_run(runs), self.folder, PRODUCTION, once="train")
         files.write_json(self.spark, f"{self.folder}/test_metrics.json", trainer.evaluate(model))
 
     def score(self) -> None:
-        """Score both sides of the split with the registered model, into ``scores``."""
+        """Score both sides of the split, which the seed reproduces, with the registered model into ``scores``."""
         model = ModelRegistry(self.spark, self.folder).load(BEST_MODEL, PRODUCTION)
-        save_table(add_scores(self._read("split").drop("fold"), model), f"{self.folder}/scores")
+        split = stratified_split(self._examples(), _ROW_KEYS, seed=self.seed).drop("fold", "draw")
+        save_table(add_scores(split, model), f"{self.folder}/scores")
+
+    def _examples(self) -> DataFrame:
+        return labelled_rows(self._read("labelled")).select(*ID_COLUMNS, *ENGINEERED_FEATURES, "cluster", LABEL)
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}")
@@ -103,3 +124,38 @@ def exports_to_risk_scores(
         if not files.is_complete(spark, exports):
             restore_exports(read_table(spark, data_dir, "export_lines"), exports)
     return RiskScoringRun(spark, exports, folder, families, seed).run()
+
+
+def own_csv_to_training_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv: str | None = None,
+    snapshot: datetime | str | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Take CSV files with undeclared types through exploration, features and labelling, and return the labelled rows.
+
+    Reads the file or folder ``csv``, with recency measured up to ``snapshot`` or a day after the latest payment.
+    Without ``csv`` it restores the partner's archived files, whose snapshot is 15 July 2025. Writes the ``profile``,
+    the ``features`` and the ``labelled`` table as CSV, and cluster sizes and label counts to ``report.json``.
+    """
+    folder = output_folder(spark, "training_table", output_dir)
+    if csv is None:
+        csv, snapshot = restore_partner_files(spark, data_dir, f"{folder}/files"), snapshot or PARTNER_SNAPSHOT
+    payments = read_payments(spark, data_dir, csv)
+    require_columns(payments, [*ID_COLUMNS, *AMOUNT_COLUMNS, START_TIME, *EXPLORED_CATEGORIES], str(csv))
+    # Every later step reads a few columns only, so the text is parsed once into a columnar table.
+    payments = save_table(payments, f"{folder}/payments")
+    steps = (
+        lambda: label_customers(payments, snapshot, seed=seed),
+        lambda: build_feature_table(payments),
+        lambda: write_csv(profile(payments, AMOUNT_COLUMNS, EXPLORED_CATEGORIES).repartition(1), f"{folder}/profile"),
+    )
+    labels, features, _ = concurrently(spark, steps)
+    files.write_json(spark, f"{folder}/report.json", labels.report())
+    customers = labels.customers.select(CUSTOMER_ID, "frequency", "recency", "cluster", LABEL)
+    labelled = checkpoint(lookup(features, customers, [CUSTOMER_ID], row_count="frequency").drop("frequency"))
+    write_csv(labelled.drop("recency", "cluster", LABEL), f"{folder}/features")
+    write_csv(labelled.drop("recency", "cluster"), f"{folder}/labelled")
+    return labelled

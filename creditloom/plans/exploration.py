@@ -25,15 +25,26 @@ from creditloom.operators.distribution import QUARTILES, Distribution
 from creditloom.operators.features import add_calendar_features, feature_distribution, numeric_features
 from creditloom.operators.profiling import overview, preview, profile
 from creditloom.operators.sketches import estimate_distinct_counts, estimate_outliers, estimate_quantiles
+from creditloom.operators.stability import stability_indexes
 from creditloom.plans.features import training_matrix
+from creditloom.plans.inputs import read_payments
 from creditloom.sources.tables import read_table
 
 _OUTLIER_COLUMNS = ("column_name", "row_count", "lower_bound", "upper_bound", "outlier_count", "outlier_pct")
 
 
-def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report of the gaps, moments, outliers, category diversity and correlation in the raw payments."""
-    return profile(read_table(spark, data_dir, "payments"), AMOUNT_COLUMNS, EXPLORED_CATEGORIES)
+def profile_report(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+    """One report of the gaps, moments, outliers, category diversity and correlation in the raw payments.
+
+    Reads the payments from the CSV file or folder ``csv``, if one is given.
+    """
+    return profile(read_payments(spark, data_dir, csv), AMOUNT_COLUMNS, EXPLORED_CATEGORIES)
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed has drifted from the history in its amounts, its hour of day and each category."""
+    history, feed = (add_calendar_features(read_table(spark, data_dir, name)) for name in ("payments", "payment_feed"))
+    return stability_indexes(history, feed, [*AMOUNT_COLUMNS, "transaction_hour"], CATEGORY_COLUMNS)
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,3 +193,30 @@ SELECT name AS column_name, column_name AS metric, x AS metric_value FROM (
     UNION ALL {_as_metrics(AMOUNT_OUTLIERS, "lower_bound upper_bound outlier_count outlier_pct")}
     UNION ALL {_as_metrics(_AMOUNT_PEARSON, "pearson")}
     UNION ALL {_as_metrics(CATEGORY_DIVERSITY, "num_categories top_category_pct entropy")})"""
+
+_DRIFTING_NUMBERS = (*AMOUNT_COLUMNS, "transaction_hour")
+
+FEED_STABILITY = f"""
+WITH sides AS (
+    SELECT *, false AS is_feed FROM {dated("payments")}
+    UNION ALL BY NAME SELECT *, true AS is_feed FROM {dated("payment_feed")}),
+numbers AS (
+    SELECT is_feed, unnest({list(_DRIFTING_NUMBERS)}) AS feature, unnest([{", ".join(_DRIFTING_NUMBERS)}]) AS x
+    FROM sides),
+edges AS (
+    SELECT feature, [xs[(len(xs) - 1) * i // 10 + 1] FOR i IN range(1, 10)] AS cuts
+    FROM (SELECT feature, list(x ORDER BY x) AS xs FROM numbers WHERE x IS NOT NULL AND NOT is_feed GROUP BY feature)),
+cells AS (
+    SELECT is_feed, feature,
+           CASE WHEN x IS NOT NULL THEN len([cut FOR cut IN coalesce(cuts, []) IF x > cut]) END::VARCHAR
+    FROM numbers LEFT JOIN edges USING (feature)
+    UNION ALL SELECT is_feed, unnest({list(CATEGORY_COLUMNS)}), unnest([{", ".join(CATEGORY_COLUMNS)}]) FROM sides),
+shares AS (
+    SELECT feature, count_if(NOT is_feed) AS old, count_if(is_feed) AS new,
+           greatest(old / greatest(sum(old) OVER (PARTITION BY feature), 1), 0.0001) AS h,
+           greatest(new / greatest(sum(new) OVER (PARTITION BY feature), 1), 0.0001) AS f
+    FROM cells AS cell(is_feed, feature, bin) GROUP BY feature, bin)
+SELECT feature, count(h) AS bins, coalesce(sum((f - h) * ln(f / h)), 0) AS psi,
+       coalesce(sum(new) FILTER (old = 0), 0)::BIGINT AS unseen_rows
+FROM (SELECT unnest({[*_DRIFTING_NUMBERS, *CATEGORY_COLUMNS]}) AS feature) LEFT JOIN shares USING (feature)
+GROUP BY feature"""

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import CUSTOMER_ID, ID_COLUMNS, LABEL
 from creditloom.operators.distribution import Distribution
-from creditloom.operators.features import FEATURE_TABLE_TYPES
+from creditloom.operators.features import FEATURE_TABLE_TYPES, build_feature_table
 from creditloom.operators.joins import lookup
 from creditloom.operators.labelling import STANDARD_COLUMNS, CustomerSpace, flag_least_engaged, label_customers
 from creditloom.operators.rfm import RFM_COLUMNS, compute_rfm
-from creditloom.plans.features import feature_table
-from creditloom.sources.csv import load_saved_csv, write_csv
+from creditloom.plans.inputs import read_payments
+from creditloom.sources.csv import load_saved_csv, save_csv, write_csv
 from creditloom.sources.files import read_json, write_json
 from creditloom.sources.tables import local_table, read_table, to_ddl
 from creditloom.workspace import concurrently, output_folder
@@ -35,7 +35,6 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_at_snapshot(spark: SparkSession, data_dir: str, snapshot: datetime | str = REVIEW_SNAPSHOT) -> DataFrame:
     """Each customer's RFM against a fixed snapshot, given as a datetime or as ISO text."""
-    snapshot = datetime.fromisoformat(snapshot) if isinstance(snapshot, str) else snapshot
     return compute_rfm(read_table(spark, data_dir, "payments"), snapshot).drop("snapshot")
 
 
@@ -96,9 +95,19 @@ def cluster_risk_profile(spark: SparkSession, data_dir: str, centres: Centres =
     return local_table(spark, labels.clusters, schema).drop("payments")
 
 
-def assign_high_risk(spark: SparkSession, data_dir: str, clusters: int = 3, seed: int = 42) -> DataFrame:
-    """Each customer's RFM, cluster and proxy label: the table to plot or review before training on it."""
-    labels = label_customers(read_table(spark, data_dir, "payments"), clusters=clusters, seed=seed)
+def assign_high_risk(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 3,
+    seed: int = 42,
+    snapshot: datetime | str | None = None,
+    csv: str | None = None,
+) -> DataFrame:
+    """Each customer's RFM, cluster and proxy label: the table to plot or review before training on it.
+
+    ``snapshot`` and ``csv`` are as for :func:`proxy_target`.
+    """
+    labels = label_customers(read_payments(spark, data_dir, csv), snapshot, clusters, seed)
     return labels.customers.select(CUSTOMER_ID, *RFM_COLUMNS, "cluster", LABEL)
 
 
@@ -109,21 +118,25 @@ def proxy_target(
     saved_features: str | None = None,
     clusters: int = 3,
     seed: int = 42,
+    snapshot: datetime | str | None = None,
+    csv: str | None = None,
 ) -> DataFrame:
     """Label every payment by its customer's cluster, and return each with the RFM behind its label.
 
-    The label is merged into the CSV feature table at ``saved_features``, which is built first if none is given.
-    Writes the result as CSV to ``labelled``, and cluster sizes and label counts to ``report.json``.
+    The payments come from the CSV file or folder ``csv``, if one is given. Recency is measured up to ``snapshot``, by
+    default a day after the latest payment. The label is merged into the CSV feature table at ``saved_features``, which
+    is built first if none is given. Writes the result as CSV to ``labelled``, and cluster sizes and label counts to
+    ``report.json``.
     """
     folder = output_folder(spark, "proxy_target", output_dir)
-    payments = read_table(spark, data_dir, "payments")
+    payments = read_payments(spark, data_dir, csv)
 
     def read_features() -> DataFrame:
         if saved_features is None:
-            return feature_table(spark, data_dir, folder)
+            return save_csv(build_feature_table(payments), f"{folder}/features")
         return load_saved_csv(spark, saved_features, to_ddl(FEATURE_TABLE_TYPES))
 
-    labels, features = concurrently(spark, [lambda: label_customers(payments, None, clusters, seed), read_features])
+    labels, features = concurrently(spark, [lambda: label_customers(payments, snapshot, clusters, seed), read_features])
     write_json(spark, f"{folder}/report.json", labels.report())
     customers = labels.customers.select(CUSTOMER_ID, *RFM_COLUMNS, "cluster", LABEL)
     labelled = lookup(features, customers, [CUSTOMER_ID], row_count="frequency")

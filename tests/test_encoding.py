@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pytest
 
-from creditloom.operators import preprocessing
 from creditloom.operators.features import build_feature_table
 from creditloom.operators.preprocessing import Preprocessor, Vocabulary
 from creditloom.operators.scaling import fill_gaps, learn_medians, learn_modes, learn_scalings, standardise
@@ -65,11 +64,10 @@ def test_wide_table_has_safe_names_and_one_indicator_per_column(spark, odd_dir):
     np.testing.assert_array_equal(hot, matrix.sort_values("transaction_id").filter(like="_slot"))
 
 
-def test_too_wide_a_table_is_refused(table, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_FRAME_COLUMNS", 1)
+def test_too_wide_a_table_is_refused(table):
     df = table("text string", [("a",), ("b",)])
     with pytest.raises(ValueError, match="write_matrix"):
-        Preprocessor.fit(df, [], ["text"]).to_frame(df, [])
+        Preprocessor.fit(df, [], ["text"]).to_frame(df, [], max_columns=1)
 
 
 @pytest.mark.parametrize(("label_type", "good", "bad"), [("int", 0, 1), ("string", "no", "yes")])

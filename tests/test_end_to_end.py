@@ -14,7 +14,8 @@ FEATURES = list(ENGINEERED_FEATURES)
 
 
 def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, tmp_path, monkeypatch, small_ensembles):
-    def train(run):
+    def train(run, complete=RiskScoringRun.train):
+        complete(run)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -23,7 +24,8 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, sample_dir,
     written_before = set(tmp_path.rglob("part-*"))
     scores = exports_to_risk_scores(spark, sample_dir, tmp_path)
     assert written_before < set(tmp_path.rglob("part-*"))
-    assert spark.read.parquet(str(tmp_path / "runs.parquet")).count() == 3
+    for log in ("runs.parquet", "model_versions.parquet"):
+        assert spark.read.parquet(str(tmp_path / log)).count() == 3
 
     labelled_payments = f"""
         WITH payments AS ({ingestion_sql.ACCEPTED_EXPORT_PAYMENTS})

@@ -33,6 +33,7 @@ STATED_RESULTS = {
     ingestion.parse_start_times: ingestion_sql.PARSED_START_TIMES,
     ingestion.validate_requests: ingestion_sql.CHECKED_REQUESTS,
     exploration.profile_report: exploration_sql.PAYMENT_PROFILE,
+    exploration.population_stability: exploration_sql.FEED_STABILITY,
     exploration.column_overview: exploration_sql.COLUMN_OVERVIEW,
     exploration.preview_rows: exploration_sql.FIRST_PAYMENTS,
     exploration.feature_summary_statistics: exploration_sql.FEATURE_SUMMARY,
