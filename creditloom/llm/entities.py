@@ -47,9 +47,10 @@ _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
-_SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]{0,3}"""
-# Prose has colons too, so after one only a value with a digit counts.
-_ASSIGNMENT = r"""(?:=|:(?=[ \t]{0,3}\S{0,99}\d))[ \t]{0,3}["']?"""
+_SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
+_SECRET_CHARACTER = "[!#-&(-~]"
+# Prose and source code use these labels too, so a value counts only if it is quoted, has a digit, or touches its "=".
+_ASSIGNMENT = rf"""(?:[ \t]{{0,3}}[:=][ \t]{{0,3}}(?:["']|(?={_SECRET_CHARACTER}{{0,99}}\d))|=)"""
 
 
 class Form(NamedTuple):
@@ -63,7 +64,7 @@ class Form(NamedTuple):
 
 # Where several forms fit at one place, the first wins.
 FORMS = (
-    Form("secret", _SECRET_LABEL + _ASSIGNMENT, r"(?=\S{0,7}\p{Alnum})[!#-&(-~]{8,}+"),
+    Form("secret", _SECRET_LABEL + _ASSIGNMENT, rf"(?=\S{{0,7}}\p{{Alnum}}){_SECRET_CHARACTER}{{8,}}+"),
     Form("email", "", rf"[{_LETTER}\d][{_LETTER}\d._%+-]{{0,63}}+@[{_LETTER}\d.-]{{1,240}}", rf"\.[{_LETTER}]{{2,24}}"),
     Form("secret", "AKIA|ASIA", r"[A-Z\d]{16}"),
     Form("secret", "gh[oprsu]_|sk-|xox[abp]-", r"\p{Alnum}[\w-]{19,}+"),

@@ -1,6 +1,7 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 
 import pytest
@@ -23,7 +24,8 @@ MENTIONS = {
     "0123456789012345": "card",
     "AKIA" + "EXAMPLE2" * 2: "secret",
     'token = "0123456789abcdef0123"': "secret",
-    "PASSWORD=Made_Up_4_Tests": "secret",
+    "PASSWORD=Made_Up_For_Tests": "secret",
+    '{"password":"madeupvalue","id":1}': "secret",
 }
 CLEAN = "Version 2.0. Pi is 3.1415926535897932; in 2019 2020 2021 2022, see 1.2.3.4.5, a@b, the token: something. Maria"
 
@@ -62,6 +64,14 @@ def test_neighbouring_mentions_stay_apart(rewrite):
     assert rewrite(" ".join(ordered))[0].pii_kinds == [MENTIONS[mention] for mention in ordered]
 
 
+def test_jumbled_mentions_keep_their_length_and_punctuation(rewrite):
+    rng, pieces = random.Random(5), [*MENTIONS, "Dr. O'Madeup", "Mary McMadeup-Quill", "token: ", *' ".-:9é\n']
+    texts = ["".join(piece[rng.choice([0, 0, 1, 3]) :] for piece in rng.choices(pieces, k=6)) for _ in range(500)]
+    for text, row in zip(texts, rewrite(*texts), strict=True):
+        assert re.sub(r"\w", "x", row.text) == re.sub(r"\w", "x", text) or "given_name" in row.pii_kinds
+        assert None not in row.pii_kinds
+
+
 def test_spellings_of_one_entity_share_a_surrogate_that_depends_on_the_key(rewrite, either_size):
     texts = ("a.b@example.com|+1 (212) 555-0147|4111111111111111", "A.B@EXAMPLE.COM|212-555-0147|4111-1111-1111-1111")
     first, second = (row.text for row in rewrite(*texts))
