@@ -149,7 +149,7 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassif
 
 def place_in_curriculum(sized: DataFrame) -> DataFrame:
     """Place documents that have a ``size`` under the standard schedules, budget and limit on epochs."""
-    return place_documents(sized, cycle_schedules(sized, SCHEDULES), MIX_BUDGET, MAX_EPOCHS)
+    return place_documents(sized, cycle_schedules(sized, SCHEDULES), MIX_BUDGET, MAX_EPOCHS, identity=sized.columns)
 
 
 def surrogate_secret(spark: SparkSession) -> str:

@@ -46,7 +46,8 @@ def place_documents(
     ``schedules`` has the source column and ``schedule``. The sources share ``budget`` times the size of all documents
     by their overall weights. None gives more than ``max_epochs`` times its size, and what it cannot give is shared by
     the others. Documents are taken whole, so a source ends within half a document of its target. Every epoch has the
-    same order, drawn from ``seed`` and the ``identity`` columns, which puts repeats as far apart as they can be.
+    same order, drawn from ``seed``, the size and the ``identity`` columns, which puts repeats as far apart as they can
+    be.
 
     Null is a source like any other. A source without a schedule, and a document whose size is null, zero or negative,
     is never taken. Repeated rows are separate documents, and no size is too large. No documents give no rows. Result
@@ -56,7 +57,7 @@ def place_documents(
         docs,
         source=_source_key(column(source_column)),
         size=F.greatest(column(size_column).cast("long"), F.lit(0)),
-        draw=F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(column, identity)), 1),
+        draw=F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(column, [*identity, size_column])), 1),
     )
     # A source of n documents is served in sqrt(n) stretches, so neither a stretch nor the list of them is large.
     counts = rows.groupBy("source").agg(F.count("*").alias("documents"))
