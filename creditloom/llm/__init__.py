@@ -3,7 +3,7 @@
 Each takes a DataFrame and returns its rows with result columns added. A result column replaces an input column of the
 same name, and every other column passes through. Nothing else in the library depends on this subpackage.
 
-Code that runs inside tasks travels by value, so executors need NumPy, PyArrow and xxhash, but not this package.
+Code that runs inside tasks travels by value, so executors need this package's dependencies but not the package.
 """
 
 import sys

@@ -5,7 +5,8 @@ one document are extended to twice the length, and so on until the full length i
 
 The documents are dealt once into *blocks* of bounded size. At each level a block sends the distinct hashes of its
 candidates to *buckets*, as one array per bucket, and gets back those that are repeated. No positions travel, and a
-passage that millions of documents share costs one entry per block, so no bucket is hot.
+passage that millions of documents share costs one entry per block, so no bucket is hot. There are as many buckets as
+blocks, so the arrays shorten as the corpus grows: from about 10 TB on, each window costs a row.
 
 The short levels send 32 bits of a hash, where a collision merely lets a candidate live one level longer. The last level
 sends 64 bits and picks the bucket by further ones, which puts a false match at about one in 10^13 candidates.
@@ -31,6 +32,7 @@ from creditloom.llm.spans import SPANS, cut_spans
 WINDOW = 50
 BLOCK_BYTES = 8 * 1024 * 1024
 
+_BLOCKS_PER_TASK = 32
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -54,17 +56,18 @@ def remove_repeated_passages(
     """
     if window < 1 or first_length < 3:
         raise ValueError("A window needs at least one word, and the first level at least three.")
-    text_bytes = docs.agg(F.sum(F.octet_length(column(text_column)))).first()[0] or 0
-    parts = max(math.ceil(text_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    spark, text_bytes = docs.sparkSession, docs.agg(F.sum(F.octet_length(column(text_column)))).first()[0] or 0
+    parts = max(math.ceil(text_bytes / block_bytes), spark.sparkContext.defaultParallelism)
+    tasks = min(parts, max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts // _BLOCKS_PER_TASK))
     block = F.pmod(F.xxhash64(column(id_column), column(text_column)), F.lit(parts)).cast("int")
-    blocks = pack(docs, id=column(id_column).cast("long"), block=block).repartitionById(parts, "block")
+    blocks = pack(docs, id=column(id_column).cast("long"), block=block).repartitionById(tasks, "block")
 
     lengths = [window]
     while lengths[0] > first_length:
         lengths.insert(0, (lengths[0] + 1) // 2)
     repeated = None
     for length in lengths:
-        level = _Level(length, length == window, parts, text_column)
+        level = _Level(length, length == window, parts, tasks, text_column)
         repeated = level.find_repeated(blocks, repeated)
 
     schema = StructType([blocks.schema[ROW], *StructType.fromDDL(f"n_words bigint, spans {SPANS}")])
@@ -88,6 +91,7 @@ class _Level(NamedTuple):
     length: int
     is_last: bool
     buckets: int
+    tasks: int
     text_column: str
 
     def find_repeated(self, blocks: DataFrame, halves: GroupedData | None) -> GroupedData:
@@ -99,9 +103,9 @@ class _Level(NamedTuple):
             offers = by_block.applyInArrow(lambda own: self.offer(own, None), offer)
         else:
             offers = by_block.cogroup(halves).applyInArrow(lambda own, told: self.offer(own, told), offer)
-        buckets = offers.repartitionById(self.buckets, "bucket").groupBy("bucket")
+        buckets = offers.repartitionById(self.tasks, "bucket").groupBy("bucket")
         answers = buckets.applyInArrow(lambda offered: self.answer(offered), answer)
-        return answers.repartitionById(self.buckets, "block").groupBy("block")
+        return answers.repartitionById(self.tasks, "block").groupBy("block")
 
     def offer(self, block: pa.Table, halves: pa.Table | None) -> pa.Table:
         """One row per bucket with the distinct hashes of the block's candidates that belong there.
