@@ -19,7 +19,7 @@ from creditloom.llm.spans import SPANS, cut_spans, lower_ascii, merge_spans, wor
 from creditloom.operators.joins import broadcast_if_small
 from creditloom.workspace import checkpoint_measured
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 WINDOW = 10
 
 # Spark's hash table takes up to 64 bytes for each.

@@ -1,19 +1,18 @@
 """Words and runs of words, as SQL expressions.
 
-``separators`` is the inside of a regular expression's character class, and a word is a run of other characters.
+``separators`` is a string of ASCII characters, and a word is a run of other characters.
 A span is a struct of ``start`` and ``end``: it covers the words from start up to, but without, end, counted from 0.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creditloom.llm.frames import let
 
-WHITESPACE = r"\x20\x09-\x0D"
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -22,12 +21,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words_of(text: Column, separators: str = WHITESPACE) -> Column:
+def words_of(text: Column, separators: str = whitespace) -> Column:
     """The words of a text; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{separators}]++"), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{_listed(separators)}]++"), 0)
 
 
-def count_words(text: Column, separators: str = WHITESPACE) -> Column:
+def count_words(text: Column, separators: str = whitespace) -> Column:
     """How many words a text has."""
     return F.size(words_of(text, separators)).cast("long")
 
@@ -52,7 +51,7 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def cut_spans(text: Column, spans: Column, separators: str = WHITESPACE) -> Column:
+def cut_spans(text: Column, spans: Column, separators: str = whitespace) -> Column:
     """The text without the words of ordered spans and the separators that follow them. All else stays as it is."""
 
     def between_spans(pieces: Column) -> Column:
@@ -60,6 +59,12 @@ def cut_spans(text: Column, spans: Column, separators: str = WHITESPACE) -> Colu
         ends = F.array_append(spans["start"], F.size(pieces))
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start)))
 
-    kept = let(F.regexp_extract_all(text, F.lit(f"[^{separators}]++[{separators}]*+"), 0), between_spans)
-    leading = F.regexp_extract(text, f"^[{separators}]*+", 0)
+    listed = _listed(separators)
+    kept = let(F.regexp_extract_all(text, F.lit(f"[^{listed}]++[{listed}]*+"), 0), between_spans)
+    leading = F.regexp_extract(text, f"^[{listed}]*+", 0)
     return F.when(F.size(spans) > 0, F.concat_ws("", leading, kept)).otherwise(text)
+
+
+def _listed(separators: str) -> str:
+    """The inside of a character class. Java looks single characters up in a table, but tries ranges one by one."""
+    return "".join(f"\\x{ord(character):02X}" for character in separators)
