@@ -23,7 +23,7 @@ from creditloom.session import build_session, local_session
 from creditloom.sources.csv import read_csv, write_csv
 from creditloom.sources.exports import with_payment_names
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Distribution",

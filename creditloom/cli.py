@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", nargs="?", help="the folder of input tables, unless an option names CSV files")
         command.add_argument("--result", help="write the result here as Parquet instead of showing it")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -31,7 +31,9 @@ def stability_indexes(
     rows = history.select(*binned, F.lit(False).alias("_is_recent")).union(recent.select(*binned, F.lit(True)))
     counts = count_categories(rows, features, before=F.count_if(~F.col("_is_recent")), now=F.count_if("_is_recent"))
     counts, totals = checkpoint_measured(counts, before=F.sum("before"), now=F.sum("now"))
-    before, now = (F.greatest(F.col(side) * len(features) / (totals[side] or 1), F.lit(MIN_SHARE)) for side in totals)
+    # Every row is counted once per feature.
+    shares = (F.col(side) * len(features) / (totals[side] or 1) for side in ("before", "now"))
+    before, now = (F.greatest(share, F.lit(MIN_SHARE)) for share in shares)
     indexes = counts.groupBy(F.col("column_name").alias("feature")).agg(
         F.count("*").alias("bins"),
         F.sum((now - before) * F.log(now / before)).alias("psi"),

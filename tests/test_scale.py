@@ -125,6 +125,12 @@ def test_results_are_exact_when_tasks_fail_halfway(spark, as_if_large):
     assert_same_rows(stratified_split(flaky), stratified_split(steady))
 
 
+@pytest.mark.parametrize("absent", ["creditloom.workspace.pickle", "pyspark.sql.classic.dataframe.DataFrame.agg"])
+def test_measures_come_from_the_same_pass_or_else_from_a_second(spark, monkeypatch, absent):
+    monkeypatch.setattr(absent, None)
+    assert checkpoint_counted(spark.range(7))[1] == 7
+
+
 def test_tasks_stay_bounded_whatever_the_cluster(spark):
     assert [tasks_for(spark, rows) for rows in (0, 1_000, 600_000, 10_000_000)] == [1, 1, 3, 4]
     assert tasks_for(spark, 10**12) == 10**12 // MAX_ROWS_PER_TASK
