@@ -1,4 +1,4 @@
-"""The two loops that Spark SQL cannot express efficiently, vectorised over Arrow batches.
+"""The loops that Spark SQL cannot express efficiently, vectorised over Arrow batches.
 
 This module travels to the executors by value, so they need NumPy and PyArrow but not this package.
 """
@@ -6,6 +6,7 @@ This module travels to the executors by value, so they need NumPy and PyArrow bu
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,36 @@ def sum_leaves(trees: PackedTrees, features: list[pa.Array]) -> pa.Array:
     return pa.array(total)
 
 
+def pair_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One task's count, means, extremes and centred sums for each pair of columns, over the rows that have both.
+
+    Entry (a, b) of a matrix describes column a where b is present too. Sums are taken about a typical value of each
+    column, which keeps them accurate. Extremes are followed only until they differ, to tell a constant column.
+    """
+    origins = np.full(width, np.nan)
+    count, sums, squares, products = np.zeros((4, width, width))
+    low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+    for batch in batches:
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = ~np.isnan(values)
+        for a in np.flatnonzero(np.isnan(origins) & present.any(axis=1)):
+            origins[a] = np.median(values[a, present[a]])
+        offsets, mask = np.where(present, values - origins[:, None], 0), present.astype(float)
+        count += mask @ mask.T
+        sums += offsets @ mask.T
+        squares += offsets**2 @ mask.T
+        products += offsets @ offsets.T
+        for a, b in zip(*np.nonzero(low >= high)):
+            both = values[a, present[a] & present[b]]
+            low[a, b], high[a, b] = both.min(initial=low[a, b]), both.max(initial=high[a, b])
+    shifts = sums / np.maximum(count, 1)
+    of_x = {"mean": origins[:, None] + shifts, "squares": squares - sums * shifts, "low": low, "high": high}
+    matrices = {"n": count, "products": products - sums * shifts.T}
+    matrices |= {f"x_{name}": of_x[name] for name in of_x} | {f"y_{name}": of_x[name].T for name in of_x}
+    pairs = {name: matrix[np.triu_indices(width)] for name, matrix in matrices.items()}
+    yield pa.record_batch({"pair": np.arange(len(pairs["n"]), dtype=np.int32), **pairs}).filter(pairs["n"] > 0)
+
+
 def count_discordant(cells: pa.Table) -> pa.Table:
     """The weight of all pairs of (x, y, weight) cells that x and y order in strictly opposite ways.
 

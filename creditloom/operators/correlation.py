@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.columns import require_columns
-from creditloom.functions.kernels import count_discordant
+from creditloom.functions.kernels import count_discordant, pair_moments
 from creditloom.functions.numbers import number_sql
 from creditloom.operators.joins import lookup
 from creditloom.operators.ordering import OrderedRows, cut_into_ranges
@@ -28,18 +29,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "pea
     if method not in methods:
         raise ValueError(f"Unknown correlation method {method!r}; choose one of {', '.join(methods)}.")
     require_columns(df, columns)
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    firsts, seconds = (f"array({', '.join(map(str, side))})" for side in zip(*pairs))
-    paired = (
-        df.selectExpr(f"array({', '.join(map(number_sql, columns))}) AS values")
-        .selectExpr("values", f"posexplode({firsts}) AS (pair, a)")
-        .selectExpr("pair", f"a = {seconds}[pair] AS diagonal", "values[a] AS x", f"values[{seconds}[pair]] AS y")
-    )
-    per_pair = methods[method](paired.dropna())
+    per_pair = methods[method](df, columns)
     # There is at most one result per pair of columns; pairs without complete rows have none.
     entries = [
         (pair, columns[first], columns[second])
-        for pair, (a, b) in enumerate(pairs)
+        for pair, (a, b) in enumerate(_pairs(columns))
         for first, second in sorted({(a, b), (b, a)})
     ]
     return (
@@ -55,18 +49,44 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "pea
     )
 
 
-def _pearson(paired: DataFrame) -> DataFrame:
-    """Spelled out because Spark's ``corr`` fails on a constant column. Only partial moments are shuffled."""
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    return paired.groupBy("pair").agg(
-        F.expr("count(*) AS pair_count"),
-        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS coefficient"),
+def _pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pools the moments that each task takes of all pairs as matrix products, so no row is repeated per pair."""
+    names = ["n", "products", *(f"{side}_{name}" for side in "xy" for name in ("mean", "squares", "low", "high"))]
+    moments = df.selectExpr(*(f"{number_sql(name)} AS x{i}" for i, name in enumerate(columns))).mapInArrow(
+        partial(pair_moments, width=len(columns)), f"pair int, {', '.join(f'{name} double' for name in names)}"
+    )
+    pooled_mean = "sum(n * {0}_mean) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
+    deviations = (f"{side}_mean - {pooled_mean.format(side)} AS d{side}" for side in "xy")
+    spreads = " * ".join(f"sqrt(sum({side}_squares + n * d{side} * d{side}))" for side in "xy")
+    varies = "min(x_low) < max(x_high) AND min(y_low) < max(y_high)"
+    return (
+        moments.selectExpr("*", *deviations)
+        .groupBy("pair")
+        .agg(
+            F.expr("bigint(sum(n)) AS pair_count"),
+            F.expr(f"IF({varies}, try_divide(sum(products + n * dx * dy), {spreads}), NULL) AS coefficient"),
+        )
+    )
+
+
+def _pairs(columns: Sequence[str]) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(len(columns)), 2))
+
+
+def _paired(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row (pair, diagonal, x, y) for each row and pair of columns that it has both of."""
+    firsts, seconds = (f"array({', '.join(map(str, side))})" for side in zip(*_pairs(columns)))
+    return (
+        df.selectExpr(f"array({', '.join(map(number_sql, columns))}) AS values")
+        .selectExpr("values", f"posexplode({firsts}) AS (pair, a)")
+        .selectExpr("pair", f"a = {seconds}[pair] AS diagonal", "values[a] AS x", f"values[{seconds}[pair]] AS y")
+        .dropna()
     )
 
 
-def _spearman(paired: DataFrame) -> DataFrame:
+def _spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Ranks the distinct values of each side, and correlates the ranks over the distinct (x, y) cells."""
-    cells = checkpoint(_count_cells(paired))
+    cells = checkpoint(_count_cells(_paired(df, columns)))
     crossed = cells.where("NOT diagonal")
     ordered = OrderedRows(_margins(crossed), ["pair", "side"], ["value"])
     ranks = ordered.with_running_totals("weight")
@@ -86,10 +106,10 @@ def _spearman(paired: DataFrame) -> DataFrame:
     return off_diagonal.union(_diagonal(cells))
 
 
-def _kendall(paired: DataFrame) -> DataFrame:
+def _kendall(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts discordant pairs of rows; the concordant ones follow from the numbers of ties."""
     sizes = {"count": F.expr("count_if(NOT diagonal)"), "column_pairs": F.expr("coalesce(max(pair) + 1, 0)")}
-    cells, measured = checkpoint_measured(_count_cells(paired), **sizes)
+    cells, measured = checkpoint_measured(_count_cells(_paired(df, columns)), **sizes)
     crossed = cells.where("NOT diagonal").drop("diagonal")
     # Squared counts outgrow 64 bits, and doubles would lose their differences.
     square = "CAST(weight AS DECIMAL(18, 0)) * CAST(weight AS DECIMAL(18, 0)) AS square"

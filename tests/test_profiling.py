@@ -174,3 +174,12 @@ def test_distinct_estimates_of_small_columns_are_exact(spark, odd_dir):
     estimates = by_column(exploration.approx_distinct_counts(spark, odd_dir))
     expected = pd.read_parquet(f"{odd_dir}/payments.parquet").nunique().to_dict()
     assert {name: row.distinct_estimate for name, row in estimates.items()} == expected
+
+
+def test_pearson_is_accurate_far_from_zero_and_across_tasks(spark):
+    columns = ("1e9 + id AS a", "IF(id < 2000, NULL, -1e7 + id % 977 + id / 9) AS b", "IF(id < 2000, id, 5) AS c")
+    df = spark.range(30_000, numPartitions=5).selectExpr(*columns)
+    found = {(row.column_a, row.column_b): row.correlation for row in correlation_matrix(df, df.columns).collect()}
+    expected = df.toPandas().corr()
+    assert [found["a", other] for other in "bc"] == pytest.approx(list(expected.a[1:]), rel=1e-9)
+    assert found["b", "c"] is None
