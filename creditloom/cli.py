@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -44,9 +44,9 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, then show or save its result."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Iterable[Callable[..., DataFrame]] | None = None) -> None:
+    """Run the job that the arguments name, then show or save its result. ``jobs`` replaces the usual choice."""
+    options = vars(_parser(jobs or available_jobs().values()).parse_args(argv))
     job, result_path, shown_rows = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
@@ -57,14 +57,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(shown_rows)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Iterable[Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One subcommand per job, with one option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk jobs over a folder of payment tables.")
+    parser = argparse.ArgumentParser(prog="creditloom", description="Ready-made jobs over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", nargs="?", help="the folder of input tables, unless an option names CSV files")
         command.add_argument("--result", help="write the result here as Parquet instead of showing it")
