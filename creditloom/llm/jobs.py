@@ -116,8 +116,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
-    """Whether each page is allowed: by the longest site rule that fits it, or else by a blocklist of URLs."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame | str | None = None) -> DataFrame:
+    """Whether each page is allowed: by the longest site rule that fits it, or else by a blocklist.
+
+    The blocklist is a table with a ``url`` column, or the path of one in Parquet.
+    """
+    blocklist = spark.read.parquet(blocklist) if isinstance(blocklist, str) else blocklist
     rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
     judged = UrlFilter(rules, blocklist).judge(read_corpus_table(spark, data_dir, "pages"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
@@ -142,6 +146,12 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    *(benchmark_overlap, quality_scores, source_mix, repeated_passages, token_counts),
+    *(near_duplicate_groups, url_verdicts, quality_verdicts, surrogate_texts),
+)
+
+
 def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The classifier of a data folder's labelled documents, less the held-out quarter."""
     return QualityClassifier.fit(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from creditloom import cli
 from creditloom.llm import jobs, jobs_sql
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import bag
@@ -32,6 +33,13 @@ def test_job_reports_once_on_every_document(spark, sample_dir, job):
     assert bag(job(spark, sample_dir), "doc_id") == bag(docs, "doc_id")
 
 
+def test_command_line_takes_a_blocklist_by_path(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    options = ["--blocklist", f"{sample_dir}/pages.parquet", "--result", str(tmp_path)]
+    cli.main(["url_verdicts", sample_dir, *options], jobs.JOBS)
+    assert set(bag(spark.read.parquet(str(tmp_path)).where("rule IS NULL"), "listed", "verdict")) == {(True, "block")}
+
+
 def test_quality_jobs_agree_with_held_out_labels(spark, sample_dir):
     labels = dict(jobs.read_corpus_table(spark, sample_dir, "labels").collect())
     scores = jobs.quality_scores(spark, sample_dir).collect()
