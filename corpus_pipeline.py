@@ -7,6 +7,8 @@ ties, repeated rows and long texts are treated as each stage's operator describe
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from creditloom.llm.mixing import in_training_order
 from creditloom.llm.simhash import NearDuplicates
 from creditloom.llm.spans import count_words
 from creditloom.llm.surrogates import replace_personal_data
+from creditloom.session import build_session
 from creditloom.sources.files import is_complete, replacing
 from creditloom.workspace import output_folder
 
@@ -74,3 +77,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             replacing(stage(spark, docs, sf_dir), path).parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder for each stage's result")
+    run(build_session("corpus pipeline"), **vars(parser.parse_args()))
