@@ -122,4 +122,5 @@ def _window_hash(longest: int) -> Column:
 
 
 def _window_text() -> Column:
-    return F.expr("array_join(transform(sequence(start, start + length - 1), i -> words[i]), ' ')")
+    """Uses no lambda, which would end the generated loop and so copy all of a document's words for every window."""
+    return F.expr("array_join(slice(words, start + 1, length), ' ')")

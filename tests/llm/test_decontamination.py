@@ -64,6 +64,12 @@ def test_cuts_spans_and_leaves_the_rest_as_it_was(table, documents):
     assert dict(cut.collect()) == {1: " (Keep) keep\nend.", 2: "", 3: "red  hen ", 4: None}
 
 
+def test_a_long_item_inside_a_long_document(table, documents):
+    item = " ".join(f"w{number}" for number in range(30_000))
+    marked = Decontaminator(table(BENCHMARK, [(1, item)])).mark(documents([(1, f"before {item} after")]))
+    assert marked.select("hit_spans", "item_ids").collect() == [([(1, 30_001)], ["1"])]
+
+
 def test_empty_tables(table, documents, odd):
     assert Decontaminator(table(BENCHMARK, [])).drop_documents(odd).count() == odd.count()
     assert Decontaminator(table(BENCHMARK, ITEMS)).mark(documents([])).count() == 0
