@@ -88,13 +88,16 @@ class Decontaminator:
             .where("start + length <= size(words)")
             .withColumn("hash", _window_hash(max(self._lengths)))
         )
-        hash_sets = (
-            self._windows.select("hash").where(F.pmod("hash", F.lit(self._broadcasts)) == number)
-            for number in range(self._broadcasts)
-        )
-        found = reduce(DataFrame.union, (windows.join(F.broadcast(hashes), "hash", "semi") for hashes in hash_sets))
+        found = reduce(DataFrame.union, (windows.join(F.broadcast(part), "hash", "semi") for part in self._hash_sets()))
         return found.select(KEY, "start", F.expr("start + length").alias("end"), _window_text().alias("ngram"))
 
+    def _hash_sets(self) -> list[DataFrame]:
+        """The hashes of each broadcast. A single one has no filter, since Spark would repeat it on every window."""
+        hashes, part = self._windows.select("hash"), F.pmod("hash", F.lit(self._broadcasts))
+        if self._broadcasts == 1:
+            return [hashes]
+        return [hashes.where(part == number) for number in range(self._broadcasts)]
+
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The benchmark's distinct windows, each with its length, its hash and the items that have it."""
@@ -113,7 +116,8 @@ def _words(text: Column) -> Column:
 
 
 def _positions(table: DataFrame) -> DataFrame:
-    return table.select("*", F.posexplode("words").alias("start", "word")).drop("word")
+    """A row per word; ``start`` is null if there is none. For an inner explode, Spark would split each text twice."""
+    return table.select("*", F.posexplode_outer("words").alias("start", "word")).drop("word")
 
 
 def _window_hash(longest: int) -> Column:

@@ -70,6 +70,12 @@ def test_a_long_item_inside_a_long_document(table, documents):
     assert marked.select("hit_spans", "item_ids").collect() == [([(1, 30_001)], ["1"])]
 
 
+def test_the_scan_splits_each_text_and_hashes_each_window_once(table, odd):
+    plan = physical_plan(Decontaminator(table(BENCHMARK, ITEMS[:2]))._candidates(odd))
+    assert plan.count("regexp_extract_all(") == plan.count("xxhash64(words") == 1
+    assert "lambdafunction" not in plan
+
+
 def test_empty_tables(table, documents, odd):
     assert Decontaminator(table(BENCHMARK, [])).drop_documents(odd).count() == odd.count()
     assert Decontaminator(table(BENCHMARK, ITEMS)).mark(documents([])).count() == 0
