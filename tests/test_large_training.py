@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from creditloom.functions import histograms
-from creditloom.models import forest
+from creditloom.models import boosting, forest
 from creditloom.models import training as trainers
 from creditloom.models.learners import Setting
 from creditloom.models.training import Trainer, to_vectors
@@ -71,3 +73,11 @@ def test_bins_set_rare_and_dominant_values_apart(spark):
     rare, dominant, even, empty = (np.bincount(bins).tolist() for bins in np.hstack([block[1] for block in blocks]))
     assert (rare, dominant, even, empty) == ([5, 3_195], [10, 3_101, 89], [100] * 32, [3_200])
     assert sum(array.nbytes for block in blocks for array in block[1:]) == 3_200 * (4 + 1 + 4)
+
+
+def test_boosting_on_bins_scores_like_mllibs_own(trainer, vectors, monkeypatch):
+    scored = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3).fit(vectors).transform(vectors)
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 6)
+    model = trainer.fit("boosted_trees", Setting(trees=8, depth=3))
+    assert largest_gap(scored, model.probability(), vector_to_array("probability")[1]) < 1e-6
