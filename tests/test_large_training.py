@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.functions import histograms
 from creditloom.models import boosting, forest
 from creditloom.models import training as trainers
-from creditloom.models.learners import Setting
+from creditloom.models.learners import FAMILIES, Fit, Setting
 from creditloom.models.training import Trainer, to_vectors
 
 FEATURES = ["a", "b", "c"]
@@ -81,3 +81,15 @@ def test_boosting_on_bins_scores_like_mllibs_own(trainer, vectors, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 6)
     model = trainer.fit("boosted_trees", Setting(trees=8, depth=3))
     assert largest_gap(scored, model.probability(), vector_to_array("probability")[1]) < 1e-6
+
+
+def test_a_boosted_grid_shares_its_passes_between_all_folds(trainer, vectors, monkeypatch):
+    passes = []
+    monkeypatch.setattr(boosting, "add_up", lambda parts: passes.append(parts) or histograms.add_up(parts))
+    fits = [Fit(fold, [Setting(trees=2, depth=depth)]) for fold in range(3) for depth in (2, 3)]
+    models = trainer._fit_all(FAMILIES["boosted_trees"], fits)
+    assert len(passes) == 2 * 3
+    for (fold, [setting]), [model] in zip(fits[1:3], models[1:3]):
+        seen = vectors.where(f"fold != {fold}")
+        scored = GBTClassifier(maxIter=2, maxDepth=setting.depth, stepSize=0.3).fit(seen).transform(seen)
+        assert largest_gap(scored, model.probability(), vector_to_array("probability")[1]) < 1e-6
