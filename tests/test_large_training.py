@@ -1,5 +1,7 @@
 """Training on tables that are too large for MLlib's trees. Small tables are sent down the same path here."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -12,6 +14,8 @@ from creditloom.models import boosting, forest
 from creditloom.models import training as trainers
 from creditloom.models.learners import FAMILIES, Fit, Setting
 from creditloom.models.training import Trainer, to_vectors
+from creditloom.operators import metrics
+from tests.helpers import pairwise_auc
 
 FEATURES = ["a", "b", "c"]
 
@@ -93,3 +97,32 @@ def test_a_boosted_grid_shares_its_passes_between_all_folds(trainer, vectors, mo
         seen = vectors.where(f"fold != {fold}")
         scored = GBTClassifier(maxIter=2, maxDepth=setting.depth, stepSize=0.3).fit(seen).transform(seen)
         assert largest_gap(scored, model.probability(), vector_to_array("probability")[1]) < 1e-6
+
+
+@pytest.mark.parametrize("kept", ["true", "label = 1", "false"])
+def test_packed_scores_give_the_metrics_of_a_ranking(spark, monkeypatch, kept):
+    monkeypatch.setattr(metrics, "ROWS_PER_SCORE_RANGE", 400)
+    tied = "CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE round(rand(2), 1) END AS tied"
+    rows = spark.range(2_000).selectExpr("nullif(int(id % 4), 3) AS label", "rand(1) + id % 4 / 9 AS spread", tied)
+    rows = rows.checkpoint().where(kept)
+    found = metrics.measure_scores(rows, [rows.spread, rows.tied], "label", 2_000)
+    for name, measured in zip(("spread", "tied"), found, strict=True):
+        expected = metrics.ScoreRanking(rows, name, "label").metrics().select(*metrics.METRICS).first().asDict()
+        assert measured == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_forest_is_tuned_without_storing_a_row_per_score(trainer, monkeypatch):
+    monkeypatch.setattr(trainers, "ScoreRanking", None)
+    family = replace(FAMILIES["random_forest"], grid=(Setting(trees=2, depth=2), Setting(trees=3, depth=3)))
+    trial = trainer.cross_validate(family)[0]
+    [[alone]] = trainer._fit_all(family, [Fit(1, [trial.setting])])
+    rows = trainer.train.where("fold = 1").select(alone.probability().alias("score"), "is_high_risk").toPandas()
+    assert trial.fold_aucs[1] == pytest.approx(pairwise_auc(rows.score, rows.is_high_risk), abs=1e-12)
+
+
+def test_a_forest_learns_nothing_from_its_held_out_fold(trainer, vectors, monkeypatch):
+    monkeypatch.setattr(forest, "bootstrap_weights", lambda: np.ones(1 << 16, np.uint8))
+    setting, seen = Setting(trees=1, depth=3, features_per_split=3), vectors.where("fold != 0")
+    [[model]] = trainer._fit_all(FAMILIES["random_forest"], [Fit(0, [setting])])
+    scored = DecisionTreeRegressor(maxDepth=3).fit(seen).transform(seen)
+    assert largest_gap(scored, model.probability(), F.col("prediction")) < 1e-12
