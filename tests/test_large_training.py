@@ -15,7 +15,7 @@ from creditloom.models import training as trainers
 from creditloom.models.learners import FAMILIES, Fit, Setting
 from creditloom.models.training import Trainer, to_vectors
 from creditloom.operators import metrics
-from tests.helpers import pairwise_auc
+from tests.helpers import newton_logistic, pairwise_auc, prepared
 
 FEATURES = ["a", "b", "c"]
 
@@ -126,3 +126,12 @@ def test_a_forest_learns_nothing_from_its_held_out_fold(trainer, vectors, monkey
     [[model]] = trainer._fit_all(FAMILIES["random_forest"], [Fit(0, [setting])])
     scored = DecisionTreeRegressor(maxDepth=3).fit(seen).transform(seen)
     assert largest_gap(scored, model.probability(), F.col("prediction")) < 1e-12
+
+
+def test_a_logistic_fit_takes_no_more_tasks_than_there_are_cores(spark, planted, monkeypatch):
+    monkeypatch.setattr(trainers, "MIN_ROWS_PER_TRAINING_TASK", 100)
+    trainer = Trainer(planted.repartition(20), FEATURES)
+    assert trainer._vectors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    model, rows = trainer.fit("logistic_regression"), trainer.train.toPandas()
+    weights, intercept = newton_logistic(prepared(rows[FEATURES]), rows.is_high_risk.to_numpy())
+    assert (*model.weights, model.intercept) == pytest.approx((*weights, intercept), rel=1e-3)
