@@ -15,6 +15,7 @@ from creditloom.models import training as trainers
 from creditloom.models.learners import FAMILIES, Fit, Setting
 from creditloom.models.training import Trainer, to_vectors
 from creditloom.operators import metrics
+from creditloom.workspace import MIN_ROWS_PER_TASK_SETTING
 from tests.helpers import newton_logistic, pairwise_auc, prepared
 
 FEATURES = ["a", "b", "c"]
@@ -135,3 +136,17 @@ def test_a_logistic_fit_takes_no_more_tasks_than_there_are_cores(spark, planted,
     model, rows = trainer.fit("logistic_regression"), trainer.train.toPandas()
     weights, intercept = newton_logistic(prepared(rows[FEATURES]), rows.is_high_risk.to_numpy())
     assert (*model.weights, model.intercept) == pytest.approx((*weights, intercept), rel=1e-3)
+
+
+def test_binned_models_depend_neither_on_tasks_nor_on_row_order(planted, settings, monkeypatch):
+    def models(rows):
+        trainer = Trainer(rows, [*FEATURES, "total"])
+        fitted = [trainer.fit(family, Setting(trees=2, depth=3)) for family in ("random_forest", "boosted_trees")]
+        return trainer._binned_rows(32).blocks.getNumPartitions(), fitted
+
+    rows = planted.withColumn("total", F.expr("(transaction_id % 97 + 40 * is_high_risk) / 7"))
+    tasks, expected = models(rows)
+    summed_otherwise = rows.withColumn("total", F.expr("total * (1 + transaction_id % 3 * 2e-16)"))
+    monkeypatch.setattr(forest, "MAX_COUNTS_PER_TASK", 500)
+    with settings({MIN_ROWS_PER_TASK_SETTING: "1500"}):
+        assert tasks == 1 and models(summed_otherwise.repartition(7)) == (3, expected)
