@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -150,3 +151,13 @@ def test_binned_models_depend_neither_on_tasks_nor_on_row_order(planted, setting
     monkeypatch.setattr(forest, "MAX_COUNTS_PER_TASK", 500)
     with settings({MIN_ROWS_PER_TASK_SETTING: "1500"}):
         assert tasks == 1 and models(summed_otherwise.repartition(7)) == (3, expected)
+
+
+def test_histograms_of_many_tasks_are_added_up_on_the_executors(planted, trainer, settings, monkeypatch):
+    setting, reduced, tree_reduce = Setting(trees=2, depth=2), [], RDD.treeReduce
+    expected = trainer.fit("boosted_trees", setting)
+    monkeypatch.setattr(boosting, "MAX_TASKS_TO_DRIVER", 2)
+    monkeypatch.setattr(RDD, "treeReduce", lambda rdd, add: reduced.append(rdd) or tree_reduce(rdd, add))
+    with settings({MIN_ROWS_PER_TASK_SETTING: "100"}):
+        assert Trainer(planted, FEATURES).fit("boosted_trees", setting) == expected
+    assert [rdd.getNumPartitions() for rdd in reduced] == [4] * (2 * 2)
