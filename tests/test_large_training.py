@@ -65,7 +65,8 @@ def test_each_tree_has_a_bootstrap_sample_of_its_own():
     rows = 20_000
     draws = np.random.default_rng(1).integers(1 << 32, size=rows, dtype=np.uint32)
     bin_per_row = (0, np.arange(rows, dtype=np.uint16)[None], np.zeros(rows, np.int8), draws)
-    counted = histograms.count_labels([bin_per_row], {0: [], 1: []}, None, histograms.bootstrap_weights(), 7, 1, 1, rows)
+    options = {"weights": histograms.bootstrap_weights(), "seed": 7, "features": 1, "per_split": 1, "bins": rows}
+    counted = histograms.count_labels([bin_per_row], trees={0: [], 1: []}, held_out=None, **options)
     first, second = (histograms.add_up([counts])[0, 0, 0] for _, counts in counted)
     assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx((1, 1, 1 / np.e), rel=0.05)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.03
@@ -161,3 +162,17 @@ def test_histograms_of_many_tasks_are_added_up_on_the_executors(planted, trainer
     with settings({MIN_ROWS_PER_TASK_SETTING: "100"}):
         assert Trainer(planted, FEATURES).fit("boosted_trees", setting) == expected
     assert [rdd.getNumPartitions() for rdd in reduced] == [4] * (2 * 2)
+
+
+def test_a_forest_takes_one_pass_per_level_and_caches_no_rows(spark, trainer, monkeypatch):
+    cached, next_levels = [], forest._next_levels
+
+    def watched(*arguments):
+        cached.append(set(spark.sparkContext._jsc.getPersistentRDDs()))
+        return next_levels(*arguments)
+
+    monkeypatch.setattr(forest, "_next_levels", watched)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    model = trainer.fit("random_forest", Setting(trees=100, depth=3))
+    assert len(cached) == 3 and all(during <= before for during in cached)
+    assert len(model.nodes["tree_no"].unique()) == 100 and trainer.evaluate(model)["roc_auc"] > 0.62
