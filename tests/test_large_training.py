@@ -16,6 +16,7 @@ from creditloom.models import training as trainers
 from creditloom.models.learners import FAMILIES, Fit, Setting
 from creditloom.models.training import Trainer, to_vectors
 from creditloom.operators import metrics
+from creditloom.plans import training
 from creditloom.workspace import MIN_ROWS_PER_TASK_SETTING
 from tests.helpers import newton_logistic, pairwise_auc, prepared
 
@@ -176,3 +177,20 @@ def test_a_forest_takes_one_pass_per_level_and_caches_no_rows(spark, trainer, mo
     model = trainer.fit("random_forest", Setting(trees=100, depth=3))
     assert len(cached) == 3 and all(during <= before for during in cached)
     assert len(model.nodes["tree_no"].unique()) == 100 and trainer.evaluate(model)["roc_auc"] > 0.62
+
+
+@pytest.fixture
+def binnings(monkeypatch, small_ensembles):
+    """Notes each time that rows are binned, and fails any fit of MLlib's ensembles."""
+    noted, bin_rows = [], trainers.BinnedRows
+    monkeypatch.setattr(trainers, "BinnedRows", lambda *arguments: noted.append(arguments) or bin_rows(*arguments))
+    for learner in (RandomForestRegressor, GBTClassifier):
+        monkeypatch.setattr(learner, "fit", None)
+    return noted
+
+
+def test_selection_bins_its_rows_once_for_all_families_and_folds(spark, odd_dir, tmp_path, binnings):
+    families = ["random_forest", "boosted_trees"]
+    board = training.train_and_select_model(spark, odd_dir, tmp_path, families=families).toPandas()
+    assert len(binnings) == 1 and list(board.family) == families and board.cv_auc.between(0, 1).all()
+    assert list(board.index[board.is_best]) == list(board.test_f1.dropna().index) == [board.roc_auc.idxmax()]
