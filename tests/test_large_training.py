@@ -10,13 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from creditloom.columns import ENGINEERED_FEATURES
 from creditloom.functions import histograms
 from creditloom.models import boosting, forest
 from creditloom.models import training as trainers
 from creditloom.models.learners import FAMILIES, Fit, Setting
 from creditloom.models.training import Trainer, to_vectors
 from creditloom.operators import metrics
-from creditloom.plans import training
+from creditloom.plans import end_to_end, training
 from creditloom.workspace import MIN_ROWS_PER_TASK_SETTING
 from tests.helpers import newton_logistic, pairwise_auc, prepared
 
@@ -194,3 +195,12 @@ def test_selection_bins_its_rows_once_for_all_families_and_folds(spark, odd_dir,
     board = training.train_and_select_model(spark, odd_dir, tmp_path, families=families).toPandas()
     assert len(binnings) == 1 and list(board.family) == families and board.cv_auc.between(0, 1).all()
     assert list(board.index[board.is_best]) == list(board.test_f1.dropna().index) == [board.roc_auc.idxmax()]
+
+
+def test_large_exports_are_scored_by_a_model_from_binned_rows(spark, sample_dir, tmp_path, binnings):
+    rows = end_to_end.exports_to_risk_scores(spark, sample_dir, tmp_path, families=["boosted_trees"]).toPandas()
+    train, test = (rows[rows.side == side] for side in ("train", "test"))
+    features = list(ENGINEERED_FEATURES)
+    weights, _ = newton_logistic(prepared(train[features]), train.is_high_risk.to_numpy())
+    baseline = pairwise_auc(prepared(train[features], test[features]) @ weights, test.is_high_risk)
+    assert len(binnings) == 1 and pairwise_auc(test.risk_probability, test.is_high_risk) >= baseline - 0.05
