@@ -79,7 +79,7 @@ def _record_arrivals(spark: SparkSession, source: str, folder: str, batches: int
     entries = (entry for entry in files.list_names(spark, ledger) if entry.endswith(".json"))
     arrivals = [_Arrival(**files.read_json(spark, f"{ledger}/{entry}")) for entry in entries]
     for arrival in arrivals:
-        for path, stamp in arrival.files.items():
+        for path, stamp in sorted(arrival.files.items()):
             if unseen.pop(path, None) != stamp:
                 raise ValueError(f"{path} has changed or gone since {folder} took it in. Start a new output folder.")
     if unseen:
