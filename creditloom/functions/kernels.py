@@ -18,6 +18,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_PER_PACK = 500_000
 
+# Down to this level, trying every split on one bit per row is cheaper than looking up each row's own split.
+CROWN_LEVELS = 7
+
+# These keep the bits that are in use at once within a core's cache.
+_ROWS_PER_STEP = 1 << 14
+_WORDS_PER_STEP = 1 << 16
+
 
 class PackedTrees(NamedTuple):
     """The nodes of an ensemble as parallel arrays. A leaf is its own left and right child."""
@@ -30,19 +37,72 @@ class PackedTrees(NamedTuple):
     leaf: np.ndarray
 
 
-def sum_leaves(trees: PackedTrees, features: list[pa.Array]) -> pa.Array:
+class Crowns(NamedTuple):
+    """The top levels of some trees: each feature's distinct thresholds, ``splits`` that number them, and path ends."""
+
+    thresholds: list[np.ndarray]
+    splits: np.ndarray
+    ends: np.ndarray
+
+
+def find_crowns(trees: PackedTrees, features: int, together: int = 128) -> list[Crowns]:
+    """An ensemble's top levels as :func:`follow_paths` takes them. ``together`` trees share their equal splits."""
+    crowns = []
+    for first in range(0, len(trees.roots), together):
+        ends = trees.roots[first : first + together, None]
+        passed = ends[:, :0]
+        for _ in range(min(trees.depth, CROWN_LEVELS)):
+            passed, ends = np.hstack([passed, ends]), trees.children[np.hstack([2 * ends, 2 * ends + 1])]
+        thresholds, splits = [], np.zeros_like(passed)
+        for feature in range(features):
+            own = trees.feature[passed] == feature
+            distinct, numbers = np.unique(trees.threshold[passed[own]], return_inverse=True)
+            splits[own] = numbers + sum(map(len, thresholds))
+            thresholds.append(distinct)
+        crowns.append(Crowns(thresholds, splits, ends))
+    return crowns
+
+
+def follow_paths(goes_right: np.ndarray, splits: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+    """For each tree, the path of every row: a byte whose bit n is set if the row goes right at level n.
+
+    ``goes_right`` has a packed bit per row for each numbered split. ``splits`` has each tree's split numbers, level by
+    level, and within a level in the order of the paths that lead to them.
+    """
+    words = np.pad(goes_right, [(0, 0), (0, -goes_right.shape[1] % 8)]).view(np.int64)
+    ends, size = splits.shape[1] + 1, words.shape[1]
+    step = max(1, _WORDS_PER_STEP // (ends * size))
+    for first in range(0, len(splits), step):
+        some = splits[first : first + step].T
+        on_path, paths = np.empty((ends, some.shape[1], size), np.int64), np.zeros((some.shape[1], rows), np.uint8)
+        on_path[0] = ~0
+        for width in (1 << level for level in range(ends.bit_length() - 1)):
+            left, right = on_path[:width], on_path[width : 2 * width]
+            words.take(some[width - 1 : 2 * width - 1], axis=0, out=right, mode="wrap")
+            right &= left
+            if 2 * width < ends:
+                left ^= right
+            paths += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), axis=1, count=rows) * np.uint8(width)
+        yield from paths
+
+
+def sum_leaves(trees: PackedTrees, crowns: list[Crowns], features: list[pa.Array]) -> pa.Array:
     """For each row of a batch, the sum over all trees of the leaf that the row reaches."""
-    size = len(features[0])
-    values = np.concatenate([feature.to_numpy(zero_copy_only=False) for feature in features])
-    rows, first_value = np.arange(size), trees.feature * size
-    total = np.zeros(size)
-    for root in trees.roots:
-        node = np.full(size, root)
-        for _ in range(trees.depth):
-            goes_right = values[first_value[node] + rows] > trees.threshold[node]
-            node = trees.children[2 * node + goes_right]
-        total += trees.leaf[node]
-    return pa.array(total)
+    columns, totals = [feature.to_numpy(zero_copy_only=False) for feature in features], np.zeros(len(features[0]))
+    for start in range(0, len(totals), _ROWS_PER_STEP):
+        values = np.stack([column[start : start + _ROWS_PER_STEP] for column in columns])
+        total, size = totals[start : start + _ROWS_PER_STEP], values.shape[1]
+        rows, first_value = np.arange(size), trees.feature * size
+        for thresholds, splits, ends in crowns:
+            goes_right = np.vstack([np.packbits(own > cuts[:, None], axis=1) for own, cuts in zip(values, thresholds)])
+            for own_ends, paths in zip(ends, follow_paths(goes_right, splits, size)):
+                node = own_ends.take(paths, mode="wrap")
+                for _ in range(trees.depth - CROWN_LEVELS):
+                    value = values.take(first_value.take(node, mode="wrap") + rows, mode="wrap")
+                    child = node + node + (value > trees.threshold.take(node, mode="wrap"))
+                    node = trees.children.take(child, mode="wrap")
+                total += trees.leaf.take(node, mode="wrap")
+    return pa.array(totals)
 
 
 def pack_scores(batches: Iterator[pa.RecordBatch], bounds: list[list[float]]) -> Iterator[pa.RecordBatch]:

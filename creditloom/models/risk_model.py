@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.kernels import PackedTrees, sum_leaves
+from creditloom.functions.kernels import PackedTrees, find_crowns, sum_leaves
 from creditloom.functions.numbers import sql_double
 from creditloom.operators.scaling import Scaling
 
@@ -60,7 +60,8 @@ class RiskModel:
             margin = " + ".join([sql_double(self.intercept), *self.contributions_sql().values()])
             return F.expr(f"1 / (1 + exp(-({margin})))")
         trees = self._pack()
-        leaves = F.arrow_udf(lambda *features: sum_leaves(trees, features), "double")
+        crowns = find_crowns(trees, len(self.scalings))
+        leaves = F.arrow_udf(lambda *features: sum_leaves(trees, crowns, features), "double")
         total = leaves(*(F.expr(scaling.sql()) for scaling in self.scalings))
         if self.family == RANDOM_FOREST:
             return F.try_divide(total, F.lit(len(trees.roots)))
