Bound the scores per task in backtest_registered_models

Symptom: backtest_registered_models spilled to disk on large payment tables, because each payment becomes a score per model and its tasks were not sized for that.
Evidence: On 2 million payments one task already held 185 MB sorting scores and 160 MB counting ties while scoring; both grew on a larger copy, where the sort spilled, and the plan ran every model twice.
Fix: Size the scoring, counting and sorting tasks at about a million scores each, sort rows without a second copy of the score, and unpivot the scores so that the models run once, after the rows are dealt out.
Effect: at 1 GB of input CPU 1688 -> 1159 s, shuffle 3.91 -> 4.02 GB, spill 0.67 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 93 -> 8 s, peak JVM execution memory of a task 866 -> 403 MB; at 6 GB of input CPU 8766 -> 5604 s, shuffle 24.16 -> 25.95 GB, spill 7.27 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 196 -> 13 s, peak JVM execution memory of a task 2961 -> 747 MB; with hot keys, at 1 GB of input CPU 1435 -> 1033 s, shuffle 3.21 -> 3.40 GB, spill 0.96 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 764 -> 403 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from creditloom.columns import AMOUNT_COLUMNS, LABEL, column, require_columns
 from creditloom.functions.numbers import number_sql
 from creditloom.models.risk_model import RiskModel
-from creditloom.operators.metrics import DECISION_THRESHOLD
+from creditloom.operators.metrics import DECISION_THRESHOLD, ROWS_PER_SCORE_RANGE
 from creditloom.sources.requests import check_requests, with_status
+from creditloom.workspace import checkpoint_counted, tasks_for
 
 
 def add_scores(df: DataFrame, model: RiskModel, prefix: str = "risk") -> DataFrame:
@@ -44,10 +45,21 @@ def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
 
 def score_with_each(df: DataFrame, models: Mapping[int, RiskModel], label: str = LABEL) -> DataFrame:
     """One row (model, score, label) per input row and numbered model, from a single pass over ``df``."""
-    scores = (
-        F.struct(F.expr(f"{number}L AS model"), model.probability().alias("score")) for number, model in models.items()
-    )
-    return df.select(F.array(*scores).alias("scores"), column(label).alias("label")).select(F.inline("scores"), "label")
+    scores = (model.probability().alias(str(number)) for number, model in models.items())
+    scored = df.select(*scores, column(label).alias("label")).unpivot("label", None, "model", "score")
+    return scored.selectExpr("bigint(model) AS model", "score", "label")
+
+
+def spread_for_scoring(df: DataFrame, models: Sequence[RiskModel], label: str = LABEL) -> tuple[DataFrame, int]:
+    """The label and the models' inputs, dealt to enough tasks that none yields too many scores, and the task count."""
+    needed = {label.lower(), *(feature.lower() for model in models for feature in model.features)}
+    inputs = [column(name) for name in df.columns if name.lower() in needed]
+    rows, count = checkpoint_counted(df.select(*inputs))
+    tasks = tasks_for(df.sparkSession, count * len(models), ROWS_PER_SCORE_RANGE)
+    if tasks > 1:
+        # Equal rows tie, so they stay together. The partition id spreads the copies of a very common row.
+        rows = rows.repartition(tasks, *inputs, F.spark_partition_id())
+    return rows, tasks
 
 
 def explain_high_risk(df: DataFrame, model: RiskModel, reasons: int = 3) -> DataFrame:

@@ -65,11 +65,12 @@ class ScoreRanking:
         self._by = list(by)
         self._firsts = [F.min(name).alias(name) for name in carried]
         counts = _count_classes(_usable(scored, score, label, [*by, *carried]), by, *self._firsts)
-        self._ordered = OrderedRows(counts.withColumn("falling", -F.col("score")), by, ["falling"])
+        falling = counts.withColumn("falling", -F.col("score")).drop("score")
+        self._ordered = OrderedRows(falling, by, ["falling"], ROWS_PER_SCORE_RANGE)
 
     def metrics(self) -> DataFrame:
         """:func:`confusion_metrics`, the class sizes and the exact ``roc_auc``, which is null if a class is absent."""
-        ranked = self._ordered.with_running_totals("negatives")
+        ranked = self._ordered.with_running_totals("negatives").withColumn("score", -F.col("falling"))
         rising = ranked.withColumn("negatives_before", F.expr("negatives_total - negatives_before - negatives"))
         totals = rising.groupBy(*self._by).agg(*_confusion_counts(), F.expr(f"{_ROC_AREA} AS roc_auc"), *self._firsts)
         sizes = ("tp + fn AS positives", "fp + tn AS negatives", "tp + fp + tn + fn AS row_count")
@@ -93,7 +94,7 @@ class ScoreRanking:
             .selectExpr(
                 *self._by,
                 "point_no",
-                "IF(point_no = 0, double('inf'), score) AS threshold",
+                "IF(point_no = 0, double('inf'), -falling) AS threshold",
                 "tp",
                 "fp",
                 "try_divide(tp, positives_total) AS tpr",

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditloom.workspace import checkpoint, checkpoint_counted, tasks_for
+from creditloom.workspace import MAX_ROWS_PER_TASK, checkpoint, checkpoint_counted, tasks_for
 
 _RANGE = "_range"
 
@@ -28,15 +28,15 @@ class OrderedRows:
     """Rows in ascending ``order`` within each of their ``groups``; ``order`` should tell the rows of a group apart.
 
     The input is computed once, and is available again as ``unordered``. It is counted on the way, and the count
-    decides the number of ranges: a table small enough for one task is not cut at all.
+    decides the number of ranges, of up to about ``max_rows`` each: a table small enough for one task is not cut at all.
     """
 
-    def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK):
         self._groups = list(groups)
         self._order = list(order)
         self._rows, count = checkpoint_counted(rows.withColumn(_RANGE, F.lit(0)))
         self.unordered = self._rows.drop(_RANGE)
-        self._ranges = tasks_for(rows.sparkSession, count)
+        self._ranges = tasks_for(rows.sparkSession, count, max_rows)
         if self._ranges > 1:
             self._rows = cut_into_ranges(self.unordered, [*groups, *order], self._ranges, _RANGE)
         self._piece = Window.partitionBy(*groups, _RANGE).orderBy(*order)

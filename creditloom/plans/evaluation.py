@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.times import utc_month_start
 from creditloom.models.registry import ModelRegistry
-from creditloom.models.scoring import score_with_each
+from creditloom.models.scoring import score_with_each, spread_for_scoring
 from creditloom.operators.features import labelled_rows
 from creditloom.operators.metrics import METRICS, THRESHOLD_METRICS, ScoreRanking, confusion_metrics, estimate_roc_auc
 from creditloom.plans.inputs import feature_rows
 from creditloom.sources.tables import local_table, read_table, to_ddl
-from creditloom.workspace import checkpoint_measured
+from creditloom.workspace import checkpoint_measured, min_shuffle_partitions
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +50,17 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_registered_models(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
     """The five quality metrics of every registered model version on the labelled payments.
 
-    All the models of a page of the registry share one pass over the payments.
+    All the models of a page of the registry share one pass over the payments. Each payment gives a score per model,
+    so the number of tasks follows the number of scores rather than the size of the files.
     """
     labelled = labelled_rows(feature_rows(spark, data_dir, with_labels=True))
     nothing_scored = (0, *[0.0] * len(THRESHOLD_METRICS), None)
     report = []
     for models in ModelRegistry(spark, registry or data_dir).load_in_pages():
-        scored = score_with_each(labelled, {model.version_id: model for model in models})
-        metrics = ScoreRanking(scored, "score", "label", by=["model"]).metrics()
+        rows, tasks = spread_for_scoring(labelled, models)
+        scored = score_with_each(rows, {model.version_id: model for model in models})
+        with min_shuffle_partitions(spark, tasks):
+            metrics = ScoreRanking(scored, "score", "label", by=["model"]).metrics()
         measured = {version: values for version, *values in metrics.select("model", "row_count", *METRICS).collect()}
         report += [(each.version_id, each.family, *measured.get(each.version_id, nothing_scored)) for each in models]
     types = {"version_id": "bigint", "family": "string", "row_count": "bigint", **dict.fromkeys(METRICS, "double")}

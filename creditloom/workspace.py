@@ -9,8 +9,9 @@ import math
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -23,6 +24,7 @@ DEFAULT_MIN_ROWS_PER_TASK = 250_000
 MAX_ROWS_PER_TASK = 5_000_000
 
 _MAX_CONCURRENT_STEPS = 16
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,11 +76,32 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["rows"]
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, max_rows: int = MAX_ROWS_PER_TASK) -> int:
     """How many tasks should share ``rows``: one per core, unless that makes them too small or too large."""
     min_rows = int(spark.conf.get(MIN_ROWS_PER_TASK_SETTING, str(DEFAULT_MIN_ROWS_PER_TASK)))
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
-    return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(rows / max_rows))
+
+
+@contextmanager
+def min_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Start the session's shuffles from at least so many partitions for the length of a ``with`` block.
+
+    Unlike a ``repartition`` by its keys, this lets an aggregation combine a hot key's rows before they are shuffled.
+    It needs adaptive execution, which still merges the partitions that turn out small.
+    """
+    before = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if partitions <= int(before or spark.conf.get("spark.sql.shuffle.partitions")):
+        yield
+        return
+    spark.conf.set(_INITIAL_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_INITIAL_PARTITIONS)
+        else:
+            spark.conf.set(_INITIAL_PARTITIONS, before)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
